@@ -157,3 +157,11 @@ def dedupe_kafka_replays_query(spark: SparkSession, tables_dir: str) -> DataFram
 DEDUPE_KAFKA_REPLAYS_SQL = """
 SELECT DISTINCT topic, partition, "offset", key, value, "timestamp", timestamp_type FROM kafka_messages
 """
+
+
+FILE_ROLLING_MAX_LATEST_SQL = f"""
+SELECT file_name, line_no, sensor_id, ts_ms,
+  max(temperature) OVER (PARTITION BY sensor_id ORDER BY file_name, line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS temperature
+FROM ({good_readings_sql('reading_lines')})
+"""

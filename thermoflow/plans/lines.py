@@ -104,3 +104,12 @@ def write_labelled_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 WRITE_LABELLED_SQL = f"""
 SELECT seq, 'reading> ' || {reading_text_sql('sensor_id', 'ts_ms', 'temperature')} AS text FROM sensor_readings
 """
+
+
+READ_LINES_SQL = """
+SELECT file_name, line_no, line FROM word_lines
+"""
+
+TEXT_FILE_ECHO_SQL = """
+SELECT file_name, line_no, 'dataStreamSource value is:> ' || line AS text FROM word_lines
+"""

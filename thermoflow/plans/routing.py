@@ -71,3 +71,8 @@ def temperature_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 TEMPERATURE_ALERTS_SQL = f"""
 SELECT seq, sensor_id, temperature, {status_sql('temperature')} AS status FROM sensor_readings
 """
+
+
+STREAM_CO_MAP_SQL = f"""
+SELECT side, seq, sensor_id, temperature, {status_sql('temperature')} AS status FROM ({CO_MAP_SQL})
+"""
