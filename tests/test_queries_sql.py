@@ -1,4 +1,4 @@
-"""Batch queries against the reference SQL beside them, on sf0.01 and the odd tables."""
+"""Batch queries against the SQL of their results beside them, on sf0.01 and the odd tables."""
 
 import pytest
 

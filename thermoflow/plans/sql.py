@@ -1,6 +1,6 @@
-"""Shared fragments for the reference SQL that states what the queries return.
+"""Shared fragments for the SQL that states what the queries return.
 
-The reference SQL is written for DuckDB with each table registered as a view
+That SQL is written for DuckDB with each table registered as a view
 under its own name; tests run it beside the Spark query and compare results.
 """
 
