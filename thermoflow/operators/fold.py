@@ -113,6 +113,9 @@ def fold_with_keys(
     :func:`last_accumulators`) seeds a key's accumulator, which is how a
     stream continues a key across micro-batches.
     """
+    from thermoflow.shipping import ship_executor_code
+
+    ship_executor_code()
     keys, fields = list(keys), list(fields)
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from thermoflow.functions.status import alert_status
 from thermoflow.operators import fold, routing
 from thermoflow.session import read_table, run_dir, table_path
-from thermoflow.sources.custom import _order_bounds, stream_seq_range
+from thermoflow.sources.custom import order_bounds, stream_seq_range
 from thermoflow.streaming.microbatch import MicroBatchJob, drain, start_append, start_batches
 from thermoflow.streaming.operators import reduce_step, rolling_step, running_level_step, state_upsert_step
 
@@ -31,7 +31,7 @@ def table_stream(
 ) -> DataFrame:
     """A table served as a stream in about ``micro_batches`` ranges of ``seq``."""
     path = table_path(tables_dir, table)
-    bounds = _order_bounds(path, "seq")
+    bounds = order_bounds(path, "seq")
     span = None
     if bounds is not None:
         span = max(1, -(-(bounds[1] - bounds[0] + 1) // micro_batches))

@@ -43,7 +43,7 @@ def _dataset(path: str):
     return ds.dataset(path, format="parquet")
 
 
-def _order_bounds(path: str, column: str) -> tuple[int, int] | None:
+def order_bounds(path: str, column: str) -> tuple[int, int] | None:
     """Smallest and largest order value, from row-group statistics where present."""
     import pyarrow.compute as pc
 
@@ -115,7 +115,7 @@ class SeqRangeReader(DataSourceReader):
         self.names = [f.name for f in schema.fields]
 
     def partitions(self):
-        bounds = _order_bounds(self.opts.path, self.opts.column)
+        bounds = order_bounds(self.opts.path, self.opts.column)
         if bounds is None:
             return [SeqSlice(0, -1)]
         return _slices(bounds[0], bounds[1], self.opts.parts) or [SeqSlice(0, -1)]
@@ -135,7 +135,7 @@ class SeqRangeStreamReader(DataSourceStreamReader):
         self.cursor = None
 
     def _bounds(self):
-        return _order_bounds(self.opts.path, self.opts.column)
+        return order_bounds(self.opts.path, self.opts.column)
 
     def initialOffset(self):
         bounds = self._bounds()
@@ -190,6 +190,9 @@ class SeqRangeDataSource(DataSource):
 
 def register(spark) -> None:
     """Make the ``seq_range`` format available to ``spark.read`` and ``spark.readStream``."""
+    from thermoflow.shipping import ship_executor_code
+
+    ship_executor_code()
     spark.dataSource.register(SeqRangeDataSource)
 
 
