@@ -58,3 +58,29 @@ def test_rolling_plan_stays_in_jvm(spark, sf001):
     plan = rolling_plans.rolling_max_latest_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "Window" in plan
+
+
+def test_hot_key_buckets_with_two_order_columns(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(2500):
+        part = rnd.randint(0, 2)
+        key = "hot" if rnd.random() < 0.5 else f"k{rnd.randint(0, 9)}"
+        t = rnd.choice([None, math.nan, 0.0, -0.0, float(rnd.randint(-5, 50))])
+        rows.append((part, i, key, i * 7, t))
+    df = spark.createDataFrame(rows, "partition int, offset bigint, sensor_id string, ts_ms bigint, temperature double")
+    order = ["partition", "offset"]
+    for op in (rolling.rolling_max_latest, rolling.rolling_max, rolling.rolling_max_by):
+        plain = op(df, order=order)
+        bucketed = op(df, order=order, rows_per_bucket=30)
+        assert normalize(map(tuple, plain.collect())) == normalize(map(tuple, bucketed.collect()))
+    # The same running maximum from the plain Python statement of it.
+    got = {(r["partition"], r["offset"]): r["temperature"] for r in rolling.rolling_max_latest(df, order=order, rows_per_bucket=30).collect()}
+    best = {}
+    for part, off, key, _, t in sorted(rows, key=lambda r: (r[0], r[1])):
+        cur = best.get(key)
+        if t is not None and (cur is None or math.isnan(t) or (not math.isnan(cur) and t > cur)):
+            best[key] = t
+        exp = best.get(key)
+        val = got[(part, off)]
+        assert (val is None and exp is None) or (math.isnan(exp) and math.isnan(val)) or val == exp

@@ -117,8 +117,6 @@ def fold_with_keys(
 
     ship_executor_code()
     keys, fields = list(keys), list(fields)
-    if num_partitions is None:
-        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
     rows = df.select(*key_cols, F.col(order), *[F.col(f) for f in fields], F.lit(False).alias("_seed"))
     if initial is not None:
@@ -130,9 +128,9 @@ def fold_with_keys(
         )
         rows = rows.unionByName(seeds)
     key_names = [f"_k{i}" for i in range(len(keys))]
-    ordered = rows.repartition(num_partitions, *key_names).sortWithinPartitions(
-        *key_names, F.col("_seed").desc(), order
-    )
+    # Without an explicit count, adaptive execution sizes the shuffle.
+    by_key = rows.repartition(num_partitions, *key_names) if num_partitions else rows.repartition(*key_names)
+    ordered = by_key.sortWithinPartitions(*key_names, F.col("_seed").desc(), order)
     key_fields = [StructField(f"_k{i}", df.schema[k].dataType) for i, k in enumerate(keys)]
     out_schema = StructType(key_fields + [df.schema[order]] + [df.schema[f] for f in fields])
     run = _fold_partition(fold, len(keys), order, fields, out_schema)

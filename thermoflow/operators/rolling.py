@@ -83,11 +83,22 @@ def key_by(df: DataFrame, *names: str, **computed: Column) -> tuple[DataFrame, l
     return out, [*names, *computed]
 
 
-def _assign_buckets(df: DataFrame, keys: list[str], order: str, rows_per_bucket: int) -> DataFrame:
+def _order_list(order) -> list[str]:
+    return [order] if isinstance(order, str) else list(order)
+
+
+def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], rows_per_bucket: int) -> DataFrame:
+    """Add ``_bucket``, a struct that sorts like the order, and ``_hot``.
+
+    Ordinary keys get one bucket; a hot key is cut by ranges of the last
+    order column (within each value of the leading order columns), so its
+    buckets are contiguous stretches of its rows in order.
+    """
+    *prefix, last = order
     hot_keys = [f"_hk{i}" for i in range(len(keys))]
     stats = (
         df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(last).alias("_lo"), F.max(last).alias("_hi"))
         .where(F.col("_n") > F.lit(rows_per_bucket))
     )
     buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
@@ -97,33 +108,42 @@ def _assign_buckets(df: DataFrame, keys: list[str], order: str, rows_per_bucket:
     )
     # At most rows / rows_per_bucket keys can be hot, so this side is small.
     joined = df.join(F.broadcast(hot), _keys_equal(keys, hot_keys), "left")
-    bucket = F.coalesce(F.floor((F.col(order) - F.col("_lo")) / F.col("_width")), F.lit(0)).cast("bigint")
-    return joined.withColumn("_bucket", bucket).withColumn("_hot", F.col("_lo").isNotNull()).drop(
-        *hot_keys, "_lo", "_width"
-    )
+    is_hot = F.col("_lo").isNotNull()
+    slice_no = F.floor((F.col(last) - F.col("_lo")) / F.col("_width")).cast("bigint")
+    fields = [F.when(is_hot, F.col(p)).alias(f"p{i}") for i, p in enumerate(prefix)]
+    bucket = F.struct(*fields, F.when(is_hot, slice_no).otherwise(F.lit(0).cast("bigint")).alias("b"))
+    return joined.withColumn("_bucket", bucket).withColumn("_hot", is_hot).drop(*hot_keys, "_lo", "_width")
+
+
+def _seed_bucket(order: list[str], df: DataFrame) -> Column:
+    """A bucket that sorts before every real one: null leading fields, slice -1."""
+    *prefix, _ = order
+    fields = [F.lit(None).cast(df.schema[p].dataType).alias(f"p{i}") for i, p in enumerate(prefix)]
+    return F.struct(*fields, F.lit(-1).cast("bigint").alias("b"))
 
 
 def running_accumulate(
     df: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order,
     accumulators: Sequence[Accumulator],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per accumulator: its running value through this row.
 
-    ``order`` must be a numeric column, unique within each key.  ``initial``,
+    ``order`` is a column name or a list of them; the last must be an integer
+    column and together they must be unique within each key.  ``initial``,
     when given, holds one row per key with the accumulators' values before
     ``df`` (columns: the keys and the accumulator names).
     """
-    keys = list(keys)
+    keys, order = list(keys), _order_list(order)
     base_cols = df.columns
     units = df.select(*base_cols, *[a.unit.alias(f"_u_{a.name}") for a in accumulators])
     bucketed = _assign_buckets(units, keys, order, rows_per_bucket)
 
     within = (
-        Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = bucketed.select(
         *base_cols,
@@ -137,21 +157,26 @@ def running_accumulate(
     )
     if initial is not None:
         seeds = initial.select(
-            *keys, F.lit(-1).cast("bigint").alias("_bucket"), *[F.col(a.name).alias(f"_s_{a.name}") for a in accumulators]
+            *keys, _seed_bucket(order, df).alias("_bucket"), *[F.col(a.name).alias(f"_s_{a.name}") for a in accumulators]
         )
         summary = summary.unionByName(seeds)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    position = Window.partitionBy(*keys).orderBy("_bucket")
     carry_keys = [f"_ck{i}" for i in range(len(keys))]
     carry = summary.select(
         *[F.col(k).alias(c) for k, c in zip(keys, carry_keys)],
         F.col("_bucket").alias("_cb"),
+        F.row_number().over(position).alias("_pos"),
         *[_agg(a.kind, F.col(f"_s_{a.name}")).over(earlier).alias(f"_c_{a.name}") for a in accumulators],
-    ).where(F.col("_cb") >= (0 if initial is not None else 1))
+    )
     if initial is None:
-        # Only buckets after the first of a hot key carry anything: a bounded table.
-        carry = F.broadcast(carry)
+        # Only the buckets after a hot key's first carry anything: a bounded table.
+        carry = F.broadcast(carry.where(F.col("_pos") > 1))
+    else:
+        carry = carry.where(F.col("_cb.b") >= 0)
 
-    joined = local.join(carry, _keys_equal(keys, carry_keys) & (F.col("_bucket") == F.col("_cb")), "left")
+    cond = _keys_equal(keys, carry_keys) & F.col("_bucket").eqNullSafe(F.col("_cb"))
+    joined = local.join(carry, cond, "left")
     return joined.select(
         *base_cols,
         *[_merge(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name) for a in accumulators],
@@ -184,7 +209,7 @@ def max_accumulators(field: str) -> list[Accumulator]:
 def rolling_max_latest(
     df: DataFrame,
     keys: Sequence[str] = ("sensor_id",),
-    order: str = "seq",
+    order: str | Sequence[str] = "seq",
     field: str = "temperature",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     initial: DataFrame | None = None,
@@ -198,16 +223,17 @@ def rolling_max_latest(
     return out.withColumn(field, F.col("_max")).drop("_max")
 
 
-def first_row_accumulators(df: DataFrame, keys: Sequence[str], order: str, field: str) -> list[Accumulator]:
-    others = [c for c in df.columns if c not in (*keys, order, field)]
-    first = F.struct(F.col(order).alias("o"), *[F.col(c) for c in others])
+def first_row_accumulators(df: DataFrame, keys: Sequence[str], order, field: str) -> list[Accumulator]:
+    order = _order_list(order)
+    others = [c for c in df.columns if c not in (*keys, *order, field)]
+    first = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in others])
     return [Accumulator("_max", F.col(field), "max"), Accumulator("_first", first, "min")]
 
 
 def rolling_max(
     df: DataFrame,
     keys: Sequence[str] = ("sensor_id",),
-    order: str = "seq",
+    order: str | Sequence[str] = "seq",
     field: str = "temperature",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     initial: DataFrame | None = None,
@@ -219,7 +245,7 @@ def rolling_max(
     """
     accs = first_row_accumulators(df, keys, order, field)
     out = running_accumulate(df, keys, order, accs, rows_per_bucket, initial)
-    others = [c for c in df.columns if c not in (*keys, order, field)]
+    others = [c for c in df.columns if c not in (*keys, *_order_list(order), field)]
     cols = []
     for c in df.columns:
         if c == field:
@@ -231,19 +257,21 @@ def rolling_max(
     return out.select(*cols)
 
 
-def holder_accumulators(df: DataFrame, order: str, field: str) -> list[Accumulator]:
+def holder_accumulators(df: DataFrame, order, field: str) -> list[Accumulator]:
+    """The holder struct: value first, then the order negated so the earlier row wins ties.
+
+    Order columns must be numeric here, since they are negated.
+    """
     value = F.col(field)
-    holder = F.when(
-        value.isNotNull(),
-        F.struct(value.alias("v"), (-F.col(order)).alias("neg_o"), *[F.col(c) for c in df.columns]),
-    )
+    negated = [(-F.col(o)).alias(f"_neg{i}") for i, o in enumerate(_order_list(order))]
+    holder = F.when(value.isNotNull(), F.struct(value.alias("v"), *negated, *[F.col(c) for c in df.columns]))
     return [Accumulator("_holder", holder, "max")]
 
 
 def rolling_max_by(
     df: DataFrame,
     keys: Sequence[str] = ("sensor_id",),
-    order: str = "seq",
+    order: str | Sequence[str] = "seq",
     field: str = "temperature",
     holder_order: str = "max_seq",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -257,17 +285,16 @@ def rolling_max_by(
     """
     accs = holder_accumulators(df, order, field)
     out = running_accumulate(df, keys, order, accs, rows_per_bucket, initial)
-    cols = [
-        F.col(c) if c in (*keys, order) else F.col("_holder")[c].alias(c)
-        for c in df.columns
-    ]
-    return out.select(*cols, F.col("_holder")[order].alias(holder_order))
+    order = _order_list(order)
+    cols = [F.col(c) if c in (*keys, *order) else F.col("_holder")[c].alias(c) for c in df.columns]
+    holder_cols = [F.col("_holder")[o].alias(holder_order if len(order) == 1 else f"{holder_order}_{o}") for o in order]
+    return out.select(*cols, *holder_cols)
 
 
 def running_sum(
     df: DataFrame,
     keys: Sequence[str] = ("sensor_id",),
-    order: str = "seq",
+    order: str | Sequence[str] = "seq",
     field: str = "delta",
     out_col: str = "running_sum",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -294,7 +321,7 @@ def running_level(
     changes: DataFrame,
     baselines: DataFrame,
     key: str = "sensor_id",
-    order: str = "seq",
+    order: str | Sequence[str] = "seq",
     delta: str = "delta",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     initial: DataFrame | None = None,

@@ -9,7 +9,8 @@ from thermoflow.functions.status import alert_status
 from thermoflow.operators import text
 from thermoflow.operators.readings import project_temperature, render_records, tuple_text
 from thermoflow.plans.sql import java_text_sql, reading_text_sql, status_sql
-from thermoflow.session import read_table
+from thermoflow.session import read_table, run_dir
+from thermoflow.sinks import write_text
 
 NOTE_PREFIX = "ops_note"
 
@@ -97,8 +98,16 @@ FROM sensor_readings
 
 
 def write_labelled_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings as labelled text lines (``reading> SensorReader{...}``)."""
-    return render_records(_readings(spark, tables_dir), label="reading")
+    """Readings written as labelled text lines (``reading> SensorReader{...}``).
+
+    The rows go to Parquet and their text to text files under a fresh folder;
+    the written rows are returned.
+    """
+    out_dir = run_dir(spark, "write_labelled")
+    render_records(_readings(spark, tables_dir), label="reading").write.parquet(f"{out_dir}/rows")
+    written = spark.read.parquet(f"{out_dir}/rows")
+    write_text(written, f"{out_dir}/text")
+    return written
 
 
 WRITE_LABELLED_SQL = f"""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from thermoflow.functions.status import alert_status
 from thermoflow.operators import fold, rolling
 from thermoflow.operators.logs import reading_messages
-from thermoflow.operators.ordering import dense_sequence
 from thermoflow.operators.state import merge_latest_state
 from thermoflow.plans.sql import status_sql
 from thermoflow.session import read_table
@@ -156,6 +155,5 @@ def kafka_rolling_max_latest_query(spark: SparkSession, tables_dir: str) -> Data
     """Running maximum with own timestamp over reading messages, in log order."""
     messages = read_table(spark, tables_dir, "kafka_messages")
     good = reading_messages(messages).good
-    ordered = dense_sequence(good, ["partition", "offset"], "_order")
-    out = rolling.rolling_max_latest(ordered, keys=["sensor_id"], order="_order")
+    out = rolling.rolling_max_latest(good, keys=["sensor_id"], order=["partition", "offset"])
     return out.select("partition", "offset", "sensor_id", "ts_ms", "temperature")

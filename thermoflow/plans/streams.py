@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.status import alert_status
 from thermoflow.operators import fold, routing
-from thermoflow.session import read_table, run_dir, table_path
+from thermoflow.session import read_table, table_path
 from thermoflow.sources.custom import order_bounds, stream_seq_range
-from thermoflow.streaming.microbatch import MicroBatchJob, drain, start_append, start_batches
+from thermoflow.streaming.microbatch import run_append, run_job
 from thermoflow.streaming.operators import reduce_step, rolling_step, running_level_step, state_upsert_step
 
 READING_COLS = ["seq", "sensor_id", "ts_ms", "temperature"]
@@ -38,33 +38,6 @@ def table_stream(
     return stream_seq_range(spark, path, "seq", num_partitions=num_partitions, seq_per_batch=span)
 
 
-def run_append(spark: SparkSession, stream: DataFrame, name: str, restarts: int = 0) -> DataFrame:
-    """Run a stateless stream into the checkpointed file sink and read the result."""
-    root = run_dir(spark, name)
-    out, checkpoint = f"{root}/out", f"{root}/checkpoint"
-    for _ in range(restarts):
-        q = start_append(stream, out, checkpoint, trigger={"once": True})
-        q.awaitTermination()
-    drain(start_append(stream, out, checkpoint))
-    return spark.read.schema(stream.schema).parquet(out)
-
-
-def run_job(spark: SparkSession, stream: DataFrame, job_step, name: str, states=("carry",), restarts: int = 0):
-    """Run a stateful stream through a :class:`MicroBatchJob`; return the job.
-
-    ``restarts`` stops the query after each of that many single micro-batch
-    runs and resumes it from the same checkpoint before draining the rest.
-    """
-    root = run_dir(spark, name)
-    job = MicroBatchJob(root, job_step, states)
-    checkpoint = f"{root}/checkpoint"
-    for _ in range(restarts):
-        q = start_batches(stream, job, checkpoint, trigger={"once": True})
-        q.awaitTermination()
-    drain(start_batches(stream, job, checkpoint))
-    return job
-
-
 def _readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_stream(spark, tables_dir, "sensor_readings").select(*READING_COLS)
 

@@ -44,7 +44,7 @@ def kafka_options(
     return opts
 
 
-def read_kafka(
+def read_kafka_messages(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
@@ -53,14 +53,30 @@ def read_kafka(
     streaming: bool = True,
     extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to ``topic`` and return its messages as text lines.
+    """Subscribe to ``topic`` and return its raw messages (``timestamp_type`` named so).
 
-    Needs Spark's Kafka connector on the classpath.  The result has
-    ``topic, partition, offset, line`` with keys dropped.
+    Needs Spark's Kafka connector on the classpath.
     """
     reader = spark.readStream if streaming else spark.read
     opts = kafka_options(bootstrap_servers, topic, starting_offsets, group_id, extra)
-    return message_lines(reader.format("kafka").options(**opts).load())
+    return normalize_messages(reader.format("kafka").options(**opts).load())
+
+
+def read_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    group_id: str | None = None,
+    streaming: bool = True,
+    extra: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Subscribe to ``topic`` and return its messages as text lines.
+
+    The result has ``topic, partition, offset, line`` with keys dropped.
+    """
+    raw = read_kafka_messages(spark, bootstrap_servers, topic, starting_offsets, group_id, streaming, extra)
+    return message_lines(raw)
 
 
 def utf8_text(value) -> Column:

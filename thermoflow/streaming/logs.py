@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from thermoflow.functions.status import alert_status
 from thermoflow.functions.text import space_tokens, starts_with, utf16_length
-from thermoflow.plans.streams import run_append, run_job
-from thermoflow.sources.kafka import NOTES_TOPIC, utf8_text
+from thermoflow.sources.kafka import NOTES_TOPIC, READINGS_TOPIC, read_kafka_messages, utf8_text
+from thermoflow.streaming.microbatch import MicroBatchJob, run_append, run_job, start_append, start_batches
 from thermoflow.streaming.operators import dedupe_step, log_readings_step
 
 ECHO_LABEL = "kafka value is"
@@ -97,3 +98,43 @@ def reading_alerts(readings: DataFrame) -> DataFrame:
     return readings.select(
         "partition", "offset", "sensor_id", "temperature", alert_status(F.col("temperature")).alias("status")
     )
+
+
+# ---------------------------------------------------------------------------
+# Long-running jobs on a live topic: they return the running query.
+
+
+def start_kafka_echo(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    group_id: str,
+    output_path: str,
+    checkpoint: str,
+    starting_offsets: str = "earliest",
+) -> StreamingQuery:
+    """Echo a topic's values as labelled text until stopped.
+
+    The checkpoint makes a restarted query resume after the last written
+    message; output is Spark's exactly-once file sink.
+    """
+    messages = read_kafka_messages(spark, bootstrap_servers, topic, starting_offsets, group_id)
+    return start_append(echo_messages(messages), output_path, checkpoint)
+
+
+def start_kafka_ingest(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    output_root: str,
+    checkpoint: str,
+    topic: str = READINGS_TOPIC,
+    starting_offsets: str = "earliest",
+) -> tuple[StreamingQuery, MicroBatchJob]:
+    """Ingest reading messages into a readings table and a quarantine table until stopped.
+
+    Replays are dropped; tables are ``output_root/out/readings`` and
+    ``output_root/out/quarantine``, one folder per micro-batch.
+    """
+    messages = read_kafka_messages(spark, bootstrap_servers, topic, starting_offsets)
+    job = MicroBatchJob(output_root, log_readings_step(topic), ("offsets",))
+    return start_batches(messages, job, checkpoint), job

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from thermoflow.operators import fold, rolling
 from thermoflow.operators.logs import POSITION
-from thermoflow.operators.ordering import dense_sequence, order_lines
 from thermoflow.operators.readings import split_readings
 from thermoflow.operators.state import merge_latest_state
 from thermoflow.sources.kafka import READINGS_TOPIC, utf8_text
@@ -48,7 +47,7 @@ def continue_rolling(
     batch: DataFrame,
     prev: DataFrame | None,
     keys: Sequence[str] = ("sensor_id",),
-    order: str = "seq",
+    order="seq",
     field: str = "temperature",
 ) -> tuple[DataFrame, DataFrame]:
     """One micro-batch of a rolling operator: its rows and the keys' new state."""
@@ -189,9 +188,9 @@ def log_readings_step(topic: str = READINGS_TOPIC, rolling_kind: str | None = No
         if rolling_kind is None:
             outputs["readings"] = parsed.good
         else:
-            ordered = dense_sequence(parsed.good, ["partition", "offset"], "_order")
-            out, carry = continue_rolling(rolling_kind, ordered, states["carry"], ["sensor_id"], "_order")
-            outputs["readings"] = out.drop("_order")
+            order = ["partition", "offset"]
+            out, carry = continue_rolling(rolling_kind, parsed.good, states["carry"], ["sensor_id"], order)
+            outputs["readings"] = out
             new_states["carry"] = carry
         return outputs, new_states
 
@@ -221,8 +220,8 @@ def file_readings_rolling_step(kind: str = "max_latest"):
     def step(batch, states):
         lines = number_lines(batch)
         parsed = split_readings(lines)
-        ordered = order_lines(parsed.good, "_order")
-        out, carry = continue_rolling(kind, ordered, states["carry"], ["sensor_id"], "_order")
-        return {"readings": out.drop("_order"), "quarantine": parsed.bad}, {"carry": carry}
+        order = ["file_name", "line_no"]
+        out, carry = continue_rolling(kind, parsed.good, states["carry"], ["sensor_id"], order)
+        return {"readings": out, "quarantine": parsed.bad}, {"carry": carry}
 
     return step
