@@ -84,3 +84,19 @@ def test_hot_key_buckets_with_two_order_columns(spark):
         exp = best.get(key)
         val = got[(part, off)]
         assert (val is None and exp is None) or (math.isnan(exp) and math.isnan(val)) or val == exp
+
+
+def test_carried_state_equals_whole_input(spark):
+    from thermoflow.streaming.operators import continue_rolling
+
+    df = _skewed(spark, 1500)
+    for kind in ("max_latest", "max", "max_by"):
+        whole, _ = continue_rolling(kind, df, None)
+        expected = normalize(map(tuple, whole.collect()))
+        for bucket in (40, 10**9):
+            first, state = continue_rolling(kind, df.where("seq <= 2200"), None)
+            state = spark.createDataFrame(state.collect(), state.schema)
+            ops = {"max_latest": rolling.rolling_max_latest, "max": rolling.rolling_max, "max_by": rolling.rolling_max_by}
+            second = ops[kind](df.where("seq > 2200"), rows_per_bucket=bucket, initial=state)
+            got = normalize(map(tuple, first.collect())) + normalize(map(tuple, second.collect()))
+            assert got == expected, (kind, bucket)

@@ -11,12 +11,14 @@ holding more than ``rows_per_bucket`` rows into buckets of contiguous ``seq``
 ranges:
 
 1. a count per key (partially aggregated before the shuffle) finds the hot
-   keys; there are at most ``rows / rows_per_bucket`` of them, which bounds
-   the broadcast table that assigns buckets;
+   keys; there are at most ``rows / rows_per_bucket`` of them, so the table is
+   brought to the driver and broadcast back; with none, the plan is a single
+   running window;
 2. the window runs per ``(key, bucket)``, so a hot key spreads over many
    tasks;
-3. each hot bucket is summarised to one row, and a window over that small
-   summary gives the carry from all earlier buckets of the key;
+3. each hot bucket is summarised to one row from a scan filtered to the hot
+   keys, and a window over that small summary gives the carry from all
+   earlier buckets of the key;
 4. the carry is merged into the bucket-local running value.
 
 The same machinery takes an ``initial`` state per key (bucket -1), which is
@@ -87,7 +89,47 @@ def _order_list(order) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 
 
-def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], rows_per_bucket: int) -> DataFrame:
+def hot_key_stats(df: DataFrame, keys: list[str], last: str, rows_per_bucket: int) -> DataFrame:
+    """Keys holding more than ``rows_per_bucket`` rows, with the range of ``last``.
+
+    The count is partially aggregated before its shuffle, and the result has
+    at most ``rows / rows_per_bucket`` rows.
+    """
+    buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
+    width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets).cast("bigint")
+    stats = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(last).alias("_lo"), F.max(last).alias("_hi"))
+        .where(F.col("_n") > F.lit(rows_per_bucket))
+    )
+    return stats.select(*keys, F.col("_lo").cast("bigint").alias("_lo"), width.alias("_width"))
+
+
+def _collect_hot(df: DataFrame, keys: list[str], last: str, rows_per_bucket: int) -> DataFrame:
+    """The hot-key table brought to the driver once and reused as a local table.
+
+    Its size is bounded by ``rows / rows_per_bucket``, the same bound that
+    makes broadcasting it safe; collecting it lets the plan skip every bucket
+    step when no key is hot.
+    """
+    stats = hot_key_stats(df, keys, last, rows_per_bucket)
+    rows = stats.collect()
+    return df.sparkSession.createDataFrame(rows, stats.schema)
+
+
+def _hot_filter(hot_rows: list, keys: list[str]) -> Column | None:
+    """A scan-level filter selecting the hot keys' rows (single key only)."""
+    if len(keys) != 1:
+        return None
+    key = keys[0]
+    values = [r[key] for r in hot_rows if r[key] is not None]
+    cond = F.col(key).isin(values) if values else F.lit(False)
+    if any(r[key] is None for r in hot_rows):
+        cond = cond | F.col(key).isNull()
+    return cond
+
+
+def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], hot: DataFrame) -> DataFrame:
     """Add ``_bucket``, a struct that sorts like the order, and ``_hot``.
 
     Ordinary keys get one bucket; a hot key is cut by ranges of the last
@@ -96,18 +138,8 @@ def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], rows_per_b
     """
     *prefix, last = order
     hot_keys = [f"_hk{i}" for i in range(len(keys))]
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(last).alias("_lo"), F.max(last).alias("_hi"))
-        .where(F.col("_n") > F.lit(rows_per_bucket))
-    )
-    buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
-    width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets).cast("bigint")
-    hot = stats.select(
-        *[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "_lo", width.alias("_width")
-    )
-    # At most rows / rows_per_bucket keys can be hot, so this side is small.
-    joined = df.join(F.broadcast(hot), _keys_equal(keys, hot_keys), "left")
+    renamed = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "_lo", "_width")
+    joined = df.join(F.broadcast(renamed), _keys_equal(keys, hot_keys), "left")
     is_hot = F.col("_lo").isNotNull()
     slice_no = F.floor((F.col(last) - F.col("_lo")) / F.col("_width")).cast("bigint")
     fields = [F.when(is_hot, F.col(p)).alias(f"p{i}") for i, p in enumerate(prefix)]
@@ -136,12 +168,36 @@ def running_accumulate(
     column and together they must be unique within each key.  ``initial``,
     when given, holds one row per key with the accumulators' values before
     ``df`` (columns: the keys and the accumulator names).
+
+    The hot-key statistics run first (a small job).  With no hot key the
+    result is one running window (a single shuffle), plus a join of the
+    initial state when there is one.
     """
     keys, order = list(keys), _order_list(order)
     base_cols = df.columns
     units = df.select(*base_cols, *[a.unit.alias(f"_u_{a.name}") for a in accumulators])
-    bucketed = _assign_buckets(units, keys, order, rows_per_bucket)
+    hot = _collect_hot(units, keys, order[-1], rows_per_bucket)
+    hot_rows = hot.collect()
+
+    if not hot_rows:
+        running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = units.select(
+            *base_cols, *[_agg(a.kind, F.col(f"_u_{a.name}")).over(running).alias(f"_l_{a.name}") for a in accumulators]
+        )
+        if initial is None:
+            return local.select(*base_cols, *[F.col(f"_l_{a.name}").alias(a.name) for a in accumulators])
+        # One carried row per key: merge it into every running value of that key.
+        seed_keys = [f"_ck{i}" for i in range(len(keys))]
+        seeds = initial.select(
+            *[F.col(k).alias(c) for k, c in zip(keys, seed_keys)], *[F.col(a.name).alias(f"_c_{a.name}") for a in accumulators]
+        )
+        joined = local.join(seeds, _keys_equal(keys, seed_keys), "left")
+        return joined.select(
+            *base_cols,
+            *[_merge(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name) for a in accumulators],
+        )
 
+    bucketed = _assign_buckets(units, keys, order, hot)
     within = (
         Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -151,7 +207,12 @@ def running_accumulate(
         *[_agg(a.kind, F.col(f"_u_{a.name}")).over(within).alias(f"_l_{a.name}") for a in accumulators],
     )
 
-    summary_src = bucketed if initial is not None else bucketed.where(F.col("_hot"))
+    if initial is not None:
+        summary_src = bucketed
+    else:
+        scan_filter = _hot_filter(hot_rows, keys)
+        narrowed = units.where(scan_filter) if scan_filter is not None else units
+        summary_src = _assign_buckets(narrowed, keys, order, hot).where(F.col("_hot"))
     summary = summary_src.groupBy(*keys, "_bucket").agg(
         *[_agg(a.kind, F.col(f"_u_{a.name}")).alias(f"_s_{a.name}") for a in accumulators]
     )
@@ -329,9 +390,11 @@ def running_level(
     """Each change's level: the key's start level plus the exact sum of its changes so far.
 
     The sum is exact (decimal), then added to the double start level; a key
-    with no baseline row, or a null start level, has a null level.
+    with no baseline row, or a null start level, has a null level.  The
+    running sum runs on the changes alone and the start level is joined once,
+    onto its result.
     """
-    with_start = attach_start_level(changes, baselines, key)
-    summed = running_sum(with_start, [key], order, delta, "_sum", rows_per_bucket, initial)
+    summed = running_sum(changes, [key], order, delta, "_sum", rows_per_bucket, initial)
+    with_start = attach_start_level(summed, baselines, key)
     level = F.col("start_level") + F.coalesce(F.col("_sum"), F.lit(0)).cast("double")
-    return summed.select(*changes.columns, level.alias("level"))
+    return with_start.select(*changes.columns, level.alias("level"))
