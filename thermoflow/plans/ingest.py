@@ -80,9 +80,10 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``seq`` ranks every line (good or bad) by file name and line number.
     """
     ordered = order_lines(lines)
-    parsed = split_readings(ordered, position=POSITION, keep=["seq"])
-    good = parsed.good.select("seq", *POSITION, "sensor_id", "ts_ms", "temperature")
-    return good, parsed.bad
+    good = split_readings(ordered, position=POSITION, keep=["seq"]).good
+    good = good.select("seq", *POSITION, "sensor_id", "ts_ms", "temperature")
+    # Bad lines are keyed by file and line, so they need no arrival order.
+    return good, split_readings(lines, position=POSITION).bad
 
 
 def ingest_reading_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:

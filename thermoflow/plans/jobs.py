@@ -47,9 +47,9 @@ def _good_readings(lines: DataFrame, out_dir: str, quarantine: bool) -> DataFram
     ordered = order_lines(lines)
     if not quarantine:
         return parse_readings(ordered, keep=["seq"]).select(*READING_COLS)
-    parsed = split_readings(ordered, keep=["seq"])
-    parsed.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return parsed.good.select(*READING_COLS)
+    # Bad lines are keyed by file and line, so they need no arrival order.
+    split_readings(lines).bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return split_readings(ordered, keep=["seq"]).good.select(*READING_COLS)
 
 
 # ---------------------------------------------------------------------------
