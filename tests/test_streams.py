@@ -55,3 +55,15 @@ def test_read_lines_round_trip(spark, tmp_path):
             parts = parts[:-1]
         exp += [(name, i + 1, line) for i, line in enumerate(parts)]
     assert got == normalize(exp)
+
+
+@pytest.mark.parametrize("micro_batches", [1, 3, 9])
+def test_stream_equals_batch_for_any_batch_size(spark, micro_batches):
+    from thermoflow.streaming.microbatch import run_job
+    from thermoflow.streaming.operators import rolling_step
+
+    tables = data_dir("sf0.001")
+    stream = streams.table_stream(spark, tables, "sensor_readings", micro_batches=micro_batches, num_partitions=3)
+    job = run_job(spark, stream.select(*streams.READING_COLS), rolling_step("max_by"), f"any_batch_{micro_batches}")
+    out = job.read_output(spark, "rows").select(*streams.READING_COLS, "max_seq")
+    assert_same(out, rolling.ROLLING_MAX_BY_SQL, tables)

@@ -43,31 +43,50 @@ def _dataset(path: str):
     return ds.dataset(path, format="parquet")
 
 
-def order_bounds(path: str, column: str) -> tuple[int, int] | None:
-    """Smallest and largest order value, from row-group statistics where present."""
+def _fragment_bounds(fragment, column: str):
+    """Smallest and largest order value of one file, from row-group statistics where present."""
     import pyarrow.compute as pc
 
-    dataset = _dataset(path)
+    meta = fragment.metadata
+    index = meta.schema.to_arrow_schema().get_field_index(column)
     low = high = None
-    for fragment in dataset.get_fragments():
-        meta = fragment.metadata
-        index = meta.schema.to_arrow_schema().get_field_index(column)
-        for g in range(meta.num_row_groups):
-            group = meta.row_group(g)
-            if group.num_rows == 0:
+    for g in range(meta.num_row_groups):
+        group = meta.row_group(g)
+        if group.num_rows == 0:
+            continue
+        stats = group.column(index).statistics
+        if stats is None or not stats.has_min_max:
+            # No statistics: read just this row group's order column.
+            col = fragment.subset(row_group_ids=[g]).to_table(columns=[column]).column(column)
+            mm = pc.min_max(col)
+            g_low, g_high = mm["min"].as_py(), mm["max"].as_py()
+            if g_low is None:
                 continue
-            stats = group.column(index).statistics
-            if stats is None or not stats.has_min_max:
-                # No statistics: read just this row group's order column.
-                col = fragment.subset(row_group_ids=[g]).to_table(columns=[column]).column(column)
-                mm = pc.min_max(col)
-                g_low, g_high = mm["min"].as_py(), mm["max"].as_py()
-                if g_low is None:
-                    continue
-            else:
-                g_low, g_high = stats.min, stats.max
-            low = g_low if low is None else min(low, g_low)
-            high = g_high if high is None else max(high, g_high)
+        else:
+            g_low, g_high = stats.min, stats.max
+        low = g_low if low is None else min(low, g_low)
+        high = g_high if high is None else max(high, g_high)
+    return low, high
+
+
+def order_bounds(path: str, column: str, cache: dict | None = None) -> tuple[int, int] | None:
+    """Smallest and largest order value of the table, from file footers.
+
+    ``cache`` maps file paths to their bounds, so a stream that asks again
+    only reads the footers of files it has not seen.
+    """
+    low = high = None
+    for fragment in _dataset(path).get_fragments():
+        if cache is not None and fragment.path in cache:
+            f_low, f_high = cache[fragment.path]
+        else:
+            f_low, f_high = _fragment_bounds(fragment, column)
+            if cache is not None:
+                cache[fragment.path] = (f_low, f_high)
+        if f_low is None:
+            continue
+        low = f_low if low is None else min(low, f_low)
+        high = f_high if high is None else max(high, f_high)
     if low is None:
         return None
     return int(low), int(high)
@@ -133,9 +152,10 @@ class SeqRangeStreamReader(DataSourceStreamReader):
         self.opts = _Options(options)
         self.names = [f.name for f in schema.fields]
         self.cursor = None
+        self.footers = {}
 
     def _bounds(self):
-        return order_bounds(self.opts.path, self.opts.column)
+        return order_bounds(self.opts.path, self.opts.column, self.footers)
 
     def initialOffset(self):
         bounds = self._bounds()
