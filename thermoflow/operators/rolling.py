@@ -117,9 +117,16 @@ def _collect_hot(df: DataFrame, keys: list[str], last: str, rows_per_bucket: int
     return df.sparkSession.createDataFrame(rows, stats.schema)
 
 
+MAX_LITERAL_KEYS = 1000
+
+
 def _hot_filter(hot_rows: list, keys: list[str]) -> Column | None:
-    """A scan-level filter selecting the hot keys' rows (single key only)."""
-    if len(keys) != 1:
+    """A scan-level filter selecting the hot keys' rows.
+
+    Only for one key column and a modest number of hot keys, where an ``IN``
+    list reaches the Parquet reader; otherwise the caller joins instead.
+    """
+    if len(keys) != 1 or len(hot_rows) > MAX_LITERAL_KEYS:
         return None
     key = keys[0]
     values = [r[key] for r in hot_rows if r[key] is not None]
@@ -212,6 +219,7 @@ def running_accumulate(
     else:
         scan_filter = _hot_filter(hot_rows, keys)
         narrowed = units.where(scan_filter) if scan_filter is not None else units
+        # The bucket join keeps only hot keys' rows here (its right side is the hot table).
         summary_src = _assign_buckets(narrowed, keys, order, hot).where(F.col("_hot"))
     summary = summary_src.groupBy(*keys, "_bucket").agg(
         *[_agg(a.kind, F.col(f"_u_{a.name}")).alias(f"_s_{a.name}") for a in accumulators]

@@ -68,15 +68,14 @@ class MicroBatchJob:
         batch = batch.persist()
         try:
             outputs, states = self.step(batch, self._previous(spark, batch_id))
-            written = {}
             for name, df in outputs.items():
-                path = f"{self.output_path(name)}/batch={batch_id}"
-                df.write.mode("overwrite").parquet(path)
-                written[name] = spark.read.parquet(path)
+                df.write.mode("overwrite").parquet(f"{self.output_path(name)}/batch={batch_id}")
             for name in self.state_names:
                 state = states[name]
                 if callable(state):
-                    state = state(written)
+                    state = state(
+                        {n: spark.read.parquet(f"{self.output_path(n)}/batch={batch_id}") for n in outputs}
+                    )
                 state.write.mode("overwrite").parquet(f"{self.state_path(name)}/batch={batch_id}")
         finally:
             batch.unpersist()
