@@ -67,3 +67,21 @@ def test_stream_equals_batch_for_any_batch_size(spark, micro_batches):
     job = run_job(spark, stream.select(*streams.READING_COLS), rolling_step("max_by"), f"any_batch_{micro_batches}")
     out = job.read_output(spark, "rows").select(*streams.READING_COLS, "max_seq")
     assert_same(out, rolling.ROLLING_MAX_BY_SQL, tables)
+
+
+def test_line_numbers_exact_across_many_splits(spark, tmp_path):
+    # Made-up files large enough to be cut into many splits.
+    lines_a = [f"a{i}" + " x" * (i % 7) for i in range(3000)]
+    lines_b = ["", "b\r", "\t"] * 400
+    (tmp_path / "a.txt").write_text("\n".join(lines_a) + "\n", encoding="utf-8")
+    (tmp_path / "b.txt").write_text("\n".join(lines_b), encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = read_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 10
+        got = normalize(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    exp = [("a.txt", i + 1, s) for i, s in enumerate(lines_a)] + [("b.txt", i + 1, s) for i, s in enumerate(lines_b)]
+    assert got == normalize(exp)
