@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def _root_uri(path: str) -> str:
-    """The folder as Spark spells it in ``_metadata.file_path``."""
+def _path_component(path: str) -> str:
+    """The path part of a URI or plain path: no scheme, no authority, no final slash."""
     p = path.rstrip("/")
-    if "://" in p or p.startswith("file:"):
-        return p
-    return "file://" + p
+    if "://" in p:
+        rest = p.split("://", 1)[1]
+        return rest[rest.find("/") :] if "/" in rest else ""
+    if p.startswith("file:"):
+        return "/" + p[len("file:") :].lstrip("/")
+    return p
 
 
 def lines_reader(spark: SparkSession, streaming: bool = False):
@@ -30,19 +33,18 @@ def lines_reader(spark: SparkSession, streaming: bool = False):
 
 
 def with_file_columns(raw: DataFrame, root: str) -> DataFrame:
-    """Select the line plus its file path, split start and file name under ``root``."""
+    """Select the line plus its file path, split start and file name under ``root``.
+
+    The file name is the part of the file's path after the folder's path, so
+    the folder may be given with or without a scheme.
+    """
     path = F.col("_metadata.file_path")
-    root_uri = _root_uri(root)
-    # The scan reports file:///x for a local folder x; accept file:/x as well.
-    stripped = F.regexp_replace(path, r"^file:/+", "/")
-    root_path = root_uri.split("://", 1)[1] if "://" in root_uri else root_uri[len("file:") :]
-    rel = F.when(
-        path.startswith("file:"),
-        F.substring(stripped, len(root_path.rstrip("/")) + 2, 1 << 30),
-    ).otherwise(F.substring(path, len(root_uri) + 2, 1 << 30))
+    root_path = _path_component(root)
+    start = F.instr(path, root_path) + F.lit(len(root_path) + 1)
+    relative = path.substr(start, F.lit(1 << 30))
     return raw.select(
         F.col("value").alias("line"),
-        F.url_decode(rel).alias("file_name"),
+        F.url_decode(relative).alias("file_name"),
         path.alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
