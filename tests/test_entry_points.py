@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from thermoflow.cli import main
+from thermoflow.plans.jobs import latest_snapshot
 from thermoflow.sinks import fan_out, show_labelled, write_labelled
 from thermoflow.sources.kafka import kafka_options, message_lines, topic_lines
 
@@ -37,8 +38,11 @@ def test_cli_rolling_reduce_and_ingest(spark, tmp_path):
     table, quarantine = tmp_path / "table", tmp_path / "q"
     for _ in range(2):
         main(["ingest-files", str(src), str(table), str(quarantine)], spark)
-    assert spark.read.parquet(str(table)).count() == 4
-    assert spark.read.parquet(str(quarantine)).count() == 1
+    snapshots = spark.read.parquet(str(table))
+    assert snapshots.select("run").distinct().count() == 2
+    latest = latest_snapshot(spark, str(table))
+    assert sorted(r["seq"] for r in latest.collect()) == [1, 2, 4, 5]
+    assert latest_snapshot(spark, str(quarantine)).count() == 1
 
 
 def test_sinks(spark, tmp_path, capsys):

@@ -85,3 +85,22 @@ def test_line_numbers_exact_across_many_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     exp = [("a.txt", i + 1, s) for i, s in enumerate(lines_a)] + [("b.txt", i + 1, s) for i, s in enumerate(lines_b)]
     assert got == normalize(exp)
+
+
+def test_retried_micro_batch_counts_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from thermoflow.streaming.microbatch import MicroBatchJob
+    from thermoflow.streaming.operators import rolling_step
+
+    df = spark.createDataFrame(
+        [(1, "a", 1, 5.0), (2, "a", 2, 7.0), (3, "b", 3, None), (4, "a", 4, 6.0)],
+        "seq bigint, sensor_id string, ts_ms bigint, temperature double",
+    )
+    job = MicroBatchJob(str(tmp_path / "job"), rolling_step("max_latest"), ("carry",))
+    first, second = df.where("seq <= 2"), df.where("seq > 2")
+    job(first, 0)
+    job(first, 0)  # the same micro-batch delivered again after a failure
+    job(second, 1)
+    got = sorted(tuple(r) for r in job.read_output(spark, "rows").orderBy(F.col("seq")).collect())
+    assert got == [(1, "a", 1, 5.0), (2, "a", 2, 7.0), (3, "b", 3, None), (4, "a", 4, 7.0)]

@@ -1,7 +1,9 @@
 """End-to-end jobs: read, transform and write text, as a data team runs them.
 
 Every job takes its inputs as DataFrames (or paths), writes its outputs under
-an output folder, replacing earlier runs, and returns the rows it wrote.
+a new output folder, and returns the rows it wrote.  A job never replaces or
+deletes data: writing into a folder that already holds output is an error,
+so each run gets its own folder.
 Rows go to Parquet first; the text files are rendered from that written
 table, so nothing is computed twice.  The ``*_query`` functions run each job
 on the tables of a folder into a fresh folder under the shared checkpoint
@@ -10,6 +12,8 @@ folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +40,7 @@ def _save(df: DataFrame, out_dir: str, partition_by=()) -> DataFrame:
     """Write the job's rows as Parquet and its ``text`` column as text files."""
     spark = df.sparkSession
     rows_path, text_path = f"{out_dir}/rows", f"{out_dir}/text"
-    df.write.mode("overwrite").parquet(rows_path)
+    df.write.parquet(rows_path)
     written = spark.read.parquet(rows_path)
     write_text(written, text_path, partition_by=partition_by)
     return written
@@ -48,7 +52,7 @@ def _good_readings(lines: DataFrame, out_dir: str, quarantine: bool) -> DataFram
     if not quarantine:
         return parse_readings(ordered, keep=["seq"]).select(*READING_COLS)
     # Bad lines are keyed by file and line, so they need no arrival order.
-    split_readings(lines).bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    split_readings(lines).bad.write.parquet(f"{out_dir}/quarantine")
     return split_readings(ordered, keep=["seq"]).good.select(*READING_COLS)
 
 
@@ -261,7 +265,7 @@ def connect_alerts_job(
     """Merge narrowed file readings and full readings into one alert feed, written as text."""
     if quarantine:
         parsed = split_readings(lines)
-        parsed.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        parsed.bad.write.parquet(f"{out_dir}/quarantine")
         good = parsed.good
     else:
         good = parse_readings(lines)
@@ -295,15 +299,28 @@ FROM (
 """
 
 
-def ingest_reading_files(spark: SparkSession, input_dir: str, table_path: str, quarantine_path: str) -> DataFrame:
+def ingest_reading_files(
+    spark: SparkSession, input_dir: str, table_path: str, quarantine_path: str, run_id: str | None = None
+) -> DataFrame:
     """Bulk-load a folder of reading files into a readings table and a quarantine table.
 
-    Both tables are replaced, so a rerun gives the same tables.
+    Each run writes a complete snapshot of both tables under ``run=<run_id>``
+    (by default the UTC time of the run).  A rerun adds a new snapshot with
+    the same rows; it never appends to or deletes an earlier one, so the
+    current table is the snapshot of the latest run (:func:`latest_snapshot`).
     """
+    run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     good, bad = ingest_lines(read_lines(spark, input_dir))
-    good.write.mode("overwrite").parquet(table_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(table_path)
+    good.write.parquet(f"{table_path}/run={run_id}")
+    bad.write.parquet(f"{quarantine_path}/run={run_id}")
+    return spark.read.parquet(f"{table_path}/run={run_id}")
+
+
+def latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of the newest ``run=`` snapshot of a table written by a loader."""
+    runs = spark.read.parquet(table_path)
+    newest = runs.agg(F.max("run").alias("_newest"))
+    return runs.join(F.broadcast(newest), runs["run"] == newest["_newest"]).drop("run", "_newest")
 
 
 

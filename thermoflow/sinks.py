@@ -21,8 +21,8 @@ def labelled(df: DataFrame, text_col: str = "text", label: str | None = None, ke
 
 
 def write_text(df: DataFrame, path: str, text_col: str = "text", partition_by=()) -> None:
-    """Write one text line per row to ``path``, replacing what was there."""
-    writer = df.select(*partition_by, text_col).write.mode("overwrite")
+    """Write one text line per row into the new folder ``path`` (an existing one is an error)."""
+    writer = df.select(*partition_by, text_col).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
@@ -42,14 +42,14 @@ def fan_out(source: DataFrame, branches: Mapping[str, Callable[[DataFrame], Data
     """Feed several branches from one read of ``source``, each to its own folder.
 
     The source is persisted once and every branch reads the cached rows, so
-    the input is scanned a single time; branch folders are replaced on rerun.
+    the input is scanned a single time; branch folders must not exist yet.
     """
     cached = source.persist()
     paths = {}
     try:
         for name, branch in branches.items():
             path = f"{root.rstrip('/')}/{name}"
-            branch(cached).write.mode("overwrite").parquet(path)
+            branch(cached).write.parquet(path)
             paths[name] = path
     finally:
         cached.unpersist()

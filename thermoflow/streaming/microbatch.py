@@ -11,24 +11,30 @@ on streams.  :class:`MicroBatchJob` runs them inside ``foreachBatch``:
   operators run on it, JVM-side;
 * the state each key needs to continue (its running maximum, first reading,
   sum, accumulator, or a log partition's last offset) is a small table
-  written next to the output under ``state/<name>/batch=<id>``, and the next
-  micro-batch reads it back as its initial state;
-* outputs go to ``out/<name>/batch=<id>`` with overwrite, so a micro-batch
-  that is retried after a failure rewrites the same files and never adds
-  duplicates; the state of batch ``id`` is read only from batch ``id - 1``,
-  so a retry sees exactly what the first attempt saw.
+  written next to the output, and the next micro-batch reads it back as its
+  initial state;
+* every attempt at a micro-batch writes its outputs and states into a folder
+  of its own (``.../batch=<id>/attempt=<uuid>``) and, once all are written,
+  one commit row under ``commits/``.  Readers take, per batch, the first
+  committed attempt; an attempt that failed midway is never committed, and a
+  retried batch writes the same rows again under another attempt, so nothing
+  is ever deleted or counted twice.
 
 Batch ids in one checkpoint are consecutive, so after a stop the query
 resumes from its checkpoint with the state of its last committed batch.
-State versions are never deleted by the job: they are the history of the
-state table, and the caller decides how long to keep them.
+Files of failed attempts and older state versions stay in place: they are
+the job's history, and the operator of the pipeline decides when to remove
+them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoflow.session import run_dir
@@ -58,39 +64,66 @@ class MicroBatchJob:
     def state_path(self, name: str) -> str:
         return f"{self.root}/state/{name}"
 
+    @property
+    def commit_path(self) -> str:
+        return f"{self.root}/commits"
+
+    def chosen_attempts(self, spark: SparkSession) -> DataFrame | None:
+        """One row per committed batch: ``batch, attempt`` of its first committed attempt."""
+        try:
+            commits = spark.read.parquet(self.commit_path)
+        except AnalysisException:
+            return None
+        return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+    def _attempt_of(self, spark: SparkSession, batch_id: int) -> str:
+        chosen = self.chosen_attempts(spark)
+        row = chosen.where(F.col("batch") == batch_id).first() if chosen is not None else None
+        if row is None:
+            raise RuntimeError(f"micro-batch {batch_id} has no committed attempt under {self.root}")
+        return row["attempt"]
+
     def _previous(self, spark: SparkSession, batch_id: int) -> dict[str, DataFrame | None]:
-        if batch_id == 0:
+        if batch_id == 0 or not self.state_names:
             return {n: None for n in self.state_names}
-        return {n: spark.read.parquet(f"{self.state_path(n)}/batch={batch_id - 1}") for n in self.state_names}
+        attempt = self._attempt_of(spark, batch_id - 1)
+        return {
+            n: spark.read.parquet(f"{self.state_path(n)}/batch={batch_id - 1}/attempt={attempt}")
+            for n in self.state_names
+        }
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = uuid.uuid4().hex
         batch = batch.persist()
         try:
             outputs, states = self.step(batch, self._previous(spark, batch_id))
+            written = {}
             for name, df in outputs.items():
-                df.write.mode("overwrite").parquet(f"{self.output_path(name)}/batch={batch_id}")
+                path = f"{self.output_path(name)}/batch={batch_id}/attempt={attempt}"
+                df.write.parquet(path)
+                written[name] = path
             for name in self.state_names:
                 state = states[name]
                 if callable(state):
-                    state = state(
-                        {n: spark.read.parquet(f"{self.output_path(n)}/batch={batch_id}") for n in outputs}
-                    )
-                state.write.mode("overwrite").parquet(f"{self.state_path(name)}/batch={batch_id}")
+                    state = state({n: spark.read.parquet(p) for n, p in written.items()})
+                state.write.parquet(f"{self.state_path(name)}/batch={batch_id}/attempt={attempt}")
+            marker = spark.createDataFrame([(True,)], "committed boolean")
+            marker.write.parquet(f"{self.commit_path}/batch={batch_id}/attempt={attempt}")
         finally:
             batch.unpersist()
 
     def read_output(self, spark: SparkSession, name: str) -> DataFrame:
-        """Everything written to output ``name`` over all micro-batches."""
-        return spark.read.parquet(self.output_path(name)).drop("batch")
+        """Everything written to output ``name``: one committed attempt per micro-batch."""
+        rows = spark.read.parquet(self.output_path(name))
+        chosen = self.chosen_attempts(spark)
+        # One row per micro-batch: bounded by the number of batches run.
+        return rows.join(F.broadcast(chosen), ["batch", "attempt"]).drop("batch", "attempt")
 
     def read_latest_state(self, spark: SparkSession, name: str) -> DataFrame:
-        """The state table ``name`` as left by the last micro-batch."""
-        from pyspark.sql import functions as F
-
-        versions = spark.read.parquet(self.state_path(name))
-        last = versions.agg(F.max("batch").alias("_last"))
-        return versions.join(last, versions["batch"] == last["_last"]).drop("batch", "_last")
+        """The state table ``name`` as left by the last committed micro-batch."""
+        last = self.chosen_attempts(spark).orderBy(F.col("batch").desc()).first()
+        return spark.read.parquet(f"{self.state_path(name)}/batch={last['batch']}/attempt={last['attempt']}")
 
 
 def start_batches(stream: DataFrame, job: MicroBatchJob, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
