@@ -104,3 +104,19 @@ def test_retried_micro_batch_counts_once(spark, tmp_path):
     job(second, 1)
     got = sorted(tuple(r) for r in job.read_output(spark, "rows").orderBy(F.col("seq")).collect())
     assert got == [(1, "a", 1, 5.0), (2, "a", 2, 7.0), (3, "b", 3, None), (4, "a", 4, 7.0)]
+
+
+@pytest.mark.parametrize("parts", [1, 4, 13])
+def test_seq_range_source_reads_every_row_once(spark, tmp_path, parts):
+    import math
+
+    from thermoflow.sources.custom import read_seq_range
+
+    # Made-up readings spread over several files with overlapping and disjoint seq ranges.
+    rows = [(s, f"k{s % 5}" if s % 11 else None, s * 10, math.nan if s % 17 == 0 else float(s % 40)) for s in range(1, 901)]
+    df = spark.createDataFrame(rows, "seq bigint, sensor_id string, ts_ms bigint, temperature double")
+    path = str(tmp_path / "table")
+    df.repartitionByRange(3, "seq").unionByName(df.where("seq > 2000")).write.parquet(path)
+    df.where("seq % 7 = 0").limit(0).write.mode("append").parquet(path)
+    got = read_seq_range(spark, path, num_partitions=parts)
+    assert normalize(tuple(r) for r in got.collect()) == normalize(rows)

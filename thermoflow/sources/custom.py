@@ -31,10 +31,11 @@ FORMAT_NAME = "seq_range"
 
 @dataclass
 class SeqSlice(InputPartition):
-    """Rows whose order value lies in ``[low, high]``."""
+    """Rows whose order value lies in ``[low, high]``, read from ``files`` only."""
 
     low: int
     high: int
+    files: tuple = ()
 
 
 def _dataset(path: str):
@@ -69,31 +70,42 @@ def _fragment_bounds(fragment, column: str):
     return low, high
 
 
-def order_bounds(path: str, column: str, cache: dict | None = None) -> tuple[int, int] | None:
-    """Smallest and largest order value of the table, from file footers.
+def file_bounds(path: str, column: str, cache: dict | None = None) -> dict[str, tuple]:
+    """Per file of the table, its smallest and largest order value (None when empty).
 
     ``cache`` maps file paths to their bounds, so a stream that asks again
     only reads the footers of files it has not seen.
     """
-    low = high = None
+    out = {}
     for fragment in _dataset(path).get_fragments():
         if cache is not None and fragment.path in cache:
-            f_low, f_high = cache[fragment.path]
-        else:
-            f_low, f_high = _fragment_bounds(fragment, column)
-            if cache is not None:
-                cache[fragment.path] = (f_low, f_high)
-        if f_low is None:
+            out[fragment.path] = cache[fragment.path]
             continue
-        low = f_low if low is None else min(low, f_low)
-        high = f_high if high is None else max(high, f_high)
-    if low is None:
+        bounds = _fragment_bounds(fragment, column)
+        out[fragment.path] = bounds
+        if cache is not None:
+            cache[fragment.path] = bounds
+    return out
+
+
+def _overall(files: dict) -> tuple[int, int] | None:
+    known = [b for b in files.values() if b[0] is not None]
+    if not known:
         return None
-    return int(low), int(high)
+    return int(min(lo for lo, _ in known)), int(max(hi for _, hi in known))
 
 
-def _slices(low: int, high: int, parts: int) -> list[SeqSlice]:
-    """Cut ``[low, high]`` into at most ``parts`` contiguous slices."""
+def order_bounds(path: str, column: str, cache: dict | None = None) -> tuple[int, int] | None:
+    """Smallest and largest order value of the table, from file footers."""
+    return _overall(file_bounds(path, column, cache))
+
+
+def _slices(low: int, high: int, parts: int, files: dict | None = None) -> list[SeqSlice]:
+    """Cut ``[low, high]`` into at most ``parts`` contiguous slices.
+
+    With ``files`` (path to bounds), each slice lists only the files whose
+    range overlaps it, so a task opens just those.
+    """
     if high < low:
         return []
     width = high - low + 1
@@ -103,16 +115,30 @@ def _slices(low: int, high: int, parts: int) -> list[SeqSlice]:
     start = low
     while start <= high:
         end = min(high, start + step - 1)
-        out.append(SeqSlice(start, end))
+        chosen = ()
+        if files is not None:
+            chosen = tuple(
+                sorted(f for f, (lo, hi) in files.items() if lo is not None and lo <= end and hi >= start)
+            )
+            if not chosen:
+                start = end + 1
+                continue
+        out.append(SeqSlice(start, end, chosen))
         start = end + 1
     return out
 
 
+EMPTY = SeqSlice(0, -1)
+
+
 def _read_slice(path: str, column: str, names: list[str], piece: SeqSlice):
     import pyarrow.dataset as ds
 
+    if piece.high < piece.low:
+        return
+
     field = ds.field(column)
-    dataset = _dataset(path)
+    dataset = ds.dataset(list(piece.files), format="parquet") if piece.files else _dataset(path)
     wanted = (field >= piece.low) & (field <= piece.high)
     for batch in dataset.to_batches(columns=names, filter=wanted):
         if batch.num_rows:
@@ -134,14 +160,13 @@ class SeqRangeReader(DataSourceReader):
         self.names = [f.name for f in schema.fields]
 
     def partitions(self):
-        bounds = order_bounds(self.opts.path, self.opts.column)
+        files = file_bounds(self.opts.path, self.opts.column)
+        bounds = _overall(files)
         if bounds is None:
-            return [SeqSlice(0, -1)]
-        return _slices(bounds[0], bounds[1], self.opts.parts) or [SeqSlice(0, -1)]
+            return [EMPTY]
+        return _slices(bounds[0], bounds[1], self.opts.parts, files) or [EMPTY]
 
     def read(self, partition):
-        if partition.high < partition.low:
-            return iter(())
         return _read_slice(self.opts.path, self.opts.column, self.names, partition)
 
 
@@ -177,7 +202,8 @@ class SeqRangeStreamReader(DataSourceStreamReader):
     def partitions(self, start, end):
         # A restarted query replays its last planned range first; remember it.
         self._advance(end["seq"])
-        return _slices(start["seq"] + 1, end["seq"], self.opts.parts)
+        files = file_bounds(self.opts.path, self.opts.column, self.footers)
+        return _slices(start["seq"] + 1, end["seq"], self.opts.parts, files) or [EMPTY]
 
     def read(self, partition):
         return _read_slice(self.opts.path, self.opts.column, self.names, partition)
