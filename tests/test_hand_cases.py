@@ -138,3 +138,12 @@ def test_collections(spark):
     assert [tuple(r) for r in from_values(spark, [1, 2, 3]).collect()] == [(1, 1), (2, 2), (3, 3)]
     with pytest.raises(ValueError):
         from_records(spark, [], unit="minutes")
+
+
+def test_positive_zero_wins_running_max(spark):
+    rows = [(1, "p", 1, 0.0), (2, "p", 2, -0.0), (3, "n", 3, -0.0), (4, "n", 4, 0.0), (5, "z", 5, -0.0), (6, "z", 6, -1.0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    text = {r["seq"]: r["t"] for r in rolling.rolling_max_latest(df).select("seq", java_text("temperature").alias("t")).collect()}
+    assert text == {1: "0.0", 2: "0.0", 3: "-0.0", 4: "0.0", 5: "-0.0", 6: "-0.0"}
+    holder = _by_seq(rolling.rolling_max_by(df), "max_seq")
+    assert holder[2] == (1,) and holder[4] == (3,)

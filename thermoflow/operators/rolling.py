@@ -271,8 +271,21 @@ def final_state(
 # The rolling operators of a keyed reading stream.
 
 
+def max_unit(field: str) -> Column:
+    """A reading's contribution to a running maximum of ``field``.
+
+    Spark treats -0.0 and 0.0 as equal, so a plain ``max`` keeps whichever
+    zero came first.  The JVM's double comparison puts 0.0 above -0.0; the
+    struct carries that as a tie-breaker, so the maximum (and its printed
+    text) does not depend on the order in which equal zeros arrive.
+    """
+    v = F.col(field)
+    positive_zero = F.when(v == 0, v.cast("string") == "0.0").otherwise(F.lit(False))
+    return F.when(v.isNotNull(), F.struct(v.alias("v"), positive_zero.alias("pz")))
+
+
 def max_accumulators(field: str) -> list[Accumulator]:
-    return [Accumulator("_max", F.col(field), "max")]
+    return [Accumulator("_max", max_unit(field), "max")]
 
 
 def rolling_max_latest(
@@ -289,14 +302,14 @@ def rolling_max_latest(
     timestamp of the record that just arrived.
     """
     out = running_accumulate(df, keys, order, max_accumulators(field), rows_per_bucket, initial)
-    return out.withColumn(field, F.col("_max")).drop("_max")
+    return out.withColumn(field, F.col("_max")["v"]).drop("_max")
 
 
 def first_row_accumulators(df: DataFrame, keys: Sequence[str], order, field: str) -> list[Accumulator]:
     order = _order_list(order)
     others = [c for c in df.columns if c not in (*keys, *order, field)]
     first = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in others])
-    return [Accumulator("_max", F.col(field), "max"), Accumulator("_first", first, "min")]
+    return [Accumulator("_max", max_unit(field), "max"), Accumulator("_first", first, "min")]
 
 
 def rolling_max(
@@ -318,7 +331,7 @@ def rolling_max(
     cols = []
     for c in df.columns:
         if c == field:
-            cols.append(F.col("_max").alias(c))
+            cols.append(F.col("_max")["v"].alias(c))
         elif c in others:
             cols.append(F.col("_first")[c].alias(c))
         else:

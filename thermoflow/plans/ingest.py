@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators.logs import dedupe_positions, reading_messages
 from thermoflow.operators.ordering import order_lines
 from thermoflow.operators.readings import split_readings, validate_lines
-from thermoflow.plans.sql import good_readings_sql, parsed_lines_sql
+from thermoflow.plans.sql import good_readings_sql, parsed_lines_sql, running_max_sql
 from thermoflow.session import read_table, table_path
 from thermoflow.sources.collections import readings_from_table
 from thermoflow.sources.custom import read_seq_range
@@ -162,7 +162,6 @@ SELECT DISTINCT topic, partition, "offset", key, value, "timestamp", timestamp_t
 
 FILE_ROLLING_MAX_LATEST_SQL = f"""
 SELECT file_name, line_no, sensor_id, ts_ms,
-  max(temperature) OVER (PARTITION BY sensor_id ORDER BY file_name, line_no
-    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS temperature
+  {running_max_sql('temperature', 'sensor_id', 'file_name, line_no')} AS temperature
 FROM ({good_readings_sql('reading_lines')})
 """

@@ -26,7 +26,7 @@ from thermoflow.operators.readings import parse_readings, reading_text, split_re
 from thermoflow.operators.routing import select_tags
 from thermoflow.plans.ingest import ingest_lines
 from thermoflow.plans.lines import LINE_LENGTH_SQL, TOKENIZE_SQL
-from thermoflow.plans.sql import good_readings_sql, java_text_sql, reading_text_sql, status_sql
+from thermoflow.plans.sql import good_readings_sql, java_text_sql, reading_text_sql, running_max_sql, status_sql
 from thermoflow.session import read_table, run_dir
 from thermoflow.sinks import write_text
 from thermoflow.sources.collections import from_values
@@ -205,7 +205,7 @@ SELECT seq, sensor_id, ts_ms, temperature, {reading_text_sql('sensor_id', 'ts_ms
 FROM (
   SELECT seq, sensor_id,
     first_value(ts_ms) OVER (PARTITION BY sensor_id ORDER BY seq {_RUNNING}) AS ts_ms,
-    max(temperature) OVER (PARTITION BY sensor_id ORDER BY seq {_RUNNING}) AS temperature
+    {running_max_sql('temperature', 'sensor_id', 'seq')} AS temperature
   FROM {_GOOD}
 )
 """
@@ -228,7 +228,7 @@ ROLLING_REDUCE_JOB_SQL = f"""
 SELECT seq, sensor_id, ts_ms, temperature, {reading_text_sql('sensor_id', 'ts_ms', 'temperature')} AS text
 FROM (
   SELECT seq, sensor_id, ts_ms,
-    max(temperature) OVER (PARTITION BY sensor_id ORDER BY seq {_RUNNING}) AS temperature
+    {running_max_sql('temperature', 'sensor_id', 'seq')} AS temperature
   FROM {_GOOD}
 )
 """

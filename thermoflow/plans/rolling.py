@@ -14,7 +14,7 @@ from thermoflow.functions.status import alert_status
 from thermoflow.operators import fold, rolling
 from thermoflow.operators.logs import reading_messages
 from thermoflow.operators.state import merge_latest_state
-from thermoflow.plans.sql import status_sql
+from thermoflow.plans.sql import running_max_sql, status_sql
 from thermoflow.session import read_table
 
 READING_COLS = ["seq", "sensor_id", "ts_ms", "temperature"]
@@ -34,7 +34,7 @@ def rolling_max_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 ROLLING_MAX_SQL = f"""
 SELECT seq, sensor_id,
   first_value(ts_ms) OVER (PARTITION BY sensor_id ORDER BY seq {_RUNNING}) AS ts_ms,
-  max(temperature) OVER (PARTITION BY sensor_id ORDER BY seq {_RUNNING}) AS temperature
+  {running_max_sql('temperature', 'sensor_id', 'seq')} AS temperature
 FROM sensor_readings
 """
 
@@ -68,7 +68,7 @@ def rolling_max_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ROLLING_MAX_LATEST_SQL = f"""
 SELECT seq, sensor_id, ts_ms,
-  max(temperature) OVER (PARTITION BY sensor_id ORDER BY seq {_RUNNING}) AS temperature
+  {running_max_sql('temperature', 'sensor_id', 'seq')} AS temperature
 FROM sensor_readings
 """
 
@@ -84,7 +84,7 @@ def key_by_normalized_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 KEY_BY_NORMALIZED_SQL = f"""
 SELECT seq, lower(trim(sensor_id, ' ')) AS sensor_key, ts_ms,
-  max(temperature) OVER (PARTITION BY lower(trim(sensor_id, ' ')) ORDER BY seq {_RUNNING}) AS temperature
+  {running_max_sql('temperature', "lower(trim(sensor_id, ' '))", 'seq')} AS temperature
 FROM sensor_readings
 """
 
@@ -147,7 +147,7 @@ def rolling_max_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ROLLING_MAX_ALERTS_SQL = f"""
 SELECT seq, sensor_id, ts_ms, m AS max_temperature, {status_sql('m')} AS status
-FROM (SELECT *, max(temperature) OVER (PARTITION BY sensor_id ORDER BY seq {_RUNNING}) AS m FROM sensor_readings)
+FROM (SELECT *, {running_max_sql('temperature', 'sensor_id', 'seq')} AS m FROM sensor_readings)
 """
 
 

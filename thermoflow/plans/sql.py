@@ -56,3 +56,12 @@ SELECT {extra}, f[1] AS sensor_id, CAST(f[2] AS BIGINT) AS ts_ms,
        ELSE CAST({t3} AS DOUBLE) END AS temperature
 FROM ({parsed_lines_sql(table, extra=extra)}) WHERE status = 'ok'
 """
+
+
+def running_max_sql(t: str, partition: str, order: str) -> str:
+    """Running maximum of ``t`` in which 0.0 ranks above -0.0, as the JVM compares doubles."""
+    w = f"(PARTITION BY {partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return (
+        f"CASE WHEN max({t}) OVER {w} = 0 AND bool_or({t} = 0 AND NOT signbit({t})) OVER {w} "
+        f"THEN 0.0::DOUBLE ELSE max({t}) OVER {w} END"
+    )
