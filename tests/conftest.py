@@ -32,7 +32,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 

@@ -271,21 +271,30 @@ def final_state(
 # The rolling operators of a keyed reading stream.
 
 
-def max_unit(field: str) -> Column:
-    """A reading's contribution to a running maximum of ``field``.
+def positive_zero(field: str) -> Column:
+    """True where ``field`` is 0.0 (not -0.0); null where ``field`` is null."""
+    v = F.col(field)
+    # Only a zero is cast to text: the sign of a zero shows nowhere else.
+    return F.when(v == 0, v.cast("string") == "0.0").when(v.isNotNull(), F.lit(False))
+
+
+def max_accumulators(field: str) -> list[Accumulator]:
+    """A running maximum as two plain columns: the maximum and "0.0 seen".
 
     Spark treats -0.0 and 0.0 as equal, so a plain ``max`` keeps whichever
-    zero came first.  The JVM's double comparison puts 0.0 above -0.0; the
-    struct carries that as a tie-breaker, so the maximum (and its printed
-    text) does not depend on the order in which equal zeros arrive.
+    zero came first.  The JVM's double comparison puts 0.0 above -0.0, so the
+    printed maximum must not depend on the order in which equal zeros arrive;
+    ``max_value`` picks 0.0 whenever the maximum is a zero and a 0.0 was seen.
+    Both parts are primitive aggregates, which keeps the window in generated
+    code.
     """
-    v = F.col(field)
-    positive_zero = F.when(v == 0, v.cast("string") == "0.0").otherwise(F.lit(False))
-    return F.when(v.isNotNull(), F.struct(v.alias("v"), positive_zero.alias("pz")))
+    return [Accumulator("_max", F.col(field), "max"), Accumulator("_pz", positive_zero(field), "max")]
 
 
-def max_accumulators(field: str) -> list[Accumulator]:
-    return [Accumulator("_max", max_unit(field), "max")]
+def max_value(max_col: str = "_max", pz_col: str = "_pz") -> Column:
+    """The running maximum from the two parts of ``max_accumulators``."""
+    m = F.col(max_col)
+    return F.when((m == 0) & F.col(pz_col), F.lit(0.0)).otherwise(m)
 
 
 def rolling_max_latest(
@@ -302,14 +311,14 @@ def rolling_max_latest(
     timestamp of the record that just arrived.
     """
     out = running_accumulate(df, keys, order, max_accumulators(field), rows_per_bucket, initial)
-    return out.withColumn(field, F.col("_max")["v"]).drop("_max")
+    return out.withColumn(field, max_value()).drop("_max", "_pz")
 
 
 def first_row_accumulators(df: DataFrame, keys: Sequence[str], order, field: str) -> list[Accumulator]:
     order = _order_list(order)
     others = [c for c in df.columns if c not in (*keys, *order, field)]
     first = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in others])
-    return [Accumulator("_max", max_unit(field), "max"), Accumulator("_first", first, "min")]
+    return [*max_accumulators(field), Accumulator("_first", first, "min")]
 
 
 def rolling_max(
@@ -331,7 +340,7 @@ def rolling_max(
     cols = []
     for c in df.columns:
         if c == field:
-            cols.append(F.col("_max")["v"].alias(c))
+            cols.append(max_value().alias(c))
         elif c in others:
             cols.append(F.col("_first")[c].alias(c))
         else:

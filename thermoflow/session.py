@@ -25,16 +25,18 @@ def shared_dir(spark: SparkSession) -> str:
     survive the loss of that machine.
     """
     base = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
     if not base:
-        sc = spark.sparkContext
         base = sc.getCheckpointDir()
         if not base:
             if not sc.master.startswith("local"):
                 raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-            base = tempfile.mkdtemp(prefix="thermoflow-")
-            spark.conf.set(CHECKPOINT_KEY, base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+            # The setting itself cannot change in a running session; the
+            # context's checkpoint folder records the scratch folder instead.
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="thermoflow-"))
+            base = sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
