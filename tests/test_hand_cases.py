@@ -147,3 +147,22 @@ def test_positive_zero_wins_running_max(spark):
     assert text == {1: "0.0", 2: "0.0", 3: "-0.0", 4: "0.0", 5: "-0.0", 6: "-0.0"}
     holder = _by_seq(rolling.rolling_max_by(df), "max_seq")
     assert holder[2] == (1,) and holder[4] == (3,)
+
+
+def test_late_rows(spark):
+    # Times going back, repeating, null, and a null sensor id as a key of its own.
+    rows = [
+        (1, "a", 100, 1.0),
+        (2, "a", 90, 1.0),
+        (3, "a", 100, 1.0),
+        (4, "a", None, 1.0),
+        (5, "a", 120, 1.0),
+        (6, "a", 95, 1.0),
+        (7, None, 50, 1.0),
+        (8, None, 40, 1.0),
+        (9, "b", 40, 1.0),
+        (10, "A", 10, 1.0),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = _by_seq(rolling.late_rows(df), "sensor_id", "ts_ms", "latest_ts_ms", "lateness_ms")
+    assert got == {2: ("a", 90, 100, 10), 6: ("a", 95, 120, 25), 8: (None, 40, 50, 10)}

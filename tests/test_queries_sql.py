@@ -14,6 +14,7 @@ PAIRS = {
     "running_level": (rolling.running_level_query, rolling.RUNNING_LEVEL_SQL),
     "latest_state_upsert": (rolling.latest_state_upsert_query, rolling.LATEST_STATE_UPSERT_SQL),
     "rolling_max_alerts": (rolling.rolling_max_alerts_query, rolling.ROLLING_MAX_ALERTS_SQL),
+    "late_readings": (rolling.late_readings_query, rolling.LATE_READINGS_SQL),
     "split_tags": (routing.split_tags_query, routing.SPLIT_TAGS_SQL),
     "select_tags_high": (routing.select_tags_high_query, routing.SELECT_TAGS_HIGH_SQL),
     "co_map": (routing.co_map_query, routing.CO_MAP_SQL),

@@ -100,3 +100,11 @@ def test_carried_state_equals_whole_input(spark):
             second = ops[kind](df.where("seq > 2200"), rows_per_bucket=bucket, initial=state)
             got = normalize(map(tuple, first.collect())) + normalize(map(tuple, second.collect()))
             assert got == expected, (kind, bucket)
+
+
+def test_hot_key_late_rows(spark):
+    df = _skewed(spark)
+    plain = rolling.late_rows(df)
+    bucketed = rolling.late_rows(df, rows_per_bucket=50)
+    got = normalize(map(tuple, bucketed.collect()))
+    assert got == normalize(map(tuple, plain.collect())) and len(got) > 100

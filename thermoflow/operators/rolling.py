@@ -382,6 +382,36 @@ def rolling_max_by(
     return out.select(*cols, *holder_cols)
 
 
+def late_rows(
+    df: DataFrame,
+    keys: Sequence[str] = ("sensor_id",),
+    order: str | Sequence[str] = "seq",
+    time_col: str = "ts_ms",
+    latest_col: str = "latest_ts_ms",
+    lateness_col: str = "lateness_ms",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Rows whose time goes back against their key's arrival order.
+
+    A row is late when its ``time_col`` is below the latest time of an
+    earlier row of its key (nulls skipped; an equal time is not late).  Each
+    late row keeps its own columns and gains ``latest_col``, that earlier
+    latest time, and ``lateness_col``, how far back it goes.  The running
+    latest time includes the row itself, which changes nothing for a late row
+    and lets the skew-safe running maximum do the work.  ``initial`` carries
+    the latest time per key from earlier input (column ``_latest``).
+    """
+    accs = [Accumulator("_latest", F.col(time_col), "max")]
+    out = running_accumulate(df, keys, order, accs, rows_per_bucket, initial)
+    late = out.where(F.col(time_col) < F.col("_latest"))
+    return late.select(
+        *df.columns,
+        F.col("_latest").alias(latest_col),
+        (F.col("_latest") - F.col(time_col)).alias(lateness_col),
+    )
+
+
 def running_sum(
     df: DataFrame,
     keys: Sequence[str] = ("sensor_id",),

@@ -151,6 +151,27 @@ FROM (SELECT *, {running_max_sql('temperature', 'sensor_id', 'seq')} AS m FROM s
 """
 
 
+def late_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the readings whose timestamp goes back against arrival order, and by how much.
+
+    Keyed operators here never drop an old-timestamped reading; this report
+    shows where such late data occurs so that it can be watched.
+    """
+    late = rolling.late_rows(readings(spark, tables_dir))
+    return late.select("seq", "sensor_id", "ts_ms", "latest_ts_ms", "lateness_ms")
+
+
+LATE_READINGS_SQL = """
+SELECT seq, sensor_id, ts_ms, latest_ts_ms, latest_ts_ms - ts_ms AS lateness_ms
+FROM (
+  SELECT *, max(ts_ms) OVER (PARTITION BY sensor_id ORDER BY seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_ts_ms
+  FROM sensor_readings
+)
+WHERE ts_ms < latest_ts_ms
+"""
+
+
 def kafka_rolling_max_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running maximum with own timestamp over reading messages, in log order."""
     messages = read_table(spark, tables_dir, "kafka_messages")
