@@ -108,3 +108,11 @@ def test_hot_key_late_rows(spark):
     bucketed = rolling.late_rows(df, rows_per_bucket=50)
     got = normalize(map(tuple, bucketed.collect()))
     assert got == normalize(map(tuple, plain.collect())) and len(got) > 100
+
+
+def test_hot_key_tables_past_broadcast_limit(spark, monkeypatch):
+    df = _skewed(spark)
+    plain = normalize(map(tuple, rolling.rolling_max_by(df).collect()))
+    monkeypatch.setattr(rolling, "MAX_BROADCAST_ROWS", 0)
+    bucketed = rolling.rolling_max_by(df, rows_per_bucket=50)
+    assert normalize(map(tuple, bucketed.collect())) == plain

@@ -102,7 +102,9 @@ def hot_key_stats(df: DataFrame, keys: list[str], last: str, rows_per_bucket: in
         .agg(F.count(F.lit(1)).alias("_n"), F.min(last).alias("_lo"), F.max(last).alias("_hi"))
         .where(F.col("_n") > F.lit(rows_per_bucket))
     )
-    return stats.select(*keys, F.col("_lo").cast("bigint").alias("_lo"), width.alias("_width"))
+    return stats.select(
+        *keys, F.col("_lo").cast("bigint").alias("_lo"), width.alias("_width"), buckets.cast("bigint").alias("_buckets")
+    )
 
 
 def _collect_hot(df: DataFrame, keys: list[str], last: str, rows_per_bucket: int) -> DataFrame:
@@ -119,6 +121,15 @@ def _collect_hot(df: DataFrame, keys: list[str], last: str, rows_per_bucket: int
 
 MAX_LITERAL_KEYS = 1000
 
+# Largest hot-key or carry table (rows) joined by broadcast; beyond it the
+# planner picks the join (adaptive execution may still broadcast).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
+    """Hint a broadcast only when the table's row count is known and small enough."""
+    return F.broadcast(df) if rows is not None and rows <= MAX_BROADCAST_ROWS else df
+
 
 def _hot_filter(hot_rows: list, keys: list[str]) -> Column | None:
     """A scan-level filter selecting the hot keys' rows.
@@ -136,7 +147,7 @@ def _hot_filter(hot_rows: list, keys: list[str]) -> Column | None:
     return cond
 
 
-def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], hot: DataFrame) -> DataFrame:
+def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], hot: DataFrame, hot_count: int) -> DataFrame:
     """Add ``_bucket``, a struct that sorts like the order, and ``_hot``.
 
     Ordinary keys get one bucket; a hot key is cut by ranges of the last
@@ -146,7 +157,7 @@ def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], hot: DataF
     *prefix, last = order
     hot_keys = [f"_hk{i}" for i in range(len(keys))]
     renamed = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "_lo", "_width")
-    joined = df.join(F.broadcast(renamed), _keys_equal(keys, hot_keys), "left")
+    joined = df.join(_maybe_broadcast(renamed, hot_count), _keys_equal(keys, hot_keys), "left")
     is_hot = F.col("_lo").isNotNull()
     slice_no = F.floor((F.col(last) - F.col("_lo")) / F.col("_width")).cast("bigint")
     fields = [F.when(is_hot, F.col(p)).alias(f"p{i}") for i, p in enumerate(prefix)]
@@ -204,7 +215,12 @@ def running_accumulate(
             *[_merge(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name) for a in accumulators],
         )
 
-    bucketed = _assign_buckets(units, keys, order, hot)
+    # Sizes known on the driver: one row per hot key and, with a single order
+    # column, at most ``_buckets`` carry rows per hot key.  Leading order
+    # columns multiply the buckets by their values, so the count is unknown.
+    hot_count = len(hot_rows)
+    bucket_count = sum(r["_buckets"] for r in hot_rows) if len(order) == 1 else None
+    bucketed = _assign_buckets(units, keys, order, hot, hot_count)
     within = (
         Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -220,7 +236,7 @@ def running_accumulate(
         scan_filter = _hot_filter(hot_rows, keys)
         narrowed = units.where(scan_filter) if scan_filter is not None else units
         # The bucket join keeps only hot keys' rows here (its right side is the hot table).
-        summary_src = _assign_buckets(narrowed, keys, order, hot).where(F.col("_hot"))
+        summary_src = _assign_buckets(narrowed, keys, order, hot, hot_count).where(F.col("_hot"))
     summary = summary_src.groupBy(*keys, "_bucket").agg(
         *[_agg(a.kind, F.col(f"_u_{a.name}")).alias(f"_s_{a.name}") for a in accumulators]
     )
@@ -239,8 +255,8 @@ def running_accumulate(
         *[_agg(a.kind, F.col(f"_s_{a.name}")).over(earlier).alias(f"_c_{a.name}") for a in accumulators],
     )
     if initial is None:
-        # Only the buckets after a hot key's first carry anything: a bounded table.
-        carry = F.broadcast(carry.where(F.col("_pos") > 1))
+        # Only the buckets after a hot key's first carry anything: at most one row per hot bucket.
+        carry = _maybe_broadcast(carry.where(F.col("_pos") > 1), bucket_count)
     else:
         carry = carry.where(F.col("_cb.b") >= 0)
 
