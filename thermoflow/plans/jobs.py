@@ -46,14 +46,26 @@ def _save(df: DataFrame, out_dir: str, partition_by=()) -> DataFrame:
     return written
 
 
-def _good_readings(lines: DataFrame, out_dir: str, quarantine: bool) -> DataFrame:
-    """Readings with ``seq`` (rank over all lines); bad lines fail or go to quarantine."""
+def _good_readings(lines: DataFrame, out_dir: str, quarantine: bool, stage: bool = False) -> DataFrame:
+    """Readings with ``seq`` (rank over all lines); bad lines fail or go to quarantine.
+
+    With ``stage``, the typed readings are written once to ``readings`` under
+    ``out_dir`` and read back: the arrival numbering and the parsing then run
+    once, the rolling operators' key statistics and window read a few typed
+    columns instead of the text again, and a lost executor recomputes from
+    that table rather than from the text.
+    """
     ordered = order_lines(lines)
     if not quarantine:
-        return parse_readings(ordered, keep=["seq"]).select(*READING_COLS)
-    # Bad lines are keyed by file and line, so they need no arrival order.
-    split_readings(lines).bad.write.parquet(f"{out_dir}/quarantine")
-    return split_readings(ordered, keep=["seq"]).good.select(*READING_COLS)
+        good = parse_readings(ordered, keep=["seq"]).select(*READING_COLS)
+    else:
+        # Bad lines are keyed by file and line, so they need no arrival order.
+        split_readings(lines).bad.write.parquet(f"{out_dir}/quarantine")
+        good = split_readings(ordered, keep=["seq"]).good.select(*READING_COLS)
+    if not stage:
+        return good
+    good.write.parquet(f"{out_dir}/readings")
+    return lines.sparkSession.read.parquet(f"{out_dir}/readings")
 
 
 # ---------------------------------------------------------------------------
@@ -185,7 +197,7 @@ def rolling_max_job(
     lines: DataFrame, out_dir: str, key: str = "sensor_id", quarantine: bool = False
 ) -> DataFrame:
     """Parse reading lines, keep a running maximum with first-reading fields, write text."""
-    good = _good_readings(lines, out_dir, quarantine)
+    good = _good_readings(lines, out_dir, quarantine, stage=True)
     rolled = rolling.rolling_max(good, keys=[key])
     return _save(rolled.withColumn("text", reading_text()), out_dir)
 
@@ -213,7 +225,7 @@ FROM (
 
 def rolling_reduce_job(lines: DataFrame, out_dir: str, quarantine: bool = False) -> DataFrame:
     """Parse reading lines; per sensor, the highest temperature so far with each reading's time."""
-    good = _good_readings(lines, out_dir, quarantine)
+    good = _good_readings(lines, out_dir, quarantine, stage=True)
     rolled = rolling.rolling_max_latest(good)
     return _save(rolled.withColumn("text", reading_text()), out_dir)
 
