@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.operators.rolling import max_value, positive_zero
+
 STATE_SCHEMA = "sensor_id string, last_seq bigint, ts_ms bigint, max_temperature double"
 
 
@@ -29,7 +31,8 @@ def merge_latest_state(
     """The state table after merging ``readings`` into ``state`` (None: empty).
 
     Rows with a null sensor id are left out.  ``max_temperature`` skips nulls,
-    is NaN once any NaN was seen, and treats -0.0 as equal to 0.0.
+    is NaN once any NaN was seen, and is 0.0 rather than -0.0 when a 0.0 was
+    seen, as the JVM compares doubles; a stored 0.0 keeps that across merges.
     """
     rows = _summary(readings, key, order)
     if state is not None:
@@ -41,11 +44,13 @@ def merge_latest_state(
             )
         )
     merged = rows.groupBy("sensor_id").agg(
-        F.max("_last").alias("_last"), F.max("max_temperature").alias("max_temperature")
+        F.max("_last").alias("_last"),
+        F.max("max_temperature").alias("_max"),
+        F.max(positive_zero("max_temperature")).alias("_pz"),
     )
     return merged.select(
         "sensor_id",
         F.col("_last.last_seq").alias("last_seq"),
         F.col("_last.ts_ms").alias("ts_ms"),
-        "max_temperature",
+        max_value("_max", "_pz").alias("max_temperature"),
     )

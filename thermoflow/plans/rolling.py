@@ -125,7 +125,9 @@ def latest_state_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 LATEST_STATE_UPSERT_SQL = """
 WITH s AS (
-  SELECT sensor_id, max(seq) AS last_seq, max(temperature) AS max_temperature
+  SELECT sensor_id, max(seq) AS last_seq,
+    CASE WHEN max(temperature) = 0 AND bool_or(temperature = 0 AND NOT signbit(temperature))
+      THEN 0.0::DOUBLE ELSE max(temperature) END AS max_temperature
   FROM sensor_readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
 )
 SELECT s.sensor_id, s.last_seq, r.ts_ms, s.max_temperature
