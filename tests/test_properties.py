@@ -31,6 +31,24 @@ def _same(a, b):
     return a == b
 
 
+def _jvm_max(t, cur):
+    """The larger of two non-null doubles as the JVM orders them: NaN on top, 0.0 above -0.0."""
+    if cur is None or math.isnan(t):
+        return t
+    if math.isnan(cur):
+        return cur
+    if t == cur == 0:
+        return 0.0 if math.copysign(1, t) > 0 or math.copysign(1, cur) > 0 else -0.0
+    return max(t, cur)
+
+
+def _same_signed(a, b):
+    """Equal, NaN equal to NaN, and the sign of zero compared too."""
+    if not _same(a, b):
+        return False
+    return a is None or math.isnan(a) or math.copysign(1, a) == math.copysign(1, b)
+
+
 def _greater(t, cur):
     """A strictly greater value: NaN beats numbers but ties with NaN."""
     if cur is None:
@@ -51,10 +69,11 @@ def test_rolling_operators_equal_sequential_fold(spark, rows, parts, bucket):
     for seq, key, ts, t in data:
         s = state.setdefault(key, {"max": None, "first_ts": ts, "holder": None})
         if t is not None and _greater(t, s["max"]):
-            s["max"] = t
             s["holder"] = (seq, ts, t)
-        assert _same(latest[seq]["temperature"], s["max"]) and latest[seq]["ts_ms"] == ts
-        assert _same(first[seq]["temperature"], s["max"]) and first[seq]["ts_ms"] == s["first_ts"]
+        if t is not None:
+            s["max"] = _jvm_max(t, s["max"])
+        assert _same_signed(latest[seq]["temperature"], s["max"]) and latest[seq]["ts_ms"] == ts
+        assert _same_signed(first[seq]["temperature"], s["max"]) and first[seq]["ts_ms"] == s["first_ts"]
         h = holder[seq]
         if s["holder"] is None:
             assert h["max_seq"] is None and h["temperature"] is None
@@ -73,9 +92,27 @@ def test_state_merge_in_batches_is_idempotent(spark, rows, cut):
     again = merge_latest_state(stepwise, late)
 
     def as_set(frame):
-        return {
-            (r["sensor_id"], r["last_seq"], r["ts_ms"], "nan" if r["max_temperature"] != r["max_temperature"] else r["max_temperature"])
-            for r in frame.collect()
-        }
+        # repr tells -0.0 from 0.0 and gives NaN one spelling.
+        return {(r["sensor_id"], r["last_seq"], r["ts_ms"], repr(r["max_temperature"])) for r in frame.collect()}
 
     assert as_set(once) == as_set(stepwise) == as_set(again)
+    maxima = {}
+    for _, key, _, t in data:
+        if key is not None and t is not None:
+            maxima[key] = _jvm_max(t, maxima.get(key))
+    assert {r[0]: r[3] for r in as_set(once)} == {k: repr(maxima.get(k)) for k in {r[1] for r in data if r[1] is not None}}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.generate])
+@given(rows=rows_strategy, parts=st.integers(1, 5), bucket=st.integers(2, 20))
+def test_late_rows_equal_sequential_scan(spark, rows, parts, bucket):
+    data, df = _frame(spark, rows, parts)
+    got = {tuple(r) for r in rolling.late_rows(df, rows_per_bucket=bucket).select("seq", "latest_ts_ms", "lateness_ms").collect()}
+    latest, expected = {}, set()
+    for seq, key, ts, _ in data:
+        before = latest.get(key)
+        if ts is not None and before is not None and ts < before:
+            expected.add((seq, before, before - ts))
+        if ts is not None:
+            latest[key] = ts if before is None else max(before, ts)
+    assert got == expected
