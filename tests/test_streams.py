@@ -21,6 +21,7 @@ PAIRS = {
     "stream_rolling_reduce": (streams.stream_rolling_reduce_query, rolling.ROLLING_REDUCE_SQL),
     "stream_running_level": (streams.stream_running_level_query, rolling.RUNNING_LEVEL_SQL),
     "stream_state_upsert": (streams.stream_state_upsert_query, rolling.LATEST_STATE_UPSERT_SQL),
+    "stream_late_readings": (streams.stream_late_readings_query, rolling.LATE_READINGS_SQL),
 }
 
 
@@ -34,6 +35,7 @@ def test_stream_matches_batch_sql(spark, name):
 def test_stream_odd_rolling(spark):
     tables = data_dir("odd")
     assert_same(streams.stream_rolling_max_by_query(spark, tables), rolling.ROLLING_MAX_BY_SQL, tables)
+    assert_same(streams.stream_late_readings_query(spark, tables), rolling.LATE_READINGS_SQL, tables)
 
 
 def test_read_lines_round_trip(spark, tmp_path):

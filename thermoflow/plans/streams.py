@@ -16,7 +16,13 @@ from thermoflow.operators import fold, routing
 from thermoflow.session import read_table, table_path
 from thermoflow.sources.custom import order_bounds, stream_seq_range
 from thermoflow.streaming.microbatch import run_append, run_job
-from thermoflow.streaming.operators import reduce_step, rolling_step, running_level_step, state_upsert_step
+from thermoflow.streaming.operators import (
+    late_rows_step,
+    reduce_step,
+    rolling_step,
+    running_level_step,
+    state_upsert_step,
+)
 
 READING_COLS = ["seq", "sensor_id", "ts_ms", "temperature"]
 MICRO_BATCHES = 4
@@ -115,6 +121,16 @@ def stream_rolling_reduce_query(spark: SparkSession, tables_dir: str) -> DataFra
     return job.read_output(spark, "folded").select(*READING_COLS)
 
 
+def stream_late_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose timestamp goes back against arrival order, watched on a reading stream.
+
+    Each sensor's latest timestamp so far is carried between micro-batches,
+    so a reading late against an earlier micro-batch is reported too.
+    """
+    job = run_job(spark, _readings_stream(spark, tables_dir), late_rows_step(), "stream_late_readings")
+    return job.read_output(spark, "rows").select("seq", "sensor_id", "ts_ms", "latest_ts_ms", "lateness_ms")
+
+
 def stream_running_level_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start level plus running sum of changes, over a stream of level changes."""
     changes = table_stream(spark, tables_dir, "level_changes").select("seq", "sensor_id", "ts_ms", "delta")

@@ -68,6 +68,19 @@ def rolling_step(kind: str, keys=("sensor_id",), order: str = "seq", field: str
     return step
 
 
+def late_rows_step(keys=("sensor_id",), order: str = "seq", time_col: str = "ts_ms"):
+    """Micro-batch function for ``late_rows``: the carried state is each key's latest time."""
+    accs = [rolling.Accumulator("_latest", F.col(time_col), "max")]
+
+    def step(batch, states):
+        prev = states["carry"]
+        out = rolling.late_rows(batch, keys, order, time_col, initial=prev)
+        state = rolling.final_state(batch, list(keys), accs, initial=prev)
+        return {"rows": out}, {"carry": state}
+
+    return step
+
+
 def running_level_step(baselines: DataFrame, key: str = "sensor_id", order: str = "seq", delta: str = "delta"):
     """Micro-batch function for the running level of level changes."""
     accs = [rolling.Accumulator("_sum", F.col(delta), "sum")]
