@@ -23,7 +23,7 @@ on streams.  :class:`MicroBatchJob` runs them inside ``foreachBatch``:
 Batch ids in one checkpoint are consecutive, so after a stop the query
 resumes from its checkpoint with the state of its last committed batch.
 Files of failed attempts and older state versions stay in place: they are
-the job's history, and the operator of the pipeline decides when to remove
+the job's history, and whoever runs the job decides when to remove
 them.
 """
 
