@@ -43,6 +43,9 @@ def test_cli_rolling_reduce_and_ingest(spark, tmp_path):
     latest = latest_snapshot(spark, str(table))
     assert sorted(r["seq"] for r in latest.collect()) == [1, 2, 4, 5]
     assert latest_snapshot(spark, str(quarantine)).count() == 1
+    late = tmp_path / "late"
+    main(["late-readings", "--latest-run", str(table), str(late)], spark)
+    assert [tuple(r) for r in spark.read.parquet(str(late)).collect()] == [(4, "a", 5, 10, 5)]
 
 
 def test_sinks(spark, tmp_path, capsys):

@@ -43,6 +43,11 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--threshold", type=float, default=30.0)
             s.add_argument("--tag", default="high", choices=["high", "low"])
 
+    s = sub.add_parser("late-readings", help="readings whose timestamp goes back per sensor, with the gap")
+    s.add_argument("table", help="readings table (Parquet with seq, sensor_id, ts_ms)")
+    s.add_argument("output")
+    s.add_argument("--latest-run", action="store_true", help="read the newest run= snapshot of an ingest-files table")
+
     s = sub.add_parser("connect-alerts", help="alerts from reading files merged with a readings table")
     s.add_argument("input"), s.add_argument("right_table"), s.add_argument("output")
     s.add_argument("--quarantine", action="store_true")
@@ -72,6 +77,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         jobs.rolling_reduce_job(read_lines(spark, args.input), args.output, args.quarantine)
     elif args.job == "high-split":
         jobs.high_split_job(read_lines(spark, args.input), args.output, args.threshold, args.tag, args.quarantine)
+    elif args.job == "late-readings":
+        table = jobs.latest_snapshot(spark, args.table) if args.latest_run else spark.read.parquet(args.table)
+        jobs.late_readings_job(table, args.output)
     elif args.job == "connect-alerts":
         right = spark.read.parquet(args.right_table)
         jobs.connect_alerts_job(read_lines(spark, args.input), right, args.output, args.quarantine)

@@ -328,6 +328,16 @@ def ingest_reading_files(
     return spark.read.parquet(f"{table_path}/run={run_id}")
 
 
+def late_readings_job(readings: DataFrame, out_dir: str) -> DataFrame:
+    """Write the readings whose timestamp goes back per sensor, with the gap, as Parquet.
+
+    ``readings`` needs ``seq, sensor_id, ts_ms``; ``out_dir`` must be new.
+    """
+    late = rolling.late_rows(readings.select("seq", "sensor_id", "ts_ms"))
+    late.write.parquet(out_dir)
+    return readings.sparkSession.read.parquet(out_dir)
+
+
 def latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows of the newest ``run=`` snapshot of a table written by a loader."""
     runs = spark.read.parquet(table_path)
