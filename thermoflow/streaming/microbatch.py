@@ -77,9 +77,17 @@ class MicroBatchJob:
         return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def _attempt_of(self, spark: SparkSession, batch_id: int) -> str:
-        chosen = self.chosen_attempts(spark)
-        row = chosen.where(F.col("batch") == batch_id).first() if chosen is not None else None
-        if row is None:
+        """The first committed attempt of one batch, listing only that batch's commits.
+
+        A long-running stream gains a commit folder per batch, so listing all
+        of them for every micro-batch would cost more with every batch.
+        """
+        try:
+            commits = spark.read.option("basePath", self.commit_path).parquet(f"{self.commit_path}/batch={batch_id}")
+            row = commits.agg(F.min("attempt").alias("attempt")).first()
+        except AnalysisException:
+            row = None
+        if row is None or row["attempt"] is None:
             raise RuntimeError(f"micro-batch {batch_id} has no committed attempt under {self.root}")
         return row["attempt"]
 
@@ -94,7 +102,8 @@ class MicroBatchJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        attempt = uuid.uuid4().hex
+        # A letter first: partition discovery must never read an id as a number.
+        attempt = f"a{uuid.uuid4().hex}"
         batch = batch.persist()
         try:
             outputs, states = self.step(batch, self._previous(spark, batch_id))
