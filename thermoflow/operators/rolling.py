@@ -26,8 +26,9 @@ how a stream continues a key across micro-batches.
 
 Each accumulator is a commutative merge (``max``, ``min`` or ``sum``) over a
 per-row unit value; a null unit contributes nothing.  Spark orders NaN above
-every number and treats -0.0 as equal to 0.0, so a NaN, once seen, stays the
-maximum.  Structs compare field by field, which gives "first row by seq" as
+every number, so a NaN, once seen, stays the maximum; it treats -0.0 as equal
+to 0.0, so the maximum of a field runs beside a "0.0 seen" flag that ranks
+0.0 above -0.0 as the JVM does (``max_accumulators``).  Structs compare field by field, which gives "first row by seq" as
 ``min(struct(seq, ...))`` and "earliest holder of the maximum" as
 ``max(struct(value, -seq, ...))``.
 """
