@@ -155,8 +155,10 @@ def dedupe_kafka_replays_query(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+# The log timestamp is stated as UTC wall-clock time, as a UTC session shows it.
 DEDUPE_KAFKA_REPLAYS_SQL = """
-SELECT DISTINCT topic, partition, "offset", key, value, "timestamp", timestamp_type FROM kafka_messages
+SELECT DISTINCT topic, partition, "offset", key, value, timezone('UTC', "timestamp") AS "timestamp", timestamp_type
+FROM kafka_messages
 """
 
 
