@@ -116,3 +116,9 @@ def test_hot_key_tables_past_broadcast_limit(spark, monkeypatch):
     monkeypatch.setattr(rolling, "MAX_BROADCAST_ROWS", 0)
     bucketed = rolling.rolling_max_by(df, rows_per_bucket=50)
     assert normalize(map(tuple, bucketed.collect())) == plain
+
+
+def test_late_readings_plan_prunes_columns(spark, sf001):
+    plan = rolling_plans.late_readings_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Window" in plan
+    assert "ReadSchema: struct<seq:bigint,sensor_id:string,ts_ms:bigint>" in plan
