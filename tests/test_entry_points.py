@@ -65,6 +65,9 @@ def test_sinks(spark, tmp_path, capsys):
 
 
 def test_kafka_options_and_decoding(spark):
+    capped = kafka_options("broker:9092", "t", max_offsets_per_trigger=1000, extra={"maxOffsetsPerTrigger": "5"})
+    assert capped["maxOffsetsPerTrigger"] == "5"
+    assert kafka_options("broker:9092", "t", max_offsets_per_trigger=1000)["maxOffsetsPerTrigger"] == "1000"
     opts = kafka_options("broker:9092", "sensor.readings.raw", "latest", group_id="g1")
     assert opts == {
         "kafka.bootstrap.servers": "broker:9092",

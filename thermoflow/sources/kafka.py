@@ -18,6 +18,11 @@ from thermoflow.functions.columns import as_column
 READINGS_TOPIC = "sensor.readings.raw"
 NOTES_TOPIC = "notes.text"
 
+# Most messages one streaming micro-batch takes, over all partitions, so that
+# a backlog (a first start from "earliest", or a restart after an outage) is
+# worked off in bounded micro-batches instead of one that holds all of it.
+MAX_OFFSETS_PER_TRIGGER = 50_000_000
+
 
 def kafka_options(
     bootstrap_servers: str,
@@ -25,12 +30,14 @@ def kafka_options(
     starting_offsets: str = "earliest",
     group_id: str | None = None,
     extra: Mapping[str, str] | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options for ``format("kafka")`` subscribing to one topic by name.
 
     Progress is kept in the query checkpoint; ``starting_offsets`` only
     applies to a query that has none.  ``group_id`` sets the consumer group
-    the connector reports as.
+    the connector reports as; ``max_offsets_per_trigger`` caps the messages
+    of one streaming micro-batch (the rest follow in later ones).
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -39,6 +46,8 @@ def kafka_options(
     }
     if group_id:
         opts["kafka.group.id"] = group_id
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if extra:
         opts.update(extra)
     return opts
@@ -55,10 +64,13 @@ def read_kafka_messages(
 ) -> DataFrame:
     """Subscribe to ``topic`` and return its raw messages (``timestamp_type`` named so).
 
-    Needs Spark's Kafka connector on the classpath.
+    Needs Spark's Kafka connector on the classpath.  A stream takes at most
+    ``MAX_OFFSETS_PER_TRIGGER`` messages per micro-batch unless ``extra``
+    says otherwise; a batch read takes everything.
     """
     reader = spark.readStream if streaming else spark.read
-    opts = kafka_options(bootstrap_servers, topic, starting_offsets, group_id, extra)
+    cap = MAX_OFFSETS_PER_TRIGGER if streaming else None
+    opts = kafka_options(bootstrap_servers, topic, starting_offsets, group_id, extra, cap)
     return normalize_messages(reader.format("kafka").options(**opts).load())
 
 
