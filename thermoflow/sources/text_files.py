@@ -88,12 +88,21 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(with_file_columns(raw, folder))
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+# Most new files one streaming micro-batch takes, so that a folder with a
+# backlog of files is worked off in bounded micro-batches.
+MAX_FILES_PER_TRIGGER = 10_000
+
+
+def stream_files(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """A stream of the lines of files landing in ``folder``, with file columns.
 
     Each file is taken whole by one micro-batch and never again, across
     restarts.  Line numbers need the whole file, so they are added per
     micro-batch with :func:`number_lines` (see ``thermoflow.streaming``).
+    ``files_per_trigger`` caps the files of one micro-batch; ``None`` takes
+    every new file at once.
     """
     reader = lines_reader(spark, streaming=True)
     if files_per_trigger:
