@@ -52,7 +52,16 @@ def _is_word_byte() -> np.ndarray:
 WORD_BYTE = _is_word_byte()
 """Bytes that belong to words: ASCII letters and digits, and all of every non-ASCII character."""
 
-_BYTE_VALUE = np.where(WORD_BYTE, random_words(256, 11), np.uint64(0))
+
+
+def _byte_values() -> np.ndarray:
+    values = np.where(WORD_BYTE, random_words(256, 11), np.uint64(0))
+    values[65:91] = values[97:123]
+    return values
+
+
+_BYTE_VALUE = _byte_values()
+"""What a byte counts in a word's hash: nothing outside words, and the same for both cases of an ASCII letter."""
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -80,7 +89,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and each text's first word with the end of the last.
 
-    A word is a longest run of word bytes; it never crosses two texts.
+    The case of ASCII letters doesn't count.  A word is a longest run of word bytes; it never crosses two texts.
     """
     is_word = WORD_BYTE[data]
     before = np.empty_like(is_word)
