@@ -173,8 +173,9 @@ def join_near_duplicates(
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("words") / BLOCK_WORDS)).cast("int")
     sized = members.join(members.groupBy("component").agg(blocks.alias("blocks")), "component")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    # The members grow with the corpus, so they are never broadcast.
     dealt = (
-        whole.join(sized.withColumn("block", block), "id")
+        whole.join(sized.withColumn("block", block).hint("merge"), "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("pair", F.struct(F.least("block", "other"), F.greatest("block", "other")))
         .withColumn("pack", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(-1 - F.col("component")))
