@@ -28,7 +28,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
     first = join_near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first.hint("merge"), "doc_id", "left_semi")  # as many as documents: never broadcast
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

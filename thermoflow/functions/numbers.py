@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.columns import as_column
 
-# An optional sign followed by ASCII digits only.
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits only. (In these patterns \z is the very
+# end; $ would also match before a line terminator that ends the text.)
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 
 # An optional sign, then NaN, Infinity, or digits with an optional point and
 # an optional exponent.
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
+DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # Control characters and the space: what Java's String.trim removes.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def trim_blanks(c) -> Column:

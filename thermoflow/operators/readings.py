@@ -33,7 +33,7 @@ def reading_fields(line, delimiter: str = "tab") -> Column:
     """The fields of a reading line as an array of strings."""
     c = as_column(line)
     if delimiter == "tab":
-        return F.split(F.regexp_replace(c, "\t+$", ""), "\t", -1)
+        return F.split(F.regexp_replace(c, r"\t+\z", ""), "\t", -1)
     if delimiter == "whitespace":
         return F.split(trim_blanks(c), r"\s+", -1)
     raise ValueError(f"unknown delimiter {delimiter!r}; use 'tab' or 'whitespace'")
@@ -121,16 +121,28 @@ def parse_readings(
     failure = F.raise_error(
         F.concat(F.lit("bad reading line "), where, F.lit(" ("), F.col("_status"), F.lit("): "), java_text(F.col(line_col)))
     )
-    checked = F.when(F.col("_status") != OK, failure.cast("string")).otherwise(F.col("_f1"))
-    return parsed.select(
+    # A filter stays in the plan whichever columns and rows a later step asks for.
+    checked = parsed.where(F.when(F.col("_status") == OK, True).otherwise(failure.cast("boolean")))
+    return checked.select(
         *position,
         *keep,
-        checked.alias("sensor_id"),
+        F.col("_f1").alias("sensor_id"),
         F.col("_f2").alias("ts_ms"),
         F.col("_f3").alias("temperature"),
     )
 
 
+def require_readings(
+    lines: DataFrame, position: Sequence[str] = ("file_name", "line_no"), line_col: str = "line", delimiter: str = "tab"
+) -> None:
+    """Raise an error that names the first bad line by position, if there is one."""
+    bad = split_readings(lines, position, line_col, delimiter).bad
+    first = bad.orderBy(*position).first()
+    if first is not None:
+        where = ":".join(str(first[p]) for p in position)
+        raise ValueError(f"bad reading line {where} ({first['reason']}): {first['line']}")
+
+
 def validate_lines(
     lines: DataFrame,
     position: Sequence[str] = ("file_name", "line_no"),

@@ -22,7 +22,7 @@ from thermoflow.functions.status import DEFAULT_THRESHOLD, alert_status, high_lo
 from thermoflow.functions.text import space_tokens, starts_with, utf16_length
 from thermoflow.operators import rolling
 from thermoflow.operators.ordering import order_lines
-from thermoflow.operators.readings import parse_readings, reading_text, split_readings, tuple_text
+from thermoflow.operators.readings import parse_readings, reading_text, require_readings, split_readings, tuple_text
 from thermoflow.operators.routing import select_tags
 from thermoflow.plans.ingest import ingest_lines
 from thermoflow.plans.lines import LINE_LENGTH_SQL, TOKENIZE_SQL
@@ -57,6 +57,7 @@ def _good_readings(lines: DataFrame, out_dir: str, quarantine: bool, stage: bool
     """
     ordered = order_lines(lines)
     if not quarantine:
+        require_readings(lines)  # before anything is written
         good = parse_readings(ordered, keep=["seq"]).select(*READING_COLS)
     else:
         # Bad lines are keyed by file and line, so they need no arrival order.
@@ -280,6 +281,7 @@ def connect_alerts_job(
         parsed.bad.write.parquet(f"{out_dir}/quarantine")
         good = parsed.good
     else:
+        require_readings(lines)
         good = parse_readings(lines)
     left = good.select(F.lit("left").alias("side"), "sensor_id", "temperature")
     full = right.select(F.lit("right").alias("side"), "sensor_id", F.col("temperature").cast("double"))

@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def _path_component(path: str) -> str:
-    """The path part of a URI or plain path: no scheme, no authority, no final slash."""
-    p = path.rstrip("/")
-    if "://" in p:
-        rest = p.split("://", 1)[1]
-        return rest[rest.find("/") :] if "/" in rest else ""
-    if p.startswith("file:"):
-        return "/" + p[len("file:") :].lstrip("/")
-    return p
+def _folder_path(spark: SparkSession, folder: str) -> str:
+    """The folder's full path as scanned files name it: URI-encoded, without scheme and host."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toUri().getRawPath().rstrip("/")
 
 
 def lines_reader(spark: SparkSession, streaming: bool = False):
@@ -39,12 +35,11 @@ def with_file_columns(raw: DataFrame, root: str) -> DataFrame:
     the folder may be given with or without a scheme.
     """
     path = F.col("_metadata.file_path")
-    root_path = _path_component(root)
-    start = F.instr(path, root_path) + F.lit(len(root_path) + 1)
-    relative = path.substr(start, F.lit(1 << 30))
+    within = F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    relative = F.substring(within, len(_folder_path(raw.sparkSession, root)) + 2, 1 << 30)
     return raw.select(
         F.col("value").alias("line"),
-        F.url_decode(relative).alias("file_name"),
+        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         path.alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
     )

@@ -3,8 +3,8 @@
 Each function takes a Kafka-shaped stream (from
 :func:`thermoflow.sources.kafka.read_kafka`, or any stream of the same
 columns), runs it to the end of what is available with its checkpoint, and
-returns the result.  Replayed positions are dropped with a state of one
-offset per log partition (see :func:`thermoflow.streaming.operators.first_deliveries`).
+returns the result.  Replayed positions are dropped exactly (see
+:func:`thermoflow.streaming.operators.first_deliveries`).
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermoflow.functions.status import alert_status
 from thermoflow.functions.text import space_tokens, starts_with, utf16_length
+from thermoflow.operators.rolling import rolling_max_latest
 from thermoflow.sources.kafka import NOTES_TOPIC, READINGS_TOPIC, read_kafka_messages, utf8_text
 from thermoflow.streaming.microbatch import MicroBatchJob, run_append, run_job, start_append, start_batches
-from thermoflow.streaming.operators import dedupe_step, log_readings_step
+from thermoflow.streaming.operators import first_deliveries, log_readings_step
 
 ECHO_LABEL = "kafka value is"
 
@@ -42,21 +43,19 @@ def note_lines(fresh: DataFrame, topic: str = NOTES_TOPIC) -> DataFrame:
     )
 
 
-def notes_prefix(fresh: DataFrame, prefix: str = "ops_note") -> dict[str, DataFrame]:
-    lines = note_lines(fresh)
-    return {"rows": lines.where(starts_with(F.col("line"), prefix))}
+def notes_prefix(fresh: DataFrame, prefix: str = "ops_note") -> DataFrame:
+    return note_lines(fresh).where(starts_with(F.col("line"), prefix))
 
 
-def notes_tokens(fresh: DataFrame) -> dict[str, DataFrame]:
+def notes_tokens(fresh: DataFrame) -> DataFrame:
     exploded = note_lines(fresh).select(
         "partition", "offset", F.posexplode(space_tokens(F.col("line"))).alias("_pos", "token")
     )
-    return {"rows": exploded.select("partition", "offset", (F.col("_pos") + 1).cast("int").alias("token_no"), "token")}
+    return exploded.select("partition", "offset", (F.col("_pos") + 1).cast("int").alias("token_no"), "token")
 
 
-def notes_length(fresh: DataFrame) -> dict[str, DataFrame]:
-    lines = note_lines(fresh)
-    return {"rows": lines.select("partition", "offset", utf16_length(F.col("line")).alias("length"))}
+def notes_length(fresh: DataFrame) -> DataFrame:
+    return note_lines(fresh).select("partition", "offset", utf16_length(F.col("line")).alias("length"))
 
 
 NOTE_OPERATORS = {"prefix": notes_prefix, "tokens": notes_tokens, "length": notes_length}
@@ -64,33 +63,33 @@ NOTE_OPERATORS = {"prefix": notes_prefix, "tokens": notes_tokens, "length": note
 
 def dedupe_log(spark: SparkSession, messages: DataFrame, name: str = "stream_dedupe_kafka", restarts: int = 0) -> DataFrame:
     """Pass each log position once, across micro-batches and restarts."""
-    job = run_job(spark, messages, dedupe_step(), name, ("offsets",), restarts=restarts)
-    return job.read_output(spark, "messages")
+    return run_append(spark, first_deliveries(messages), name, restarts=restarts)
 
 
 def note_stream(
     spark: SparkSession, messages: DataFrame, operator: str, name: str, restarts: int = 0
 ) -> DataFrame:
     """Deduplicate, decode and apply a note-line operator (prefix, tokens or length)."""
-    job = run_job(spark, messages, dedupe_step(NOTE_OPERATORS[operator]), name, ("offsets",), restarts=restarts)
-    return job.read_output(spark, "rows")
+    fresh = first_deliveries(messages.where(F.col("topic") == NOTES_TOPIC))
+    return run_append(spark, NOTE_OPERATORS[operator](fresh), name, restarts=restarts)
 
 
 def reading_stream(
-    spark: SparkSession,
-    messages: DataFrame,
-    name: str,
-    rolling_kind: str | None = None,
-    restarts: int = 0,
+    spark: SparkSession, messages: DataFrame, name: str, restarts: int = 0
 ) -> tuple[DataFrame, DataFrame]:
-    """Deduplicate and parse reading messages; return (readings, quarantine).
+    """Deduplicate and parse reading messages; return (readings, quarantine)."""
+    fresh = first_deliveries(messages.where(F.col("topic") == READINGS_TOPIC))
+    job = run_job(spark, fresh, log_readings_step(), name, (), restarts=restarts)
+    return job.read_output(spark, "readings"), job.read_output(spark, "quarantine")
+
 
-    With ``rolling_kind`` (``"max_latest"``) the temperature is the sensor's
-    running maximum in log order, continued across micro-batches.
+def running_maximum(readings: DataFrame) -> DataFrame:
+    """Each sensor's running maximum in log order over the readings a stream has stored.
+
+    It is computed when the stored readings are read: a message with a lower
+    offset can arrive late and change the rows after it.
     """
-    states = ("offsets",) if rolling_kind is None else ("offsets", "carry")
-    job = run_job(spark, messages, log_readings_step(rolling_kind=rolling_kind), name, states, restarts=restarts)
-    return job.read_output(spark, "readings"), job.read_output(spark, "quarantine")
+    return rolling_max_latest(readings, order=["partition", "offset"])
 
 
 def reading_alerts(readings: DataFrame) -> DataFrame:
@@ -136,5 +135,5 @@ def start_kafka_ingest(
     ``output_root/out/quarantine``, one folder per micro-batch.
     """
     messages = read_kafka_messages(spark, bootstrap_servers, topic, starting_offsets)
-    job = MicroBatchJob(output_root, log_readings_step(topic), ("offsets",))
-    return start_batches(messages, job, checkpoint), job
+    job = MicroBatchJob(output_root, log_readings_step())
+    return start_batches(first_deliveries(messages), job, checkpoint), job

@@ -10,12 +10,12 @@ on streams.  :class:`MicroBatchJob` runs them inside ``foreachBatch``:
 * each micro-batch is an ordinary DataFrame, so the same skew-safe batch
   operators run on it, JVM-side;
 * the state each key needs to continue (its running maximum, first reading,
-  sum, accumulator, or a log partition's last offset) is a small table
+  sum or accumulator) is a small table
   written next to the output, and the next micro-batch reads it back as its
   initial state;
 * every attempt at a micro-batch writes its outputs and states into a folder
   of its own (``.../batch=<id>/attempt=<uuid>``) and, once all are written,
-  one commit row under ``commits/``.  Readers take, per batch, the first
+  one commit row under ``commits/``.  Readers take, per batch, one
   committed attempt; an attempt that failed midway is never committed, and a
   retried batch writes the same rows again under another attempt, so nothing
   is ever deleted or counted twice.
@@ -69,7 +69,7 @@ class MicroBatchJob:
         return f"{self.root}/commits"
 
     def chosen_attempts(self, spark: SparkSession) -> DataFrame | None:
-        """One row per committed batch: ``batch, attempt`` of its first committed attempt."""
+        """One row per committed batch: ``batch, attempt`` of the committed attempt that readers take."""
         try:
             commits = spark.read.parquet(self.commit_path)
         except AnalysisException:
@@ -77,7 +77,7 @@ class MicroBatchJob:
         return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def _attempt_of(self, spark: SparkSession, batch_id: int) -> str:
-        """The first committed attempt of one batch, listing only that batch's commits.
+        """The committed attempt of one batch that readers take, listing only that batch's commits.
 
         A long-running stream gains a commit folder per batch, so listing all
         of them for every micro-batch would cost more with every batch.
@@ -176,13 +176,22 @@ def drain(query: StreamingQuery) -> None:
         raise error
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop a query once it has finished a micro-batch, whatever input is left; re-raise a failure."""
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(0.1)
+    query.stop()
+    error = query.exception()
+    if error is not None:
+        raise error
+
+
 def run_append(spark: SparkSession, stream: DataFrame, name: str, restarts: int = 0) -> DataFrame:
     """Run a stateless stream into the checkpointed file sink and read the result."""
     root = run_dir(spark, name)
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
     for _ in range(restarts):
-        q = start_append(stream, out, checkpoint, trigger={"once": True})
-        q.awaitTermination()
+        stop_after_batch(start_append(stream, out, checkpoint))
     drain(start_append(stream, out, checkpoint))
     return spark.read.schema(stream.schema).parquet(out)
 
@@ -190,14 +199,13 @@ def run_append(spark: SparkSession, stream: DataFrame, name: str, restarts: int
 def run_job(spark: SparkSession, stream: DataFrame, job_step, name: str, states=("carry",), restarts: int = 0):
     """Run a stateful stream through a :class:`MicroBatchJob`; return the job.
 
-    ``restarts`` stops the query after each of that many single micro-batch
-    runs and resumes it from the same checkpoint before draining the rest.
+    ``restarts`` stops the query that many times after a micro-batch and
+    resumes it from the same checkpoint, then drains the rest.
     """
     root = run_dir(spark, name)
     job = MicroBatchJob(root, job_step, states)
     checkpoint = f"{root}/checkpoint"
     for _ in range(restarts):
-        q = start_batches(stream, job, checkpoint, trigger={"once": True})
-        q.awaitTermination()
+        stop_after_batch(start_batches(stream, job, checkpoint))
     drain(start_batches(stream, job, checkpoint))
     return job

@@ -21,7 +21,7 @@ from thermoflow.operators import fold, rolling
 from thermoflow.operators.logs import POSITION
 from thermoflow.operators.readings import split_readings
 from thermoflow.operators.state import merge_latest_state
-from thermoflow.sources.kafka import READINGS_TOPIC, utf8_text
+from thermoflow.sources.kafka import utf8_text
 from thermoflow.sources.text_files import number_lines
 
 ROLLING_KINDS = ("max_latest", "max", "max_by")
@@ -136,76 +136,28 @@ def state_upsert_step(key: str = "sensor_id", order: str = "seq"):
     return step
 
 
-def first_deliveries(messages: DataFrame, last_offsets: DataFrame | None, position=POSITION) -> DataFrame:
-    """Messages not seen before: one per position, after each partition's last offset.
+def first_deliveries(messages: DataFrame, position=POSITION) -> DataFrame:
+    """A message stream without replays: each log position once, in whatever order positions arrive.
 
-    A log delivers each partition's offsets in rising order the first time,
-    so a message at or below the highest offset already passed is a replay.
-    The state is one row per log partition, a table bounded by the log's
-    partition count, so it is broadcast.
+    Spark keeps the positions seen in the query's checkpoint, so a replay is
+    dropped in later micro-batches and after restarts too.  They are kept for
+    good; on a large log, set the session's state store to RocksDB, which keeps
+    them on disk.
     """
-    *part, offset = list(position)
-    distinct = messages.dropDuplicates(list(position))
-    if last_offsets is None:
-        return distinct
-    seen = F.broadcast(last_offsets.select(*[F.col(p).alias(f"_s_{p}") for p in part], F.col("_max_offset")))
-    cond = None
-    for p in part:
-        c = F.col(p).eqNullSafe(F.col(f"_s_{p}"))
-        cond = c if cond is None else cond & c
-    joined = distinct.join(seen, cond, "left")
-    fresh = joined.where(F.col("_max_offset").isNull() | (F.col(offset) > F.col("_max_offset")))
-    return fresh.select(*messages.columns)
-
-
-def last_offsets(fresh: DataFrame, previous: DataFrame | None, position=POSITION) -> DataFrame:
-    """Each log partition's highest offset passed so far."""
-    *part, offset = list(position)
-    now = fresh.groupBy(*part).agg(F.max(offset).alias("_max_offset"))
-    if previous is None:
-        return now
-    return now.unionByName(previous).groupBy(*part).agg(F.max("_max_offset").alias("_max_offset"))
-
-
-def dedupe_step(transform: Callable[[DataFrame], dict[str, DataFrame]] | None = None, position=POSITION):
-    """Micro-batch function passing each log position once, then ``transform``.
-
-    Without a transform the deduplicated messages are the output ``messages``.
-    """
-
-    def step(batch, states):
-        prev = states["offsets"]
-        fresh = first_deliveries(batch, prev, position)
-        outputs = transform(fresh) if transform else {"messages": fresh}
-        return outputs, {"offsets": last_offsets(fresh, prev, position)}
-
-    return step
+    return messages.dropDuplicates(list(position))
 
 
-def log_readings_step(topic: str = READINGS_TOPIC, rolling_kind: str | None = None):
-    """Micro-batch function for reading messages: dedupe, parse, quarantine, optional rolling max.
+def log_readings_step():
+    """Micro-batch function for reading messages without replays: parse and quarantine.
 
     Outputs ``readings`` (``partition, offset, sensor_id, ts_ms,
-    temperature``) and ``quarantine``.  With ``rolling_kind`` the readings'
-    temperature is the per-sensor running value, in log order.
+    temperature``) and ``quarantine``.
     """
 
     def step(batch, states):
-        prev = states["offsets"]
-        one_topic = batch.where(F.col("topic") == topic)
-        fresh = first_deliveries(one_topic, prev)
-        lines = fresh.select("partition", "offset", utf8_text("value").alias("line"))
+        lines = batch.select("partition", "offset", utf8_text("value").alias("line"))
         parsed = split_readings(lines, position=["partition", "offset"])
-        outputs = {"quarantine": parsed.bad}
-        new_states = {"offsets": last_offsets(fresh, prev)}
-        if rolling_kind is None:
-            outputs["readings"] = parsed.good
-        else:
-            order = ["partition", "offset"]
-            out, carry = continue_rolling(rolling_kind, parsed.good, states["carry"], ["sensor_id"], order)
-            outputs["readings"] = out
-            new_states["carry"] = carry
-        return outputs, new_states
+        return {"readings": parsed.good, "quarantine": parsed.bad}, {}
 
     return step
 
