@@ -142,7 +142,8 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     ``key`` must be unique.
     """
     taken = mix_sources(docs, key, text, source, **options).where(F.col("taken") > 0)
-    mixed = docs.drop("copy").join(taken.select(key, F.col("size").alias("__size"), F.col("taken").alias("__taken")), key)
+    shares = taken.select(key, F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    mixed = docs.drop("copy").join(shares.hint("merge"), key)  # as many as documents: never broadcast
     copies = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))))
     words = F.least("__size", F.col("__taken") - (F.col("copy") - 1) * F.col("__size")).cast("int")
 
