@@ -117,37 +117,35 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def common_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array of ``text``, and a class per suffix in its order: equal when the first ``length`` symbols are.
 
-    Zeros end strings: each is a symbol of its own.
+    Zeros end strings: no class reaches beyond one.
     """
     n = len(text)
-    ends = text == 0
-    rank = text.astype(np.int64) + ends.sum()
-    rank[ends] = np.arange(ends.sum())
-    step = 1
-    order = np.argsort(rank, kind="stable")
-    while True:
-        ranked = rank[order]
-        new = np.concatenate(([False], ranked[1:] != ranked[:-1]))
+    key = np.zeros(n + 7, np.uint64)
+    key[:n] = text
+    for step in (1, 2, 4):
+        key = (key[:-step] << np.uint64(8 * step)) | key[step:]
+    step = 8
+    while True:  # sort by twice as many symbols each time, until all suffixes differ
+        order = np.argsort(key)
+        ranked = key[order]
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
+        rank[order] = np.cumsum(np.concatenate(([False], ranked[1:] != ranked[:-1])))
         if rank[order[-1]] == n - 1:
             break
-        after = np.zeros(n, np.int64)
-        after[:-step] = rank[step:] + 1
-        rank = rank * (n + 1) + after
-        order = np.argsort(rank, kind="stable")
+        key = rank * (n + 1)
+        key[:-step] += rank[step:] + 1
         step *= 2
     # Where the suffix without its first symbol stands: the step that undoes one backward extension.
-    shorter = rank[np.minimum(order + 1, n - 1)]
+    shorter = rank[np.minimum(order + 1, n - 1)].astype(np.int32)
     first = text[order]
     differs = np.concatenate(([True], (first[1:] != first[:-1]) | (first[1:] == 0)))
-    interval = np.zeros(n, np.int64)
+    interval = np.zeros(n, np.int32)
     for _ in range(length):
         # Extending every interval backward: suffixes stay together if their first symbols and the rest's intervals agree.
         rest = interval[shorter]
         new = differs.copy()
         new[1:] |= rest[1:] != rest[:-1]
-        interval = np.cumsum(new)
+        interval = np.cumsum(new, dtype=np.int32)
     return order, interval
 
 
