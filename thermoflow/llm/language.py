@@ -25,6 +25,8 @@ FEATURES = 4096
 SAMPLE = 400
 """Labelled texts per language that the centroids are fitted on, about."""
 CENTROIDS = 4
+MARGIN = 5
+"""How many times less similar than any text it was fitted on a text may be; very short notes need the room."""
 UNKNOWN = "und"
 
 
@@ -132,7 +134,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
         centres = _clusters(own, min(CENTROIDS, len(own)))
         centroids.append(centres)
         names += [name] * len(centres)
-        accepts += [float((own @ centres.T).max(axis=1).min()) / 2] * len(centres)
+        accepts += [float((own @ centres.T).max(axis=1).min()) / MARGIN] * len(centres)
     return LanguageModel(idf, np.concatenate(centroids).astype(np.float32), names, np.array(accepts, np.float32))
 
 
