@@ -10,13 +10,13 @@ when the quota is larger than the shard.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermoflow.session import read_table, run_dir
+from thermoflow.llm.components import staged
+from thermoflow.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
@@ -25,13 +25,6 @@ REPEATS = 3
 WEIGHTS = (5, 2, 1)
 
 
-def _staged(df: DataFrame) -> DataFrame:
-    """Write a small table once to the cluster's shared folder and read it back."""
-    path = run_dir(df.sparkSession, f"mixing-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
     """Words to take from each source: its weight's share of all words, at most ``repeats`` times its own.
 
@@ -102,14 +95,15 @@ def mix_sources(
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
-    sized = _staged(counted)
+    sized = staged(counted, "mixing")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = _staged(
+    targets = staged(
         source_targets(sources, weights, repeats)
         .withColumn("shards", F.ceil(F.col("source_size") / shard_words).cast("int"))
         .withColumn("all", F.lit(0))
         .withColumn("seats", F.ceil(F.sum("target").over(Window.partitionBy()) / block_words).cast("long"))
-        .withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+        .withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))),
+        "mixing",
     )
     quotas = apportion(targets, "all", "name", "target", "seats", "quota").drop("all")
     drawn = F.xxhash64(F.lit(seed), "id")
