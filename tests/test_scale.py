@@ -122,3 +122,20 @@ def test_late_readings_plan_prunes_columns(spark, sf001):
     plan = rolling_plans.late_readings_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Window" in plan
     assert "ReadSchema: struct<seq:bigint,sensor_id:string,ts_ms:bigint>" in plan
+
+
+def test_hot_key_is_cut_by_rows_not_by_range(spark):
+    # One early reading, then a dense burst: equal ranges of seq would leave the burst in one bucket.
+    df = spark.range(20_000).select(
+        F.when(F.col("id") == 0, 0).otherwise(F.col("id") + 10**12).alias("seq"),
+        F.lit("hot").alias("sensor_id"),
+        F.col("id").alias("ts_ms"),
+        (F.col("id") * 7919 % 1000).cast("double").alias("temperature"),
+    )
+    found = rolling.hot_keys(df, ["sensor_id"], "seq", 500)
+    assert len(found) == 1 and len(found[0]["_cuts"]) == 39
+    hot = spark.createDataFrame(found)
+    rows = rolling._assign_buckets(df, ["sensor_id"], ["seq"], "seq", hot, found).groupBy("_bucket").count().collect()
+    assert len(rows) >= 38 and max(r["count"] for r in rows) <= 1000
+    plain, split = rolling.rolling_max_by(df), rolling.rolling_max_by(df, rows_per_bucket=500)
+    assert plain.exceptAll(split).count() == 0 and split.count() == 20_000

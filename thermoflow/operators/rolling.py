@@ -8,7 +8,8 @@ fold is associative, so it becomes a running window in Spark:
 A plain window puts a whole key into one task, and a few sensors are far
 busier than the rest.  ``running_accumulate`` therefore splits every key
 holding more than ``rows_per_bucket`` rows into buckets of contiguous ``seq``
-ranges:
+ranges, cut at percentiles so that each holds about as many rows however
+unevenly ``seq`` is spread:
 
 1. a count per key (partially aggregated before the shuffle) finds the hot
    keys; there are at most ``rows / rows_per_bucket`` of them, so the table is
@@ -41,6 +42,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
@@ -90,34 +92,37 @@ def _order_list(order) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 
 
-def hot_key_stats(df: DataFrame, keys: list[str], last: str, rows_per_bucket: int) -> DataFrame:
-    """Keys holding more than ``rows_per_bucket`` rows, with the range of ``last``.
+def hot_keys(df: DataFrame, keys: list[str], cut: str, rows_per_bucket: int) -> list:
+    """Keys holding more than ``rows_per_bucket`` rows, with where to cut them.
 
-    The count is partially aggregated before its shuffle, and the result has
-    at most ``rows / rows_per_bucket`` rows.
+    Each row has the keys, ``_buckets`` (how many buckets the key needs) and
+    ``_cuts``, that many less one values of the column ``cut`` with about equal
+    numbers of rows between them.  Counts are partially aggregated before
+    their shuffle and percentiles are sketches of the hot keys' rows alone.
+    All cuts together number at most ``rows / rows_per_bucket``, which makes
+    them safe to hold on the driver.
     """
-    buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
-    width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets).cast("bigint")
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(last).alias("_lo"), F.max(last).alias("_hi"))
-        .where(F.col("_n") > F.lit(rows_per_bucket))
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket)
+    counts = counted.select(*keys, F.ceil(F.col("_n") / rows_per_bucket).cast("int").alias("_buckets"))
+    found = counts.collect()
+    if not found:
+        return []
+    most = max(r["_buckets"] for r in found)
+    shares = [i / most for i in range(1, most)]
+    hot = df.sparkSession.createDataFrame(found, counts.schema)
+    named = hot.select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], "_buckets")
+    scan_filter = _hot_filter(found, keys)
+    rows = df if scan_filter is None else df.where(scan_filter)
+    rows = rows.join(_maybe_broadcast(named, len(found)), _keys_equal(keys, [f"_hk{i}" for i in range(len(keys))]))
+    cuts = rows.groupBy(*keys).agg(
+        F.first("_buckets").alias("_buckets"),
+        F.percentile_approx(cut, shares, max(10_000, 8 * most)).cast("array<bigint>").alias("_all"),
     )
-    return stats.select(
-        *keys, F.col("_lo").cast("bigint").alias("_lo"), width.alias("_width"), buckets.cast("bigint").alias("_buckets")
+    chosen = F.transform(
+        F.sequence(F.lit(1), F.col("_buckets") - 1),
+        lambda i: F.get("_all", F.floor(i * most / F.col("_buckets")).cast("int") - 1),
     )
-
-
-def _collect_hot(df: DataFrame, keys: list[str], last: str, rows_per_bucket: int) -> DataFrame:
-    """The hot-key table brought to the driver once and reused as a local table.
-
-    Its size is bounded by ``rows / rows_per_bucket``, the same bound that
-    makes broadcasting it safe; collecting it lets the plan skip every bucket
-    step when no key is hot.
-    """
-    stats = hot_key_stats(df, keys, last, rows_per_bucket)
-    rows = stats.collect()
-    return df.sparkSession.createDataFrame(rows, stats.schema)
+    return cuts.select(*keys, "_buckets", chosen.alias("_cuts")).collect()
 
 
 MAX_LITERAL_KEYS = 1000
@@ -148,27 +153,36 @@ def _hot_filter(hot_rows: list, keys: list[str]) -> Column | None:
     return cond
 
 
-def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], hot: DataFrame, hot_count: int) -> DataFrame:
+def _cuts_below(value: Column, cuts: Column, most: int) -> Column:
+    """How many of the sorted ``cuts`` (at most ``most``) lie below ``value``, by binary search; 0 for null."""
+    steps = [1 << i for i in reversed(range(most.bit_length()))]
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda below, step: F.when(F.get(cuts, below + step - 1) < value, below + step).otherwise(below),
+    )
+
+
+def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], cut: str, hot: DataFrame, hot_rows: list) -> DataFrame:
     """Add ``_bucket``, a struct that sorts like the order, and ``_hot``.
 
-    Ordinary keys get one bucket; a hot key is cut by ranges of the last
-    order column (within each value of the leading order columns), so its
+    Ordinary keys get one bucket; a hot key is cut by ranges of the column
+    ``cut`` (within each value of the order columns before it), so its
     buckets are contiguous stretches of its rows in order.
     """
-    *prefix, last = order
-    hot_keys = [f"_hk{i}" for i in range(len(keys))]
-    renamed = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_keys)], "_lo", "_width")
-    joined = df.join(_maybe_broadcast(renamed, hot_count), _keys_equal(keys, hot_keys), "left")
-    is_hot = F.col("_lo").isNotNull()
-    slice_no = F.floor((F.col(last) - F.col("_lo")) / F.col("_width")).cast("bigint")
+    prefix = order[: order.index(cut)]
+    names = [f"_hk{i}" for i in range(len(keys))]
+    renamed = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, names)], "_cuts")
+    joined = df.join(_maybe_broadcast(renamed, len(hot_rows)), _keys_equal(keys, names), "left")
+    is_hot = F.col("_cuts").isNotNull()
+    slice_no = _cuts_below(F.col(cut), F.col("_cuts"), max(len(r["_cuts"]) for r in hot_rows))
     fields = [F.when(is_hot, F.col(p)).alias(f"p{i}") for i, p in enumerate(prefix)]
-    bucket = F.struct(*fields, F.when(is_hot, slice_no).otherwise(F.lit(0).cast("bigint")).alias("b"))
-    return joined.withColumn("_bucket", bucket).withColumn("_hot", is_hot).drop(*hot_keys, "_lo", "_width")
+    bucket = F.struct(*fields, F.when(is_hot, slice_no).otherwise(0).cast("bigint").alias("b"))
+    return joined.withColumn("_bucket", bucket).withColumn("_hot", is_hot).drop(*names, "_cuts")
 
 
-def _seed_bucket(order: list[str], df: DataFrame) -> Column:
+def _seed_bucket(prefix: list[str], df: DataFrame) -> Column:
     """A bucket that sorts before every real one: null leading fields, slice -1."""
-    *prefix, _ = order
     fields = [F.lit(None).cast(df.schema[p].dataType).alias(f"p{i}") for i, p in enumerate(prefix)]
     return F.struct(*fields, F.lit(-1).cast("bigint").alias("b"))
 
@@ -180,11 +194,15 @@ def running_accumulate(
     accumulators: Sequence[Accumulator],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     initial: DataFrame | None = None,
+    cut: str | None = None,
+    before: bool = False,
 ) -> DataFrame:
     """Add one column per accumulator: its running value through this row.
 
-    ``order`` is a column name or a list of them; the last must be an integer
-    column and together they must be unique within each key.  ``initial``,
+    ``order`` is a column name or a list of them, together unique within each
+    key.  Hot keys are cut by ranges of the order column ``cut`` (by default
+    the last), an integer column; rows equal in it and all columns before it
+    stay together.  With ``before``, a row's own unit is left out of its value.  ``initial``,
     when given, holds one row per key with the accumulators' values before
     ``df`` (columns: the keys and the accumulator names).
 
@@ -195,11 +213,13 @@ def running_accumulate(
     keys, order = list(keys), _order_list(order)
     base_cols = df.columns
     units = df.select(*base_cols, *[a.unit.alias(f"_u_{a.name}") for a in accumulators])
-    hot = _collect_hot(units, keys, order[-1], rows_per_bucket)
-    hot_rows = hot.collect()
+    cut = cut or order[-1]
+    prefix = order[: order.index(cut)]
+    hot_rows = hot_keys(units, keys, cut, rows_per_bucket)
+    last = -1 if before else Window.currentRow
 
     if not hot_rows:
-        running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
         local = units.select(
             *base_cols, *[_agg(a.kind, F.col(f"_u_{a.name}")).over(running).alias(f"_l_{a.name}") for a in accumulators]
         )
@@ -216,15 +236,15 @@ def running_accumulate(
             *[_merge(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name) for a in accumulators],
         )
 
-    # Sizes known on the driver: one row per hot key and, with a single order
-    # column, at most ``_buckets`` carry rows per hot key.  Leading order
+    # Sizes known on the driver: one row per hot key and, with no order column
+    # before the cut one, at most ``_buckets`` carry rows per hot key.  Leading
     # columns multiply the buckets by their values, so the count is unknown.
-    hot_count = len(hot_rows)
-    bucket_count = sum(r["_buckets"] for r in hot_rows) if len(order) == 1 else None
-    bucketed = _assign_buckets(units, keys, order, hot, hot_count)
-    within = (
-        Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    key_fields = [df.schema[k] for k in keys]
+    hot_schema = StructType([*key_fields, StructField("_buckets", IntegerType()), StructField("_cuts", ArrayType(LongType()))])
+    hot = df.sparkSession.createDataFrame(hot_rows, hot_schema)
+    bucket_count = None if prefix else sum(r["_buckets"] for r in hot_rows)
+    bucketed = _assign_buckets(units, keys, order, cut, hot, hot_rows)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     local = bucketed.select(
         *base_cols,
         "_bucket",
@@ -237,13 +257,13 @@ def running_accumulate(
         scan_filter = _hot_filter(hot_rows, keys)
         narrowed = units.where(scan_filter) if scan_filter is not None else units
         # The bucket join keeps only hot keys' rows here (its right side is the hot table).
-        summary_src = _assign_buckets(narrowed, keys, order, hot, hot_count).where(F.col("_hot"))
+        summary_src = _assign_buckets(narrowed, keys, order, cut, hot, hot_rows).where(F.col("_hot"))
     summary = summary_src.groupBy(*keys, "_bucket").agg(
         *[_agg(a.kind, F.col(f"_u_{a.name}")).alias(f"_s_{a.name}") for a in accumulators]
     )
     if initial is not None:
         seeds = initial.select(
-            *keys, _seed_bucket(order, df).alias("_bucket"), *[F.col(a.name).alias(f"_s_{a.name}") for a in accumulators]
+            *keys, _seed_bucket(prefix, df).alias("_bucket"), *[F.col(a.name).alias(f"_s_{a.name}") for a in accumulators]
         )
         summary = summary.unionByName(seeds)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
