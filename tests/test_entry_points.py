@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from thermoflow.cli import main
-from thermoflow.plans.jobs import latest_snapshot
+from thermoflow.snapshots import latest_snapshot
 from thermoflow.sinks import fan_out, show_labelled, write_labelled
 from thermoflow.sources.kafka import kafka_options, message_lines, topic_lines
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, data_dir
-from thermoflow.plans import ingest, jobs, lines, rolling, routing
+from thermoflow.plans import ingest, jobs, lines, reports, rolling, routing
 
 PAIRS = {
     "rolling_max": (rolling.rolling_max_query, rolling.ROLLING_MAX_SQL),
@@ -40,6 +40,10 @@ PAIRS = {
     "rolling_reduce_job": (jobs.rolling_reduce_job_query, jobs.ROLLING_REDUCE_JOB_SQL),
     "high_split_job": (jobs.high_split_job_query, jobs.HIGH_SPLIT_JOB_SQL),
     "connect_alerts_job": (jobs.connect_alerts_job_query, jobs.CONNECT_ALERTS_JOB_SQL),
+    "hourly_summary_job": (reports.hourly_summary_job_query, reports.HOURLY_SUMMARY_SQL),
+    "high_episodes_job": (reports.high_episodes_job_query, reports.HIGH_EPISODES_SQL),
+    "manual_check_job": (reports.manual_check_job_query, reports.MANUAL_CHECK_SQL),
+    "word_count_job": (reports.word_count_job_query, reports.WORD_COUNT_SQL),
 }
 
 

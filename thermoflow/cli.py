@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from thermoflow.plans import jobs
+from thermoflow.snapshots import latest_snapshot
 from thermoflow.sources.text_files import read_lines
 
 
@@ -78,7 +79,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif args.job == "high-split":
         jobs.high_split_job(read_lines(spark, args.input), args.output, args.threshold, args.tag, args.quarantine)
     elif args.job == "late-readings":
-        table = jobs.latest_snapshot(spark, args.table) if args.latest_run else spark.read.parquet(args.table)
+        table = latest_snapshot(spark, args.table) if args.latest_run else spark.read.parquet(args.table)
         jobs.late_readings_job(table, args.output)
     elif args.job == "connect-alerts":
         right = spark.read.parquet(args.right_table)

@@ -12,8 +12,6 @@ folder.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from thermoflow.plans.lines import LINE_LENGTH_SQL, TOKENIZE_SQL
 from thermoflow.plans.sql import good_readings_sql, java_text_sql, reading_text_sql, running_max_sql, status_sql
 from thermoflow.session import read_table, run_dir
 from thermoflow.sinks import write_text
+from thermoflow.snapshots import new_run, write_snapshot
 from thermoflow.sources.collections import from_values
 from thermoflow.sources.text_files import read_lines
 
@@ -321,13 +320,12 @@ def ingest_reading_files(
     Each run writes a complete snapshot of both tables under ``run=<run_id>``
     (by default the UTC time of the run).  A rerun adds a new snapshot with
     the same rows; it never appends to or deletes an earlier one, so the
-    current table is the snapshot of the latest run (:func:`latest_snapshot`).
+    current table is the snapshot of the latest run (:func:`thermoflow.snapshots.latest_snapshot`).
     """
-    run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    run_id = run_id or new_run()
     good, bad = ingest_lines(read_lines(spark, input_dir))
-    good.write.parquet(f"{table_path}/run={run_id}")
-    bad.write.parquet(f"{quarantine_path}/run={run_id}")
-    return spark.read.parquet(f"{table_path}/run={run_id}")
+    write_snapshot(bad, quarantine_path, run_id)
+    return write_snapshot(good, table_path, run_id)
 
 
 def late_readings_job(readings: DataFrame, out_dir: str) -> DataFrame:
@@ -340,14 +338,6 @@ def late_readings_job(readings: DataFrame, out_dir: str) -> DataFrame:
     return readings.sparkSession.read.parquet(out_dir)
 
 
-def latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rows of the newest ``run=`` snapshot of a table written by a loader."""
-    runs = spark.read.parquet(table_path)
-    newest = runs.agg(F.max("run").alias("_newest"))
-    return runs.join(F.broadcast(newest), runs["run"] == newest["_newest"]).drop("run", "_newest")
-
-
-
 FAN_OUT_SQL = f"""
 SELECT 'length' AS branch, file_name, line_no, 0 AS token_no, CAST(length AS VARCHAR) AS value
 FROM ({LINE_LENGTH_SQL})
