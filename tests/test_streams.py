@@ -1,12 +1,15 @@
 """Streaming queries equal their batch results, across micro-batches and restarts."""
 
+import math
 import os
 
 import pytest
 
 from compare import assert_same, data_dir, normalize
 from thermoflow.plans import ingest, rolling, routing, streams
+from thermoflow.sources.custom import SeqSlice, read_slice
 from thermoflow.sources.text_files import read_lines
+from thermoflow.sources.user_function import stream_function
 
 PAIRS = {
     "stream_split_tags": (streams.stream_split_tags_query, routing.SPLIT_TAGS_SQL),
@@ -22,6 +25,8 @@ PAIRS = {
     "stream_running_level": (streams.stream_running_level_query, rolling.RUNNING_LEVEL_SQL),
     "stream_state_upsert": (streams.stream_state_upsert_query, rolling.LATEST_STATE_UPSERT_SQL),
     "stream_late_readings": (streams.stream_late_readings_query, rolling.LATE_READINGS_SQL),
+    "stream_alert_changes": (streams.stream_alert_changes_query, streams.STREAM_ALERT_CHANGES_SQL),
+    "stream_select_high_pushdown": (streams.stream_select_high_pushdown_query, streams.STREAM_SELECT_HIGH_PUSHDOWN_SQL),
 }
 
 
@@ -36,6 +41,7 @@ def test_stream_odd_rolling(spark):
     tables = data_dir("odd")
     assert_same(streams.stream_rolling_max_by_query(spark, tables), rolling.ROLLING_MAX_BY_SQL, tables)
     assert_same(streams.stream_late_readings_query(spark, tables), rolling.LATE_READINGS_SQL, tables)
+    assert_same(streams.stream_alert_changes_query(spark, tables), streams.STREAM_ALERT_CHANGES_SQL, tables)
 
 
 def test_read_lines_round_trip(spark, tmp_path):
@@ -122,3 +128,29 @@ def test_seq_range_source_reads_every_row_once(spark, tmp_path, parts):
     df.where("seq % 7 = 0").limit(0).write.mode("append").parquet(path)
     got = read_seq_range(spark, path, num_partitions=parts)
     assert normalize(tuple(r) for r in got.collect()) == normalize(rows)
+
+
+def test_user_function_supplies_any_number_of_rows(spark, capfd):
+    # A made-up device: every third position has no reading, the others have as many as the remainder says.
+    def supply(low, high):
+        for position in range(low, high + 1):
+            for copy in range(position % 3):
+                yield position, f"s{copy}", position * 10, 1.5
+
+    schema = "seq long, sensor_id string, ts_ms long, temperature double"
+    stream = stream_function(spark, supply, lambda: 20, schema, first=3, per_batch=4, num_partitions=3)
+    got = streams.custom_source_job(stream, "device", restarts=1)
+    assert sorted((r["seq"], r["sensor_id"]) for r in got.collect()) == [(p, f"s{c}") for p in range(3, 21) for c in range(p % 3)]
+    assert got.where("seq = 4").first()["text"] == "SensorReader{id='s0', timeStamp=40, temperature=1.5}"
+    assert stream_function(spark, supply, lambda: None, schema).isStreaming
+
+
+def test_source_filter_leaves_out_rows_but_keeps_nan(spark, tmp_path):
+    # Spark ranks NaN above all numbers, so the source must hand it over for the query to judge.
+    rows = [(1, 10.0), (2, 31.0), (3, math.nan), (4, None), (5, 30.0)]
+    spark.createDataFrame(rows, "seq long, temperature double").coalesce(1).write.parquet(str(tmp_path / "t"))
+    names = ["seq", "temperature"]
+    kept = read_slice(str(tmp_path / "t"), "seq", names, SeqSlice(1, 5), [("temperature", ">", 30.0)])
+    assert [s for batch in kept for s in batch["seq"].to_pylist()] == [2, 3]
+    everything = read_slice((tmp_path / "t").as_uri(), "seq", names, SeqSlice(1, 5))
+    assert sum(batch.num_rows for batch in everything) == 5

@@ -132,7 +132,7 @@ SELECT seq, sensor_id, ts_s * 1000 AS ts_ms, temperature FROM manual_readings
 
 def read_custom_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings table served by the user-defined seq-range source."""
-    return read_seq_range(spark, table_path(tables_dir, "sensor_readings"), "seq", num_partitions=8).select(
+    return read_seq_range(spark, table_path(tables_dir, "sensor_readings"), "seq").select(
         "seq", "sensor_id", "ts_ms", "temperature"
     )
 

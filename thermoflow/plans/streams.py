@@ -10,18 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from thermoflow.functions.status import alert_status
+from thermoflow.functions.status import DEFAULT_THRESHOLD, alert_status, high_low_conditions
 from thermoflow.operators import fold, routing
 from thermoflow.session import read_table, table_path
 from thermoflow.sources.custom import order_bounds, stream_seq_range
-from thermoflow.streaming.microbatch import run_append, run_job
+from thermoflow.streaming.microbatch import MicroBatchJob, run_append, run_job, start_batches
 from thermoflow.streaming.operators import (
     late_rows_step,
+    printed_readings_step,
     reduce_step,
     rolling_step,
     running_level_step,
     state_upsert_step,
+    status_changes_step,
 )
 
 READING_COLS = ["seq", "sensor_id", "ts_ms", "temperature"]
@@ -33,7 +36,7 @@ def table_stream(
     tables_dir: str,
     table: str,
     micro_batches: int = MICRO_BATCHES,
-    num_partitions: int = 8,
+    where=(),
 ) -> DataFrame:
     """A table served as a stream in about ``micro_batches`` ranges of ``seq``."""
     path = table_path(tables_dir, table)
@@ -41,11 +44,11 @@ def table_stream(
     span = None
     if bounds is not None:
         span = max(1, -(-(bounds[1] - bounds[0] + 1) // micro_batches))
-    return stream_seq_range(spark, path, "seq", num_partitions=num_partitions, seq_per_batch=span)
+    return stream_seq_range(spark, path, "seq", seq_per_batch=span, where=where)
 
 
-def _readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_stream(spark, tables_dir, "sensor_readings").select(*READING_COLS)
+def _readings_stream(spark: SparkSession, tables_dir: str, where=()) -> DataFrame:
+    return table_stream(spark, tables_dir, "sensor_readings", where=where).select(*READING_COLS)
 
 
 def stream_split_tags_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +58,63 @@ def stream_split_tags_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_select_high_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The high readings of a reading stream, routed to their own sink."""
-    return run_append(spark, routing.select_tags(_readings_stream(spark, tables_dir), ["high"]), "stream_select_high")
+    readings = _readings_stream(spark, tables_dir, [("temperature", ">", DEFAULT_THRESHOLD)])
+    return run_append(spark, routing.select_tags(readings, ["high"]), "stream_select_high")
+
+
+def stream_select_high_pushdown_query(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """High readings that the source itself selects, then all readings of the same source."""
+    above_threshold = [("temperature", ">", threshold)]
+    high = routing.select_tags(
+        _readings_stream(spark, tables_dir, above_threshold), ["high"], high_low_conditions("temperature", threshold)
+    )
+    branches = [("high", high), ("all", _readings_stream(spark, tables_dir))]
+    told = [run_append(spark, df.select(F.lit(b).alias("branch"), "*"), f"pushdown_{b}", restarts=1) for b, df in branches]
+    return told[0].unionByName(told[1])
+
+
+STREAM_SELECT_HIGH_PUSHDOWN_SQL = """
+SELECT 'all' AS branch, seq, sensor_id, ts_ms, temperature FROM sensor_readings
+UNION ALL
+SELECT 'high', seq, sensor_id, ts_ms, temperature FROM sensor_readings
+WHERE temperature > 30 AND CAST(temperature AS VARCHAR) <> 'nan'
+"""
+
+
+def stream_alert_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert for each reading that turns its sensor high or low, stopped and resumed once."""
+    job = run_job(
+        spark, _readings_stream(spark, tables_dir), status_changes_step(), "stream_alert_changes", restarts=1
+    )
+    return job.read_output(spark, "rows").select(*READING_COLS, "status")
+
+
+STREAM_ALERT_CHANGES_SQL = """
+SELECT seq, sensor_id, ts_ms, temperature, status FROM (
+  SELECT *, lag(status) OVER (PARTITION BY sensor_id ORDER BY seq) AS earlier FROM (
+    SELECT *, CASE WHEN temperature > 30 AND CAST(temperature AS VARCHAR) <> 'nan'
+      THEN 'this is high temperature!!' ELSE 'this is low temperature!!' END AS status
+    FROM sensor_readings WHERE temperature IS NOT NULL
+  )
+) WHERE earlier IS DISTINCT FROM status
+"""
+
+
+def custom_source_job(readings: DataFrame, name: str = "custom_source_job", restarts: int = 0) -> DataFrame:
+    """Print every reading of a stream to text files and the console; return the rows with their ``text``.
+
+    It runs to the end of what the source has now.  ``start_printed_readings`` runs until stopped.
+    """
+    job = run_job(
+        readings.sparkSession, readings, printed_readings_step(), name, (), restarts=restarts, formats={"text": "text"}
+    )
+    return job.read_output(readings.sparkSession, "rows")
+
+
+def start_printed_readings(readings: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Print every reading of a stream until stopped; ``root/out/text`` holds the lines."""
+    job = MicroBatchJob(root, printed_readings_step(), formats={"text": "text"})
+    return start_batches(readings, job, checkpoint)
 
 
 def stream_temperature_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:

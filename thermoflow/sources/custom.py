@@ -10,9 +10,15 @@ Options:
 
 - ``path``: the Parquet table (a file or a folder of files).
 - ``orderColumn``: a bigint column, unique within the table (default ``seq``).
-- ``numPartitions``: input partitions per read (default 8).
+- ``numPartitions``: input partitions per read; unset means one per
+  ``PARTITION_BYTES`` of data, and at least 8.
 - ``seqPerBatch``: width of the order range served per micro-batch; unset
   means everything available.
+- ``where``: comparisons ``[column, operator, number]`` as JSON that rows must
+  pass; set by ``stream_seq_range(..., where=...)`` for one reader alone.
+
+The table may lie on local disk or in any store that Arrow reads (``s3``,
+``hdfs``, ``gs``, ``abfs``).
 
 The range bounds come from Parquet footer statistics, so the driver never
 scans the data; each task reads only the row groups whose statistics overlap
@@ -22,11 +28,16 @@ overlap between tasks.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 FORMAT_NAME = "seq_range"
+PARTITION_BYTES = 256 * 1024 * 1024
+LEAST_PARTITIONS = 8
 
 
 @dataclass
@@ -38,19 +49,25 @@ class SeqSlice(InputPartition):
     files: tuple = ()
 
 
-def _dataset(path: str):
+def _dataset(path: str, files: Sequence[str] = ()):
     import pyarrow.dataset as ds
+    from pyarrow import fs
 
-    return ds.dataset(path, format="parquet")
+    if ":/" in path:
+        store, place = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    else:
+        store, place = fs.LocalFileSystem(), path
+    return ds.dataset(list(files) or place, filesystem=store, format="parquet")
 
 
 def _fragment_bounds(fragment, column: str):
-    """Smallest and largest order value of one file, from row-group statistics where present."""
+    """Smallest and largest order value of one file, from row-group statistics where present, and its bytes."""
     import pyarrow.compute as pc
 
     meta = fragment.metadata
     index = meta.schema.to_arrow_schema().get_field_index(column)
     low = high = None
+    size = sum(meta.row_group(g).total_byte_size for g in range(meta.num_row_groups))
     for g in range(meta.num_row_groups):
         group = meta.row_group(g)
         if group.num_rows == 0:
@@ -67,32 +84,28 @@ def _fragment_bounds(fragment, column: str):
             g_low, g_high = stats.min, stats.max
         low = g_low if low is None else min(low, g_low)
         high = g_high if high is None else max(high, g_high)
-    return low, high
+    return low, high, size
 
 
 def file_bounds(path: str, column: str, cache: dict | None = None) -> dict[str, tuple]:
-    """Per file of the table, its smallest and largest order value (None when empty).
+    """Per file of the table, its smallest and largest order value (None when empty) and its bytes.
 
     ``cache`` maps file paths to their bounds, so a stream that asks again
-    only reads the footers of files it has not seen.
+    only reads the footers of files it has not seen; many are read at a time.
     """
-    out = {}
-    for fragment in _dataset(path).get_fragments():
-        if cache is not None and fragment.path in cache:
-            out[fragment.path] = cache[fragment.path]
-            continue
-        bounds = _fragment_bounds(fragment, column)
-        out[fragment.path] = bounds
-        if cache is not None:
-            cache[fragment.path] = bounds
-    return out
+    known = {} if cache is None else cache
+    fragments = list(_dataset(path).get_fragments())
+    new = [f for f in fragments if f.path not in known]
+    with ThreadPoolExecutor(32) as pool:
+        known.update(zip([f.path for f in new], pool.map(lambda f: _fragment_bounds(f, column), new)))
+    return {f.path: known[f.path] for f in fragments}
 
 
 def _overall(files: dict) -> tuple[int, int] | None:
     known = [b for b in files.values() if b[0] is not None]
     if not known:
         return None
-    return int(min(lo for lo, _ in known)), int(max(hi for _, hi in known))
+    return int(min(b[0] for b in known)), int(max(b[1] for b in known))
 
 
 def order_bounds(path: str, column: str, cache: dict | None = None) -> tuple[int, int] | None:
@@ -100,46 +113,55 @@ def order_bounds(path: str, column: str, cache: dict | None = None) -> tuple[int
     return _overall(file_bounds(path, column, cache))
 
 
-def _slices(low: int, high: int, parts: int, files: dict | None = None) -> list[SeqSlice]:
-    """Cut ``[low, high]`` into at most ``parts`` contiguous slices.
+def _slices(low: int, high: int, parts: int | None, files: dict) -> list[SeqSlice]:
+    """Cut ``[low, high]`` into at most ``parts`` contiguous slices, by default as many as the data needs.
 
-    With ``files`` (path to bounds), each slice lists only the files whose
-    range overlaps it, so a task opens just those.
+    Each slice lists only the files whose range overlaps it, so a task opens just those.
     """
+
+    def within(start: int, end: int) -> dict:
+        return {f: b for f, b in files.items() if b[0] is not None and b[0] <= end and b[1] >= start}
+
     if high < low:
         return []
-    width = high - low + 1
-    parts = max(1, min(parts, width))
-    step = -(-width // parts)
-    out = []
-    start = low
-    while start <= high:
-        end = min(high, start + step - 1)
-        chosen = ()
-        if files is not None:
-            chosen = tuple(
-                sorted(f for f, (lo, hi) in files.items() if lo is not None and lo <= end and hi >= start)
-            )
-            if not chosen:
-                start = end + 1
-                continue
-        out.append(SeqSlice(start, end, chosen))
-        start = end + 1
-    return out
+    if parts is None:
+        parts = max(LEAST_PARTITIONS, -(-sum(b[2] for b in within(low, high).values()) // PARTITION_BYTES))
+    step = -(-(high - low + 1) // max(1, parts))
+    pieces = [(start, min(high, start + step - 1)) for start in range(low, high + 1, step)]
+    return [SeqSlice(start, end, tuple(sorted(found))) for start, end in pieces if (found := within(start, end))]
 
 
 EMPTY = SeqSlice(0, -1)
 
 
-def _read_slice(path: str, column: str, names: list[str], piece: SeqSlice):
+_COMPARE = {">": "__gt__", ">=": "__ge__", "<": "__lt__", "<=": "__le__", "=": "__eq__"}
+
+
+def _passes(schema, where: Sequence[tuple]):
+    """The comparisons as one Arrow filter that keeps every row Spark would keep, NaN above all numbers included."""
+    import pyarrow as pa
+    import pyarrow.dataset as ds
+
+    out = ds.scalar(True)
+    for column, operator, number in where:
+        field = ds.field(column)
+        passes = getattr(field, _COMPARE[operator])(ds.scalar(number))
+        if operator in (">", ">=") and pa.types.is_floating(schema.field(column).type):
+            passes = passes | field.is_nan()
+        out = out & passes
+    return out
+
+
+def read_slice(path: str, column: str, names: list[str], piece: SeqSlice, where: Sequence[tuple] = ()):
+    """Arrow batches of the table's rows whose order value lies in the slice."""
     import pyarrow.dataset as ds
 
     if piece.high < piece.low:
         return
 
     field = ds.field(column)
-    dataset = ds.dataset(list(piece.files), format="parquet") if piece.files else _dataset(path)
-    wanted = (field >= piece.low) & (field <= piece.high)
+    dataset = _dataset(path, piece.files)
+    wanted = (field >= piece.low) & (field <= piece.high) & _passes(dataset.schema, where)
     for batch in dataset.to_batches(columns=names, filter=wanted):
         if batch.num_rows:
             yield batch
@@ -149,7 +171,9 @@ class _Options:
     def __init__(self, options):
         self.path = options["path"]
         self.column = options.get("orderColumn", "seq")
-        self.parts = int(options.get("numPartitions", "8"))
+        parts = options.get("numPartitions")
+        self.parts = int(parts) if parts else None
+        self.where = json.loads(options.get("where") or "[]")
         span = options.get("seqPerBatch")
         self.span = int(span) if span else None
 
@@ -167,20 +191,18 @@ class SeqRangeReader(DataSourceReader):
         return _slices(bounds[0], bounds[1], self.opts.parts, files) or [EMPTY]
 
     def read(self, partition):
-        return _read_slice(self.opts.path, self.opts.column, self.names, partition)
+        return read_slice(self.opts.path, self.opts.column, self.names, partition, self.opts.where)
 
 
-class SeqRangeStreamReader(DataSourceStreamReader):
-    """Offsets are ``{"seq": last order value served}``."""
+class RangeStreamReader(DataSourceStreamReader):
+    """Serves ranges of positions; offsets are ``{"seq": last position served}``.
 
-    def __init__(self, options, schema):
-        self.opts = _Options(options)
-        self.names = [f.name for f in schema.fields]
-        self.cursor = None
-        self.footers = {}
+    A subclass says which positions there are (``_bounds``) and how to cut and
+    read a range of them (``_pieces``, ``read``).
+    """
 
-    def _bounds(self):
-        return order_bounds(self.opts.path, self.opts.column, self.footers)
+    span: int | None = None
+    cursor: int | None = None
 
     def initialOffset(self):
         bounds = self._bounds()
@@ -193,20 +215,16 @@ class SeqRangeStreamReader(DataSourceStreamReader):
             return {"seq": self.cursor if self.cursor is not None else -1}
         if self.cursor is None:
             self.cursor = bounds[0] - 1
-        if self.opts.span is None:
+        if self.span is None:
             self.cursor = max(self.cursor, bounds[1])
         else:
-            self.cursor = max(self.cursor, min(self.cursor + self.opts.span, bounds[1]))
+            self.cursor = max(self.cursor, min(self.cursor + self.span, bounds[1]))
         return {"seq": self.cursor}
 
     def partitions(self, start, end):
         # A restarted query replays its last planned range first; remember it.
         self._advance(end["seq"])
-        files = file_bounds(self.opts.path, self.opts.column, self.footers)
-        return _slices(start["seq"] + 1, end["seq"], self.opts.parts, files) or [EMPTY]
-
-    def read(self, partition):
-        return _read_slice(self.opts.path, self.opts.column, self.names, partition)
+        return self._pieces(start["seq"] + 1, end["seq"]) or [EMPTY]
 
     def commit(self, end):
         # Called on restart with the last committed offset as well.
@@ -217,6 +235,23 @@ class SeqRangeStreamReader(DataSourceStreamReader):
             self.cursor = value
 
 
+class SeqRangeStreamReader(RangeStreamReader):
+    def __init__(self, options, schema):
+        self.opts = _Options(options)
+        self.span = self.opts.span
+        self.names = [f.name for f in schema.fields]
+        self.footers = {}
+
+    def _bounds(self):
+        return order_bounds(self.opts.path, self.opts.column, self.footers)
+
+    def _pieces(self, low, high):
+        return _slices(low, high, self.opts.parts, file_bounds(self.opts.path, self.opts.column, self.footers))
+
+    def read(self, partition):
+        return read_slice(self.opts.path, self.opts.column, self.names, partition, self.opts.where)
+
+
 class SeqRangeDataSource(DataSource):
     """Serve a Parquet table in ranges of its order column, batch or streaming."""
 
@@ -242,38 +277,39 @@ def register(spark) -> None:
     spark.dataSource.register(SeqRangeDataSource)
 
 
-def read_seq_range(spark, path: str, order_column: str = "seq", num_partitions: int = 8, schema=None):
+def read_seq_range(spark, path: str, order_column: str = "seq", num_partitions: int | None = None, schema=None):
     """Batch read of a table through the ``seq_range`` source."""
     register(spark)
     schema = schema or spark.read.parquet(path).schema
-    return (
-        spark.read.format(FORMAT_NAME)
-        .schema(schema)
-        .option("path", path)
-        .option("orderColumn", order_column)
-        .option("numPartitions", str(num_partitions))
-        .load()
-    )
+    reader = spark.read.format(FORMAT_NAME).schema(schema).option("path", path).option("orderColumn", order_column)
+    if num_partitions:
+        reader = reader.option("numPartitions", str(num_partitions))
+    return reader.load()
 
 
 def stream_seq_range(
     spark,
     path: str,
     order_column: str = "seq",
-    num_partitions: int = 8,
+    num_partitions: int | None = None,
     seq_per_batch: int | None = None,
     schema=None,
+    where: Sequence[tuple[str, str, float]] = (),
 ):
-    """Streaming read of a table, one order-column range per micro-batch."""
+    """Streaming read of a table, one order-column range per micro-batch.
+
+    ``where`` holds comparisons such as ``("temperature", ">", 30.0)`` that the
+    source judges itself, so rows that fail are never handed to Spark.  They
+    belong to the returned stream alone.  The source keeps NaN as Spark's own
+    comparison would; any other filter is put on the stream as usual.
+    """
     register(spark)
     schema = schema or spark.read.parquet(path).schema
-    reader = (
-        spark.readStream.format(FORMAT_NAME)
-        .schema(schema)
-        .option("path", path)
-        .option("orderColumn", order_column)
-        .option("numPartitions", str(num_partitions))
-    )
+    reader = spark.readStream.format(FORMAT_NAME).schema(schema).option("path", path).option("orderColumn", order_column)
+    if num_partitions:
+        reader = reader.option("numPartitions", str(num_partitions))
     if seq_per_batch:
         reader = reader.option("seqPerBatch", str(seq_per_batch))
+    if where:
+        reader = reader.option("where", json.dumps([list(w) for w in where]))
     return reader.load()

@@ -50,13 +50,15 @@ class MicroBatchJob:
     table left by the previous batch (``None`` for the first batch).  It
     returns the outputs to write and the new state tables.  A state value may
     also be a function of the written outputs (read back from storage), for
-    state derived from expensive outputs.
+    state derived from expensive outputs.  Outputs are Parquet unless
+    ``formats`` names another format for them.
     """
 
-    def __init__(self, root: str, step: Step, state_names=()):
+    def __init__(self, root: str, step: Step, state_names=(), formats: Mapping[str, str] | None = None):
         self.root = root.rstrip("/")
         self.step = step
         self.state_names = tuple(state_names)
+        self.formats = dict(formats or {})
 
     def output_path(self, name: str) -> str:
         return f"{self.root}/out/{name}"
@@ -110,7 +112,7 @@ class MicroBatchJob:
             written = {}
             for name, df in outputs.items():
                 path = f"{self.output_path(name)}/batch={batch_id}/attempt={attempt}"
-                df.write.parquet(path)
+                df.write.format(self.formats.get(name, "parquet")).save(path)
                 written[name] = path
             for name in self.state_names:
                 state = states[name]
@@ -124,7 +126,7 @@ class MicroBatchJob:
 
     def read_output(self, spark: SparkSession, name: str) -> DataFrame:
         """Everything written to output ``name``: one committed attempt per micro-batch."""
-        rows = spark.read.parquet(self.output_path(name))
+        rows = spark.read.format(self.formats.get(name, "parquet")).load(self.output_path(name))
         chosen = self.chosen_attempts(spark)
         # One row per micro-batch: bounded by the number of batches run.
         return rows.join(F.broadcast(chosen), ["batch", "attempt"]).drop("batch", "attempt")
@@ -196,14 +198,14 @@ def run_append(spark: SparkSession, stream: DataFrame, name: str, restarts: int
     return spark.read.schema(stream.schema).parquet(out)
 
 
-def run_job(spark: SparkSession, stream: DataFrame, job_step, name: str, states=("carry",), restarts: int = 0):
+def run_job(spark: SparkSession, stream: DataFrame, job_step, name: str, states=("carry",), restarts: int = 0, formats=None):
     """Run a stateful stream through a :class:`MicroBatchJob`; return the job.
 
     ``restarts`` stops the query that many times after a micro-batch and
     resumes it from the same checkpoint, then drains the rest.
     """
     root = run_dir(spark, name)
-    job = MicroBatchJob(root, job_step, states)
+    job = MicroBatchJob(root, job_step, states, formats)
     checkpoint = f"{root}/checkpoint"
     for _ in range(restarts):
         stop_after_batch(start_batches(stream, job, checkpoint))

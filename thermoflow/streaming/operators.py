@@ -17,10 +17,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.operators import fold, rolling
+from thermoflow.functions.status import DEFAULT_THRESHOLD, alert_status
+from thermoflow.operators import events, fold, rolling
 from thermoflow.operators.logs import POSITION
-from thermoflow.operators.readings import split_readings
+from thermoflow.operators.readings import reading_text, split_readings
 from thermoflow.operators.state import merge_latest_state
+from thermoflow.sinks import show_labelled
 from thermoflow.sources.kafka import utf8_text
 from thermoflow.sources.text_files import number_lines
 
@@ -81,6 +83,30 @@ def late_rows_step(keys=("sensor_id",), order: str = "seq", time_col: str = "ts_
     return step
 
 
+def status_changes_step(threshold: float = DEFAULT_THRESHOLD, keys=("sensor_id",), order: str = "seq"):
+    """Micro-batch function for alerts only when a key turns high or low; each key's status is carried."""
+
+    def step(batch, states):
+        told = batch.withColumn("status", alert_status("temperature", threshold)).where(F.col("status").isNotNull())
+        prev = states["carry"]
+        out = events.status_changes(told, keys, order, initial=prev)
+        return {"rows": out}, {"carry": rolling.final_state(told, list(keys), events.last_status(order), initial=prev)}
+
+    return step
+
+
+def printed_readings_step(console: bool = True):
+    """Micro-batch function printing every reading as a text line: ``rows``, ``text`` and, a few at a time, the console."""
+
+    def step(batch, states):
+        rows = batch.withColumn("text", reading_text())
+        if console:
+            show_labelled(rows)
+        return {"rows": rows, "text": rows.select("text")}, {}
+
+    return step
+
+
 def running_level_step(baselines: DataFrame, key: str = "sensor_id", order: str = "seq", delta: str = "delta"):
     """Micro-batch function for the running level of level changes."""
     accs = [rolling.Accumulator("_sum", F.col(delta), "sum")]
