@@ -14,7 +14,8 @@ from thermoflow.operators.logs import dedupe_positions, reading_messages
 from thermoflow.operators.ordering import order_lines
 from thermoflow.operators.readings import split_readings, validate_lines
 from thermoflow.plans.sql import good_readings_sql, parsed_lines_sql, running_max_sql
-from thermoflow.session import read_table, table_path
+from thermoflow.session import read_table, run_dir, table_path
+from thermoflow.snapshots import new_run, write_snapshot
 from thermoflow.sources.collections import readings_from_table
 from thermoflow.sources.custom import read_seq_range
 from thermoflow.sources.kafka import message_lines
@@ -86,9 +87,18 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, split_readings(lines, position=POSITION).bad
 
 
+def load_lines(lines: DataFrame, table_path: str, quarantine_path: str, run_id: str | None = None) -> DataFrame:
+    """Write the readings and the quarantine as the newest snapshots of their tables; return the readings."""
+    run_id = run_id or new_run()
+    good, bad = ingest_lines(lines)
+    write_snapshot(bad, quarantine_path, run_id)
+    return write_snapshot(good, table_path, run_id)
+
+
 def ingest_reading_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed readings table bulk-loaded from reading lines."""
-    return ingest_lines(reading_lines(spark, tables_dir))[0]
+    """The typed readings table bulk-loaded from reading lines, bad lines in a table of their own."""
+    root = run_dir(spark, "ingest_reading_files")
+    return load_lines(reading_lines(spark, tables_dir), f"{root}/readings", f"{root}/quarantine")
 
 
 INGEST_READING_FILES_SQL = f"""

@@ -22,12 +22,11 @@ from thermoflow.operators import rolling
 from thermoflow.operators.ordering import order_lines
 from thermoflow.operators.readings import parse_readings, reading_text, require_readings, split_readings, tuple_text
 from thermoflow.operators.routing import select_tags
-from thermoflow.plans.ingest import ingest_lines
+from thermoflow.plans.ingest import load_lines
 from thermoflow.plans.lines import LINE_LENGTH_SQL, TOKENIZE_SQL
 from thermoflow.plans.sql import good_readings_sql, java_text_sql, reading_text_sql, running_max_sql, status_sql
 from thermoflow.session import read_table, run_dir
 from thermoflow.sinks import write_text
-from thermoflow.snapshots import new_run, write_snapshot
 from thermoflow.sources.collections import from_values
 from thermoflow.sources.text_files import read_lines
 
@@ -322,10 +321,7 @@ def ingest_reading_files(
     the same rows; it never appends to or deletes an earlier one, so the
     current table is the snapshot of the latest run (:func:`thermoflow.snapshots.latest_snapshot`).
     """
-    run_id = run_id or new_run()
-    good, bad = ingest_lines(read_lines(spark, input_dir))
-    write_snapshot(bad, quarantine_path, run_id)
-    return write_snapshot(good, table_path, run_id)
+    return load_lines(read_lines(spark, input_dir), table_path, quarantine_path, run_id)
 
 
 def late_readings_job(readings: DataFrame, out_dir: str) -> DataFrame:
