@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from thermoflow.cli import main
-from thermoflow.sinks import fan_out, show_labelled, write_labelled
+from thermoflow.sinks import fan_out, show_labelled, start_console, write_labelled
 from thermoflow.snapshots import latest_snapshot
 from thermoflow.sources.kafka import kafka_options, message_lines, topic_lines
 
@@ -83,3 +83,14 @@ def test_kafka_options_and_decoding(spark):
     lines = {r["offset"]: r["line"] for r in message_lines(msgs).collect()}
     assert lines == {1: "a��b", 2: None, 3: "ok"}
     assert [r["offset"] for r in topic_lines(msgs, "notes.text").orderBy(F.col("offset")).collect()] == [1]
+
+
+def test_stream_to_console(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("made-up line\n")
+    query = start_console(spark.readStream.text(str(tmp_path)), label="note", text_col="value")
+    query.processAllAvailable()
+    query.stop()
+    assert query.exception() is None
+    # The JVM prints by itself, so the test asks the query what went where.
+    printed = [p for p in query.recentProgress if p.numInputRows]
+    assert sum(p.numInputRows for p in printed) == 1 and "ConsoleTable" in printed[0].sink.description

@@ -130,7 +130,7 @@ def test_seq_range_source_reads_every_row_once(spark, tmp_path, parts):
     assert normalize(tuple(r) for r in got.collect()) == normalize(rows)
 
 
-def test_user_function_supplies_any_number_of_rows(spark, capfd):
+def test_user_function_supplies_any_number_of_rows(spark):
     # A made-up device: every third position has no reading, the others have as many as the remainder says.
     def supply(low, high):
         for position in range(low, high + 1):

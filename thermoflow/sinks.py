@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from thermoflow.functions.text import with_label
 
@@ -38,6 +39,12 @@ def show_labelled(df: DataFrame, label: str | None = None, text_col: str = "text
     labelled(df, text_col, label).show(n, truncate=False)
 
 
+def start_console(stream: DataFrame, label: str | None = None, text_col: str = "text", n: int = 20) -> StreamingQuery:
+    """Print up to ``n`` labelled lines of every micro-batch of a stream to the console, until stopped."""
+    writer = labelled(stream, text_col, label).writeStream.format("console")
+    return writer.option("numRows", n).option("truncate", "false").start()
+
+
 def fan_out(source: DataFrame, branches: Mapping[str, Callable[[DataFrame], DataFrame]], root: str) -> dict[str, str]:
     """Feed several branches from one read of ``source``, each to its own folder.
 
