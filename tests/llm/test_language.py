@@ -1,5 +1,9 @@
 """Language identification: held-out accuracy and odd rows."""
 
+import base64
+import random
+import string
+
 import pyarrow.parquet as pq
 
 from thermoflow.llm.language import fit_languages, identify_language, language_query
@@ -29,3 +33,16 @@ def test_odd_rows(spark):
     nothing = fit_languages(df.limit(0), lang="score")
     assert {r.lang_pred for r in identify_language(df, nothing).collect()} == {"und"}
     assert identify_language(df.limit(0), model).count() == 0
+
+
+def test_rejects_unknown_languages_and_noise(spark, sf001):
+    """Texts of normal length in no fitted language; the noise is made up for the test."""
+    rng = random.Random(3)
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. "
+    texts = {"short": finnish, "long": finnish * 100}
+    for n in (200, 2000, 8000):
+        texts[f"letters {n}"] = "".join(rng.choices(string.ascii_lowercase + "     ", k=n))
+        texts[f"base64 {n}"] = base64.b64encode(rng.randbytes(n)).decode()
+    model = fit_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
+    df = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert [r.doc_id for r in identify_language(df, model).where("NOT rejected").collect()] == []

@@ -5,7 +5,8 @@ square root of the count and the inverse document frequency, at length one.
 Each language has several centroids, so that prose, lists and short notes of
 one language need not share one mean.  A text gets the language of the centroid
 with the highest cosine, and is rejected when even that one is farther away
-than texts of that language ever were in training.
+than texts of that language are when cut to about the same length: a few letters
+are never very similar to a whole language, a page of it always is.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ FEATURES = 4096
 SAMPLE = 400
 """Labelled texts per language that the centroids are fitted on, about."""
 CENTROIDS = 4
-MARGIN = 5
-"""How many times less similar than any text it was fitted on a text may be; very short notes need the room."""
+LENGTHS = 2 ** np.arange(11)
+"""Numbers of letter triples that similarity is judged at; a text is held to the longest that it reaches."""
+UNUSUAL = 0.01
+"""Share of a language's labelled texts, the least similar ones, that does not decide what it accepts."""
+MARGIN = 1.6
+"""How many times less similar than the rest of them a text may be."""
 UNKNOWN = "und"
 
 
@@ -42,8 +47,8 @@ _LETTERS = _letters()
 """Bytes as features see them: lower case, and every other ASCII character a space."""
 
 
-def _counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Counts of hashed byte triples, one row per text."""
+def _counts(data: np.ndarray, offsets: np.ndarray, most: int | None = None) -> np.ndarray:
+    """Counts of hashed byte triples, one row per text; of its first ``most`` triples if given."""
     n = len(offsets) - 1
     if len(data) < 3:
         return np.zeros((n, FEATURES), np.float32)
@@ -52,7 +57,11 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     triple = (triple ^ (triple >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(20)
     text = np.repeat(np.arange(n), np.diff(offsets))
     inside = (text[:-2] == text[2:]) & ((b[:-2] != 32) | (b[1:-1] != 32))
-    cells = text[:-2][inside] * FEATURES + triple[inside]
+    text, triple = text[:-2][inside], triple[inside]
+    if most is not None:
+        early = np.arange(len(text)) - np.searchsorted(text, np.arange(n))[text] < most
+        text, triple = text[early], triple[early]
+    cells = text * FEATURES + triple
     return np.bincount(cells, minlength=n * FEATURES).reshape(n, FEATURES).astype(np.float32)
 
 
@@ -63,7 +72,7 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids, the language of each, the least cosine each accepts, and the features' weights."""
+    """Centroids, the language of each, the least cosine each accepts at each length, and the features' weights."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -71,6 +80,24 @@ class LanguageModel:
     accepts: np.ndarray
 
 
+def _length(counts: np.ndarray) -> np.ndarray:
+    """Index of the longest of ``LENGTHS`` that each text reaches; -1 without any triple."""
+    return np.searchsorted(LENGTHS, counts.sum(axis=1), side="right") - 1
+
+
+def _accepted(cosines: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The least cosine one language accepts at each length, from its texts cut to those lengths.
+
+    A length that fewer than a tenth of the texts reach is judged like the one before it.
+    """
+    least = np.zeros(len(LENGTHS), np.float32)
+    for i in range(len(LENGTHS)):
+        own = cosines[lengths == i]
+        enough = len(own) > 0 and len(own) >= (lengths == 0).sum() / 10
+        least[i] = np.quantile(own, UNUSUAL, method="lower") / MARGIN if enough else least[max(i - 1, 0)]
+    return least
+
+
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     """Centroids of length one by k-means on cosine, started from evenly spread members."""
     nearness = vectors @ vectors.mean(axis=0)
@@ -110,7 +137,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
 
     sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel(idf, np.zeros((0, FEATURES), np.float32), [], np.zeros(0, np.float32))
+        return LanguageModel(idf, np.zeros((0, FEATURES), np.float32), [], np.zeros((0, len(LENGTHS)), np.float32))
     share = F.lit(0.0)
     for name, size in sizes.items():
         share = F.when(F.col("lang") == name, min(1.0, sample / size)).otherwise(share)
@@ -127,15 +154,30 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     fitted = drawn.mapInArrow(vectors, "vector binary, lang string").toArrow()
     matrix = np.frombuffer(b"".join(fitted["vector"].to_pylist()), np.float32).reshape(-1, FEATURES)
     langs = np.array(fitted["lang"].to_pylist(), dtype=object)
-    centroids, names, accepts = [], [], []
+    centroids = {}
     for name in sorted(set(langs)):
         own = matrix[langs == name]
         own = own[np.lexsort(own[:, :8].T)]  # rows come in any order; the centroids must not depend on it
-        centres = _clusters(own, min(CENTROIDS, len(own)))
-        centroids.append(centres)
-        names += [name] * len(centres)
-        accepts += [float((own @ centres.T).max(axis=1).min()) / MARGIN] * len(centres)
-    return LanguageModel(idf, np.concatenate(centroids).astype(np.float32), names, np.array(accepts, np.float32))
+        centroids[name] = _clusters(own, min(CENTROIDS, len(own))).astype(np.float32)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in slices(batch.column(0)):
+                langs = batch.column(1).slice(first, len(offsets) - 1)
+                reached = _length(_counts(data, offsets))
+                for i, most in enumerate(LENGTHS):
+                    near = _vectors(_counts(data, offsets, int(most)), idf)
+                    own = [float((v @ centroids[x].T).max()) for v, x in zip(near, langs.to_pylist(), strict=True)]
+                    rows = pa.RecordBatch.from_arrays(
+                        [langs, pa.array(np.full(len(own), i), pa.int32()), pa.array(own, pa.float64())], ["lang", "length", "cosine"]
+                    )
+                    yield rows.filter(pa.array(reached >= i))
+
+    judged = drawn.mapInArrow(cut, "lang string, length int, cosine double").toArrow()
+    of, lengths, cosines = (judged[c].to_numpy() for c in judged.column_names)
+    accepts = [_accepted(cosines[of == x], lengths[of == x]) for x, centres in centroids.items() for _ in centres]
+    names = [x for x, centres in centroids.items() for _ in centres]
+    return LanguageModel(idf, np.concatenate(list(centroids.values())), names, np.stack(accepts))
 
 
 def identify_language(
@@ -145,7 +187,7 @@ def identify_language(
 
     A null text or one without any letter is ``und`` with score 0 and
     rejected.  A text that is farther from its centroid than the model accepts
-    keeps the nearest language but is rejected.  Equally near centroids go to
+    at its length keeps the nearest language but is rejected.  Equally near centroids go to
     the first language in order.  Existing columns of the added names are replaced.
     """
     added = [lang, score, "rejected"]
@@ -156,15 +198,18 @@ def identify_language(
         for batch in batches:
             cosine = np.zeros(batch.num_rows)
             nearest = np.full(batch.num_rows, -1)
+            least = np.zeros(batch.num_rows)
             if model.languages:
                 for first, data, offsets in slices(batch.column(columns.index(text))):
-                    near = _vectors(_counts(data, offsets), model.idf) @ model.centroids.T
-                    nearest[first : first + len(near)] = near.argmax(axis=1)
-                    cosine[first : first + len(near)] = near.max(axis=1)
+                    counts = _counts(data, offsets)
+                    near = _vectors(counts, model.idf) @ model.centroids.T
+                    these = slice(first, first + len(near))
+                    nearest[these], cosine[these] = near.argmax(axis=1), near.max(axis=1)
+                    least[these] = model.accepts[nearest[these], np.maximum(_length(counts), 0)]
             known = np.asarray(batch.column(len(columns)).to_numpy(zero_copy_only=False), bool) & (nearest >= 0)
             names = [model.languages[i] if k else UNKNOWN for i, k in zip(nearest, known, strict=True)]
             cosine = np.where(known, np.clip(cosine, 0, 1), 0.0)
-            rejected = ~known | (cosine < np.append(model.accepts, 0)[nearest])
+            rejected = ~known | (cosine < least)
             arrays = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(cosine), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*columns, *added])
 
