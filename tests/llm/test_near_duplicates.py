@@ -62,6 +62,17 @@ def test_large_cluster_in_blocks(spark, monkeypatch):
     assert join_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_few_long_texts_leave_blocks_empty(spark, monkeypatch):
+    """However the few texts of a cluster fall into its blocks, each link counts once; the texts are made up for the test."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", 100)
+    texts = {}
+    for pair in range(12):
+        words = [f"p{pair}w{i}" for i in range(120)]
+        texts |= {2 * pair: " ".join(words), 2 * pair + 1: " ".join([*words, "more"])}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {(r.doc_id, r.class_id, r.n_links) for r in join_near_duplicates(df).collect()} == _expected(texts)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(50, 45), (45, 60), (70, 70), (None, 3), (90, 80), (90, 80)]
     df = spark.createDataFrame(edges, "a long, b long")

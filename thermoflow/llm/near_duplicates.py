@@ -110,10 +110,11 @@ def _similar(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle: int,
 def _compare(members: pa.Table, shingle: int, threshold: float) -> list[np.ndarray]:
     """Compare one cluster's texts of one pair of blocks: id, least linked id, links to texts and to documents."""
     ids, copies = members["id"].to_numpy(), members["copies"].to_numpy()
-    block = members["block"].to_numpy()
-    one = block.min() == block.max()
-    left = np.arange(len(ids)) if one else np.flatnonzero(block == block.min())
-    right = left if one else np.flatnonzero(block == block.max())
+    block, other = members["block"].to_numpy(), members["other"].to_numpy()
+    one = block[0] == other[0]
+    left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
+    if not len(left) or not len(right):  # a block without texts; the other one's own links are counted in its own pair
+        return [ids, ids, np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)]
     similar = _similar(members["text"].combine_chunks(), left, right, shingle, threshold)
     if one:
         np.fill_diagonal(similar, False)
@@ -191,7 +192,7 @@ def join_near_duplicates(
         ]
         return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], names=["id", "root", "texts", "documents"])
 
-    columns = ["id", "component", "block", "copies", "text"]
+    columns = ["id", "component", "block", "other", "copies", "text"]
     compared = staged(
         dealt.select(*columns, "pack", "pair")
         .groupBy("pack", "pair")
