@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow.parquet as pq
 
+from thermoflow.llm import repeated_passages
 from thermoflow.llm.repeated_passages import common_prefix_classes, remove_repeats, repeated_passages_query
 
 
@@ -40,6 +41,28 @@ def test_small_texts(spark):
     assert remove_repeats(df.limit(0)).count() == 0
 
 
+def test_common_passage_in_different_surroundings(spark, monkeypatch):
+    """No sort takes in all stretches around a passage that most texts hold, and the result is the same."""
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 2_000)
+    rng = random.Random(4)
+    common = "".join(rng.choices("abcdé ", k=70))
+    texts = {i: "".join(rng.choices("xyzü ", k=60)) + common + "".join(rng.choices("xyz ", k=60)) for i in range(300)}
+    texts |= {300: "a" * 3000, 301: "b" + "a" * 2000, 302: texts[7], 303: texts[7][20:150] + "!"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sorted_bytes = spark.sparkContext.accumulator(0)
+    compare = repeated_passages._compare
+
+    def counted(batches):
+        for batch in batches:
+            sorted_bytes.add(batch["bytes"].nbytes)
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(repeated_passages, "_compare", counted)
+    rows = remove_repeats(df).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == _expected(texts)
+    assert sorted_bytes.value < 10_000
+
+
 def test_common_prefixes():
     text = np.frombuffer(b"banana\0ananas\0nab\0", np.uint8)
     order, interval = common_prefix_classes(text, 3)

@@ -7,12 +7,15 @@ one stretch; stretches that are equal as a whole are settled by comparing
 hashes.  What is left, the stretches at the ends of copied text, is settled
 exactly on a Burrows-Wheeler transform: intervals of suffixes are extended
 backward one byte at a time, all at once, which yields common prefixes by
-increasing length and stops at the passage length.
+increasing length and stops at the passage length.  Where very many stretches
+share a hash, as around a passage that stands in different surroundings all over
+the corpus, they are cut into single passages, which meet by their own hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm.arrays import mix, powers, random_words, slices
+from thermoflow.llm.arrays import SLICE_BYTES, mix, powers, random_words, slices
 from thermoflow.llm.components import staged
 from thermoflow.session import read_table
 
@@ -29,6 +32,8 @@ _RUN = 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 PARTITION_BYTES = 16_000_000
+GROUP_BYTES = 4_000_000
+"""Open stretches that share a hash are sorted together up to this size."""
 _STRETCH = "key long, least long, content long, id long, start int, n int, copied boolean"
 
 
@@ -92,14 +97,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell copied stretches from open ones, which share their hash with an earlier document's different stretch."""
+def _settle(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Tell copied stretches from open ones, which share their hash with an earlier document's different stretch.
+
+    Open stretches are ``large`` when those of their hash have more than ``most`` bytes.
+    """
     table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
     if table is None:
         return
     column = lambda name: table[name].to_numpy()
     known = table.filter(table["copied"]).select(["id", "start", "n", "least", "copied"])
-    yield from known.to_batches()
+    yield from known.append_column("large", pa.array(np.zeros(len(known), bool))).to_batches()
     table = table.filter(pc.invert(table["copied"]))
     if not len(table):
         return
@@ -110,8 +118,11 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = np.diff(np.append(group, len(ids)))
     several = np.repeat(np.minimum.reduceat(ids, group) < np.maximum.reduceat(earliest, group), size)
     kept = np.flatnonzero(copied | several)
+    opened = np.where(several & ~copied, column("n")[order].astype(np.int64) + LENGTH, 0)
+    large = np.repeat(np.add.reduceat(opened, group) > most, size) & ~copied
     settled = table.select(["id", "start", "n", "least"]).take(pa.array(order[kept]))
-    yield from settled.append_column("copied", pa.array(copied[kept])).to_batches()
+    settled = settled.append_column("copied", pa.array(copied[kept]))
+    yield from settled.append_column("large", pa.array(large[kept])).to_batches()
 
 
 def common_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,6 +194,31 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, names=["id", "start", "n"])
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes of every passage of the stretches, with its text and start."""
+    places = [*range(0, LENGTH - 8, 8), LENGTH - 8]
+    salts = random_words(2 * len(places), 67).reshape(2, -1)
+    for batch in batches:
+        sizes = pc.binary_length(batch["bytes"]).to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes)
+        first = 0
+        while first < len(sizes):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + SLICE_BYTES, side="right")))
+            part = batch.slice(first, last - first)
+            eight = np.frombuffer(b"".join(part["bytes"].to_pylist()), np.uint8).astype(np.uint64)
+            for step in (1, 2, 4):
+                eight = eight[:-step] | (eight[step:] << np.uint64(8 * step))
+            count = sizes[first:last] - LENGTH + 1
+            row = np.repeat(np.arange(last - first), count)
+            place = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+            at = (ends[first:last] - sizes[first:last] - ends[first] + sizes[first])[row] + place
+            high, low = (mix(sum(mix(eight[at + j] + salt) for j, salt in zip(places, own, strict=True))) for own in salts)
+            start = part["start"].to_numpy()[row] + place
+            arrays = [pa.array(high.view(np.int64)), pa.array(low.view(np.int64)), part["id"].take(pa.array(row))]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(start, pa.int32())], names=["high", "low", "id", "start"])
+            first = last
+
+
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, spans, sizes = [], [], [], []
@@ -217,20 +253,33 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     size = whole.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PARTITION_BYTES
     stretches = whole.where(F.octet_length("text") >= LENGTH).mapInArrow(_cut, _STRETCH)
+    settle = partial(_settle, most=GROUP_BYTES)
     settled = staged(
-        stretches.repartition(parts, "key").mapInArrow(_settle, "id long, start int, n int, least long, copied boolean"),
+        stretches.repartition(parts, "key").mapInArrow(
+            settle, "id long, start int, n int, least long, copied boolean, large boolean"
+        ),
         name,
     )
     # These tables grow with the corpus, so they are never broadcast.
     run = F.struct("start", "n")
-    unsettled = settled.where("NOT copied").groupBy("id").agg(F.collect_list(F.struct("start", "n", "least")).alias("open"))
-    strings = (
-        whole.join(unsettled.hint("merge"), "id")
-        .select("id", F.encode("text", "UTF-8").alias("bytes"), F.explode("open").alias("open"))
-        .select("id", "open.*", "bytes")
-        .select("id", "start", "least", F.expr(f"substring(bytes, start + 1, n + {LENGTH - 1})").alias("bytes"))
-    )
-    compared = strings.repartition(parts, "least").mapInArrow(_compare, "id long, start int, n int")
+
+    def strings(stretches: DataFrame) -> DataFrame:
+        unsettled = stretches.groupBy("id").agg(F.collect_list(F.struct("start", "n", "least")).alias("open"))
+        return (
+            whole.join(unsettled.hint("merge"), "id")
+            .select("id", F.encode("text", "UTF-8").alias("bytes"), F.explode("open").alias("open"))
+            .select("id", "open.*", "bytes")
+            .select("id", "start", "least", F.expr(f"substring(bytes, start + 1, n + {LENGTH - 1})").alias("bytes"))
+        )
+
+    small = strings(settled.where("NOT copied AND NOT large"))
+    compared = small.repartition(parts, "least").mapInArrow(_compare, "id long, start int, n int")
+    large = settled.where("large")
+    if not large.isEmpty():
+        passages = staged(strings(large).mapInArrow(_passages, "high long, low long, id long, start int"), name)
+        earliest = passages.groupBy("high", "low").agg(F.min("id").alias("earliest"))
+        copies = passages.join(earliest.hint("merge"), ["high", "low"]).where("id > earliest")
+        compared = compared.union(copies.select("id", "start", F.lit(1).alias("n")))
     runs = settled.where("copied").select("id", "start", "n").union(compared).groupBy("id").agg(F.collect_list(run).alias("runs"))
     marked = whole.join(runs.hint("merge"), "id", "left").select("id", "text", "runs")
     return marked.mapInArrow(
