@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.llm.components import staged
 from thermoflow.llm.decontamination import drop_leaks
 from thermoflow.llm.language import fit_languages, identify_language
 from thermoflow.llm.mixing import mixed_documents
@@ -26,9 +27,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    first = join_near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first.hint("merge"), "doc_id", "left_semi")  # as many as documents: never broadcast
+    """Keep one row of every group of near duplicates: the one with the least id, without an id only if none has one.
+
+    Rows are told apart by a number of their own, since ids may be missing or repeated.
+    """
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "corpus-rows")
+    classes = join_near_duplicates(rows, "__row").select("__row", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    # As many as documents: never broadcast.
+    ranked = rows.select("__row", "doc_id").join(classes.hint("merge"), "__row").groupBy("class_id").agg(F.min(order).alias("first"))
+    return rows.join(ranked.select("first.__row").hint("merge"), "__row", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,3 +21,15 @@ def test_empty_documents(spark, odd, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, odd)
     assert docs.count() == 0
+
+
+def test_repeated_and_missing_ids(spark, odd):
+    """One row of every text stays, with an id if any of its rows has one; the texts are made up for the test."""
+    texts = [" ".join(f"d{i}w{j}" for j in range(30)) for i in range(9)]
+    rows = [(i, texts[i]) for i in range(7)] + [(2, texts[2])] * 3 + [(None, texts[3])] * 2 + [(None, texts[7]), (None, texts[8])]
+    rows += [(5, " ".join(f"other{j}" for j in range(30)))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(spark, docs, odd)
+    found = [(r.doc_id, r.text) for r in docs.where("copy = 1").collect()]
+    assert sorted(found, key=str) == sorted([*enumerate(texts[:7]), (None, texts[7]), (None, texts[8]), rows[-1]], key=str)

@@ -82,16 +82,19 @@ def mix_sources(
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
     seed: int = 0,
+    row: str | None = None,
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns ``key``, ``size`` (words; null text: 0), ``source_size``,
     ``target`` and ``taken``, which counts repeats.  No document is taken more
     than ``repeats`` times over.  Every input row gives one row; a null source is a
-    source of its own; runs with the same seed agree.
+    source of its own; runs with the same seed agree.  Where keys may be missing
+    or repeated, ``row`` names a column that tells the rows apart and is returned too.
     """
     counted = docs.select(
         F.col(key).alias("id"),
+        *([F.col(row).alias("row"), F.xxhash64(text).alias("content")] if row else []),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
@@ -106,11 +109,15 @@ def mix_sources(
         "mixing",
     )
     quotas = apportion(targets, "all", "name", "target", "seats", "quota").drop("all")
-    drawn = F.xxhash64(F.lit(seed), "id")
+
+    def draw(seed: int) -> Column:
+        by_id = F.xxhash64(F.lit(seed), "id")
+        return F.when(F.col("id").isNull(), F.xxhash64(F.lit(seed), "content")).otherwise(by_id) if row else by_id
+
     dealt = (
         sized.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
         .join(targets.select("name", "source_size", "target", "shards"), "name")
-        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.greatest("shards", F.lit(1))).cast("int"))
+        .withColumn("shard", F.pmod(draw(seed + 1), F.greatest("shards", F.lit(1))).cast("int"))
     )
     shards = dealt.groupBy("name", "shard").agg(F.sum("size").alias("shard_size")).join(quotas, "name", "left")
     shard_quotas = apportion(shards, "name", "shard", "shard_size", "quota")
@@ -118,26 +125,28 @@ def mix_sources(
         "name", "shard", "shard_size", F.coalesce("blocks", F.lit(0)).alias("blocks")
     )
 
-    line = Window.partitionBy("name", "shard").orderBy(drawn, "id")
+    line = Window.partitionBy("name", "shard").orderBy(draw(seed), "id", *(["content", "row"] if row else []))
     placed = dealt.withColumn("start", F.sum("size").over(line) - F.col("size")).join(shards, ["name", "shard"])
     words = F.least(F.col("blocks") * block_words, F.col("shard_size") * repeats)
     full = F.when(F.col("shard_size") > 0, F.floor(words / F.col("shard_size"))).otherwise(0)
     front = words - full * F.col("shard_size")
     once_more = F.greatest(F.lit(0), F.least("size", front - F.col("start")))
     taken = (full * F.col("size") + once_more).cast("long")
-    return placed.select(F.col("id").alias(key), "size", "source_size", "target", taken.alias("taken"))
+    rows = [F.col("row").alias(row)] if row else []
+    return placed.select(F.col("id").alias(key), *rows, "size", "source_size", "target", taken.alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mix itself: every document once for each time it is taken, with all its columns and ``copy`` from 1.
 
     The last copy of a document that is taken in part holds its first words
-    alone, up to that part.  Documents of which nothing is taken are left out;
-    ``key`` must be unique.
+    alone, up to that part.  Documents of which nothing is taken are left out.
+    Rows with a missing or repeated ``key`` are documents of their own.
     """
-    taken = mix_sources(docs, key, text, source, **options).where(F.col("taken") > 0)
-    shares = taken.select(key, F.col("size").alias("__size"), F.col("taken").alias("__taken"))
-    mixed = docs.drop("copy").join(shares.hint("merge"), key)  # as many as documents: never broadcast
+    rows = staged(docs.drop("copy").withColumn("__row", F.monotonically_increasing_id()), "mixing")
+    taken = mix_sources(rows, key, text, source, row="__row", **options).where(F.col("taken") > 0)
+    shares = taken.select("__row", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    mixed = rows.join(shares.hint("merge"), "__row")  # as many as documents: never broadcast
     copies = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))))
     words = F.least("__size", F.col("__taken") - (F.col("copy") - 1) * F.col("__size")).cast("int")
 
