@@ -81,7 +81,9 @@ def _descend(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
     for level in range(len(levels) - 1, -1, -1):
         nodes, width = levels[level], FAN**level
         known = nodes.where(F.col("leaves") <= width).where(F.col("leaves") > width // FAN).join(roots.hint("merge"), "tree")
-        if above is not None:
+        if above is not None and level == 0:
+            known = known.select(*above.columns).unionByName(above)  # parents hold their leaves whole
+        elif above is not None:
             # Ancestors: intervals that hold the node's, looked up in the bucket that both fall into.
             inside = (
                 (F.col("n.tree") == F.col("a.tree"))
