@@ -136,30 +136,76 @@ def common_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np
     for step in (1, 2, 4):
         key = (key[:-step] << np.uint64(8 * step)) | key[step:]
     step = 8
-    while True:  # sort by twice as many symbols each time, until all suffixes differ
+    while True:  # sort by twice as many symbols each time, as far as matters here or until all suffixes differ
         order = np.argsort(key)
         ranked = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate(([False], ranked[1:] != ranked[:-1])))
-        if rank[order[-1]] == n - 1:
+        if step >= length or rank[order[-1]] == n - 1:
             break
         key = rank * (n + 1)
         key[:-step] += rank[step:] + 1
         step *= 2
+    place = np.empty(n, np.int32)
+    place[order] = np.arange(n, dtype=np.int32)
     # Where the suffix without its first symbol stands: the step that undoes one backward extension.
-    shorter = rank[np.minimum(order + 1, n - 1)].astype(np.int32)
+    shorter = place[np.minimum(order + 1, n - 1)]
     first = text[order]
-    differs = np.concatenate(([True], (first[1:] != first[:-1]) | (first[1:] == 0)))
-    interval = np.zeros(n, np.int32)
+    interval = np.zeros(n, np.int32)  # each is named by where it starts
+    shared = np.arange(n, dtype=np.int32)
     for _ in range(length):
         # Extending every interval backward: suffixes stay together if their first symbols and the rest's intervals agree.
-        rest = interval[shorter]
-        new = differs.copy()
-        new[1:] |= rest[1:] != rest[:-1]
-        interval = np.cumsum(new, dtype=np.int32)
+        symbol, rest = first[shared], interval[shorter[shared]]
+        new = np.ones(len(shared) + 1, bool)
+        new[1:-1] = (symbol[1:] != symbol[:-1]) | (symbol[1:] == 0) | (rest[1:] != rest[:-1])
+        starts = np.flatnonzero(new)
+        interval[shared] = np.repeat(shared[starts[:-1]], np.diff(starts))
+        shared = shared[~(new[:-1] & new[1:])]  # a suffix alone in its interval stays alone
     return order, interval
 
 
+_CONTEXTS = ((0, 26), (9, 18), (17, 9), (26, 0))
+"""Bytes left and right of a 16-byte run; every 50-byte passage with the run holds one of them whole."""
+
+
+def _may_match(text: np.ndarray, begins: np.ndarray, ends: np.ndarray, least: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which stretches may share a passage with one of another document that has the same least run.
+
+    A shared passage has the run and one of its contexts in common.  A stretch
+    that holds its run more than once, or none as hashed, has no fixed place for
+    contexts; then all stretches of that run are kept.
+    """
+    eight = text.astype(np.uint64)
+    for step in (1, 2, 4):
+        eight = eight[:-step] | (eight[step:] << np.uint64(8 * step))
+    one, two = random_words(2, 61)
+    row = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(text))))[: len(eight) - 8]
+    at = np.flatnonzero(mix(eight[:-8] * one + eight[8:] * two) == least.view(np.uint64)[row])
+    at = at[at + _RUN <= ends[row[at]]]
+    found = np.bincount(row[at], minlength=len(begins))
+    run = np.zeros(len(begins), np.int64)
+    run[row[at]] = at
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * powers(_BASE, len(text)), dtype=np.uint64)))
+    back = powers(_INVERSE, len(text) + 1)
+    kept = np.isin(least, least[found != 1])
+    for left, right in _CONTEXTS:
+        start, stop = run - left, run + _RUN + right
+        own = np.flatnonzero((found == 1) & (start >= begins) & (stop <= ends))
+        context = mix((sums[stop[own]] - sums[start[own]]) * back[start[own]]) ^ least[own].view(np.uint64)
+        order = np.argsort(context, kind="stable")
+        groups = np.flatnonzero(np.concatenate(([True], np.diff(context[order]) != 0))) if len(own) else np.zeros(0, np.int64)
+        if len(groups):
+            of = ids[own][order]
+            several = np.minimum.reduceat(of, groups) < np.maximum.reduceat(of, groups)
+            kept[own[order[np.repeat(several, np.diff(np.append(groups, len(own))))]]] = True
+    return kept
+
+
+def _joined(part: pa.Table) -> np.ndarray:
+    """The part's stretches as one text; zeros end them, and UTF-8 has no byte 255 to confuse a text's own zeros with."""
+    return np.frombuffer(b"\0".join(b.replace(b"\0", b"\xff") for b in part["bytes"].to_pylist()) + b"\0", np.uint8)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages of open stretches that also start in an earlier document, as runs of starts."""
     rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
@@ -176,9 +222,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = int(fits[-1] if len(fits) else ends[ends > first][0])
         part = rows.slice(first, last - first)
         first = last
-        # Zeros end the strings; UTF-8 has no byte 255 to confuse a text's own zeros with.
-        joined = b"\0".join(b.replace(b"\0", b"\xff") for b in part["bytes"].to_pylist()) + b"\0"
-        text = np.frombuffer(joined, np.uint8)
+        text = _joined(part)
+        ends_at = np.flatnonzero(text == 0)
+        begins = np.concatenate(([0], ends_at[:-1] + 1))
+        part = part.filter(pa.array(_may_match(text, begins, ends_at, part["least"].to_numpy(), part["id"].to_numpy())))
+        if not len(part):
+            continue
+        text = _joined(part)
         order, interval = common_prefix_classes(text, LENGTH)
         row = np.concatenate(([0], np.cumsum(text[:-1] == 0)))
         ids = part["id"].to_numpy()[row]
