@@ -62,7 +62,10 @@ def test_mixed_texts_and_shards(spark):
     assert abs(sum(r.taken for r in hot) - hot[0].target) <= 0.02 * hot[0].target
     words = {}
     for r in mixed_documents(df, **options).collect():
-        assert rows[r.doc_id][1].startswith(r.text) and r.target == "x"
+        assert rows[r.doc_id][1] == r.text and r.target == "x"
         words[r.doc_id] = words.get(r.doc_id, 0) + len(r.text.split())
-    assert words == {i: r.taken for i, r in taken.items() if r.taken}
+    assert all(abs(words.get(i, 0) - r.taken) <= r.size / 2 for i, r in taken.items())
+    for source in ("hot", "s0", "s3"):
+        own = [r for r in taken.values() if rows[r.doc_id][2] == source]
+        assert sum(words.get(r.doc_id, 0) for r in own) == pytest.approx(own[0].target, rel=0.05, abs=300)
     assert mix_sources(df.limit(0)).count() == 0

@@ -139,23 +139,17 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mix itself: every document once for each time it is taken, with all its columns and ``copy`` from 1.
 
-    The last copy of a document that is taken in part holds its first words
-    alone, up to that part.  Documents of which nothing is taken are left out.
-    Rows with a missing or repeated ``key`` are documents of their own.
+    Texts stay whole: a document at the edge of a quota, taken in part, is rounded
+    to a whole copy or none, whichever is nearer.  ``mix_sources`` has the exact
+    words.  Documents of which no copy is taken are left out.  Rows with a missing
+    or repeated ``key`` are documents of their own.
     """
     rows = staged(docs.drop("copy").withColumn("__row", F.monotonically_increasing_id()), "mixing")
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
     taken = mix_sources(rows, key, text, source, row="__row", **options).where(F.col("taken") > 0)
-    shares = taken.select("__row", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
-    mixed = rows.join(shares.hint("merge"), "__row")  # as many as documents: never broadcast
-    copies = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))))
-    words = F.least("__size", F.col("__taken") - (F.col("copy") - 1) * F.col("__size")).cast("int")
-
-    def first_words(count: Column) -> Column:
-        pieces = F.regexp_extract_all(text, F.lit(rf"(?:^[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-        return F.array_join(F.slice(pieces, F.lit(1), count), "")
-
-    part = F.when(words < F.col("__size"), first_words(words)).otherwise(F.col(text))
-    return copies.withColumn(text, part).select(*docs.drop("copy").columns, "copy")
+    copies = taken.select("__row", times.alias("__times")).where(F.col("__times") > 0)
+    mixed = rows.join(copies.hint("merge"), "__row")  # as many as documents: never broadcast
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.drop("copy").columns, "copy")
 
 
 def mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
