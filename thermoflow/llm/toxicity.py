@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from thermoflow.llm.arrays import WORD_BYTE, mix, per_text, random_words, slices
 from thermoflow.session import read_table
 
+LABELLED = 10_000
+"""Labelled rows of each label that are looked up among the documents, about."""
 SAMPLE = 900
-"""Texts of each label that the field is fitted on, about; how often features occur is counted over all labelled texts."""
+"""Texts of each label that the field is fitted on, about; how often features occur is counted over all texts given."""
 LONGEST = 40_000
 """Bytes of the longest text that the field is fitted on; texts of any length are scored."""
 FEATURE_BITS = 18
@@ -169,6 +171,17 @@ def _fit_score(found: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(max(both[0], 0.01)), float(both[1])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", toxic: str = "toxic", rows: int = LABELLED) -> DataFrame:
+    """The documents of about ``rows`` labels of each kind, picked by a hash of the key, with their label.
+
+    That bounds the labels, so they are sent to the documents and no text is shuffled.
+    """
+    sizes = {r[0]: r[1] for r in labels.where(F.col(toxic).isin(0, 1)).groupBy(toxic).count().collect()}
+    share = F.when(F.col(toxic) == 1, min(1.0, rows / sizes.get(1, 1))).otherwise(min(1.0, rows / sizes.get(0, 1)))
+    drawn = labels.where(F.col(toxic).isin(0, 1)).where(F.pmod(F.xxhash64(key), F.lit(1_000_003)) < share * 1_000_003)
+    return docs.drop(toxic).join(F.broadcast(drawn.select(key, toxic)), key)
+
+
 def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
     """Fit the field on texts labelled 1 (toxic) or 0; rows without text or label take no part.
 
@@ -273,6 +286,6 @@ def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, labels))
     scored = score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
