@@ -37,14 +37,15 @@ def table_stream(
     table: str,
     micro_batches: int = MICRO_BATCHES,
     where=(),
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """A table served as a stream in about ``micro_batches`` ranges of ``seq``."""
+    """A table served as a stream in about ``micro_batches`` ranges of ``seq``, each read by ``num_partitions`` tasks."""
     path = table_path(tables_dir, table)
     bounds = order_bounds(path, "seq")
     span = None
     if bounds is not None:
         span = max(1, -(-(bounds[1] - bounds[0] + 1) // micro_batches))
-    return stream_seq_range(spark, path, "seq", seq_per_batch=span, where=where)
+    return stream_seq_range(spark, path, "seq", num_partitions=num_partitions, seq_per_batch=span, where=where)
 
 
 def _readings_stream(spark: SparkSession, tables_dir: str, where=()) -> DataFrame:
