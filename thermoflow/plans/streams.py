@@ -16,11 +16,11 @@ from thermoflow.functions.status import DEFAULT_THRESHOLD, alert_status, high_lo
 from thermoflow.operators import fold, routing
 from thermoflow.session import read_table, table_path
 from thermoflow.sources.custom import order_bounds, stream_seq_range
+from thermoflow.streaming.keyed_fold import rocksdb_state, stream_fold
 from thermoflow.streaming.microbatch import MicroBatchJob, run_append, run_job, start_batches
 from thermoflow.streaming.operators import (
     late_rows_step,
     printed_readings_step,
-    reduce_step,
     rolling_step,
     running_level_step,
     state_upsert_step,
@@ -173,12 +173,11 @@ def stream_rolling_restart_query(spark: SparkSession, tables_dir: str) -> DataFr
     return out.select(*READING_COLS)
 
 
-def stream_rolling_reduce_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A user fold per sensor over a reading stream, emitted after every record."""
-    job = run_job(
-        spark, _readings_stream(spark, tables_dir), reduce_step(fold.lowest_temperature), "stream_rolling_reduce"
-    )
-    return job.read_output(spark, "folded").select(*READING_COLS)
+def stream_rolling_reduce_query(spark: SparkSession, tables_dir: str, restarts: int = 0) -> DataFrame:
+    """A user fold per sensor over a reading stream, emitted after every record; sensors' state is kept by Spark."""
+    folded = stream_fold(_readings_stream(spark, tables_dir), fold.lowest_temperature)
+    with rocksdb_state(spark):
+        return run_append(spark, folded, "stream_rolling_reduce", restarts=restarts).select(*READING_COLS)
 
 
 def stream_late_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
