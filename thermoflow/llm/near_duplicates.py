@@ -1,9 +1,8 @@
-"""Join texts whose word shingles overlap by Jaccard similarity, with a MinHash LSH forest.
+"""Join texts whose word shingles overlap by Jaccard similarity, found by MinHash signatures.
 
-Every text has one label per tree: a row of minimum hashes.  Two texts are
-candidates when their labels share a prefix in some tree, and the prefix is
-shortened from its full depth until pairs at the threshold are found with the
-target recall.  Candidates are gathered into clusters and every pair within a
+Every text has a signature cut into bands of minimum hashes.  Two texts are
+candidates when they agree in a whole band; bands are as long as the target
+recall at the threshold allows.  Candidates are gathered into clusters and every pair within a
 cluster is compared exactly, in blocks: large clusters are spread over many
 tasks, and only counts and a few links per text leave them, never all pairs.
 Texts with the same words are one text from the start.
