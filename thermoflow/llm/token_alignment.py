@@ -18,7 +18,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -30,8 +29,10 @@ from thermoflow.llm.arrays import slices
 from thermoflow.llm.components import staged
 from thermoflow.session import read_table
 
-KNOWN_SIZE = 15_000_000
+KNOWN_SIZE = 5_000_000
 """Characters of stretches, and 16 more for each, whose alignment a task keeps; the store starts anew beyond it."""
+_SLICE_BYTES = 500_000
+_ROWS = 256
 _TOGETHER = 500
 """Stretches encoded as one text."""
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
@@ -63,7 +64,6 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-@cache
 def _load(byte_level: str, pieces: bytes):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
     import sentencepiece
@@ -206,15 +206,17 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "do
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Alignments(byte_level, pieces)
         for batch in batches:
-            for first, _, offsets in slices(batch.column(1)):
-                texts = batch.column(1).slice(first, len(offsets) - 1).to_pylist()
-                n_a, n_b, groups, n_links, links = known.align(texts)
-                ends = pa.array(np.concatenate(([0], np.cumsum(n_links))), pa.int32())
-                linked = [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(links[:, i]))) for i in (0, 1)]
-                arrays = [batch.column(0).slice(first, len(texts)), pa.array(n_a), pa.array(n_b), pa.array(groups, pa.string()), *linked]
-                yield pa.RecordBatch.from_arrays(arrays, names=["key", "n_a", "n_b", "groups", "link_a", "link_b"])
-                if known.size > KNOWN_SIZE:
-                    known.forget()
+            for part in (batch.slice(at, _ROWS) for at in range(0, batch.num_rows, _ROWS)):
+                for first, _, offsets in slices(part.column(1), _SLICE_BYTES):
+                    texts = part.column(1).slice(first, len(offsets) - 1).to_pylist()
+                    n_a, n_b, groups, n_links, links = known.align(texts)
+                    ends = pa.array(np.concatenate(([0], np.cumsum(n_links))), pa.int32())
+                    linked = [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(links[:, i]))) for i in (0, 1)]
+                    numbers = [pa.array(n) for n in (n_a, n_b)]
+                    arrays = [part.column(0).slice(first, len(texts)), *numbers, pa.array(groups, pa.string()), *linked]
+                    yield pa.RecordBatch.from_arrays(arrays, names=["key", "n_a", "n_b", "groups", "link_a", "link_b"])
+                    if known.size > KNOWN_SIZE:
+                        known.forget()
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
