@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, data_dir
-from thermoflow.plans import ingest, jobs, lines, reports, rolling, routing
+from thermoflow.plans import fleet, ingest, jobs, lines, reports, rolling, routing
 
 PAIRS = {
     "rolling_max": (rolling.rolling_max_query, rolling.ROLLING_MAX_SQL),
@@ -44,6 +44,8 @@ PAIRS = {
     "high_episodes_job": (reports.high_episodes_job_query, reports.HIGH_EPISODES_SQL),
     "manual_check_job": (reports.manual_check_job_query, reports.MANUAL_CHECK_SQL),
     "word_count_job": (reports.word_count_job_query, reports.WORD_COUNT_SQL),
+    "hot_together_job": (fleet.hot_together_job_query, fleet.HOT_TOGETHER_SQL),
+    "sensor_inventory_job": (fleet.sensor_inventory_job_query, fleet.SENSOR_INVENTORY_SQL),
 }
 
 

@@ -11,7 +11,13 @@ import importlib
 
 from pyspark import cloudpickle
 
-_EXECUTOR_MODULES = ("thermoflow.sources.custom", "thermoflow.sources.user_function", "thermoflow.operators.fold", "thermoflow.streaming.keyed_fold")
+_EXECUTOR_MODULES = (
+    "thermoflow.sources.custom",
+    "thermoflow.sources.user_function",
+    "thermoflow.operators.fold",
+    "thermoflow.operators.timeline",
+    "thermoflow.streaming.keyed_fold",
+)
 _done = False
 
 
