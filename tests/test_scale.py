@@ -134,8 +134,7 @@ def test_hot_key_is_cut_by_rows_not_by_range(spark):
     )
     found = rolling.hot_keys(df, ["sensor_id"], "seq", 500)
     assert len(found) == 1 and len(found[0]["_cuts"]) == 39
-    hot = spark.createDataFrame(found)
-    rows = rolling._assign_buckets(df, ["sensor_id"], ["seq"], "seq", hot, found).groupBy("_bucket").count().collect()
+    rows = rolling.assign_buckets(df, ["sensor_id"], ["seq"], "seq", found).groupBy("_bucket").count().collect()
     assert len(rows) >= 38 and max(r["count"] for r in rows) <= 1000
     plain, split = rolling.rolling_max_by(df), rolling.rolling_max_by(df, rows_per_bucket=500)
     assert plain.exceptAll(split).count() == 0 and split.count() == 20_000

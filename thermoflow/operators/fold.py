@@ -12,8 +12,11 @@ a maximum can, so each key is folded sequentially by one task:
 
 Memory per task is therefore one Arrow batch plus one accumulator, whatever
 the size of a key; the time for a very hot key is that of one task reading all
-its rows.  A fold that is associative should use ``operators.rolling``
-instead, which splits hot keys across tasks.
+its rows.
+
+A fold whose stretches can be merged needs no such wait: given ``combine``,
+which joins the accumulators of two adjacent stretches, a hot key is cut into
+stretches that are folded side by side (:func:`rolling_reduce`).
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from thermoflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, assign_buckets, hot_keys
+
 Reading = dict
 Fold = Callable[[Reading, Reading], Reading]
 
@@ -46,18 +51,34 @@ def lowest_temperature(acc: Reading, nxt: Reading) -> Reading:
     return {"sensor_id": acc["sensor_id"], "ts_ms": nxt["ts_ms"], "temperature": t}
 
 
+def _rank(t: float) -> tuple:
+    """Sorts doubles as the JVM compares them: NaN above all numbers, 0.0 above -0.0."""
+    return (True, 0.0, 0.0) if math.isnan(t) else (False, t, math.copysign(1.0, t))
+
+
+def _higher(a: float | None, b: float | None) -> float | None:
+    """The higher temperature; a null side is skipped."""
+    if a is None or b is None:
+        return b if a is None else a
+    return b if _rank(b) > _rank(a) else a
+
+
 def highest_temperature_latest(acc: Reading, nxt: Reading) -> Reading:
-    """Example fold: the highest temperature so far with the new reading's timestamp."""
+    """The highest temperature so far with the new reading's timestamp."""
+    return {**nxt, "sensor_id": acc["sensor_id"], "temperature": _higher(acc["temperature"], nxt["temperature"])}
+
+
+def highest_temperature_first(acc: Reading, nxt: Reading) -> Reading:
+    """The highest temperature so far with the first reading's other fields."""
+    return {**acc, "temperature": _higher(acc["temperature"], nxt["temperature"])}
+
+
+def hottest_reading(acc: Reading, nxt: Reading) -> Reading:
+    """The whole reading with the highest temperature so far; the earlier one wins ties, equal zeros included."""
     a, b = acc["temperature"], nxt["temperature"]
-    if a is None:
-        t = b
-    elif b is None:
-        t = a
-    elif math.isnan(a) or math.isnan(b):
-        t = math.nan
-    else:
-        t = max(a, b)
-    return {"sensor_id": acc["sensor_id"], "ts_ms": nxt["ts_ms"], "temperature": t}
+    if b is None:
+        return acc
+    return nxt if a is None or _rank(b)[:2] > _rank(a)[:2] else acc
 
 
 def _fold_partition(fold: Fold, n_keys: int, order: str, fields: list[str], out_schema):
@@ -145,16 +166,45 @@ def rolling_reduce(
     fields: Sequence[str] = ("sensor_id", "ts_ms", "temperature"),
     initial: DataFrame | None = None,
     num_partitions: int | None = None,
+    combine: Fold | None = None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Emit ``order`` and the accumulated ``fields`` after every row of each key.
 
     The key's first row is emitted as it is; each later row emits
     ``acc = fold(acc, row)``, with rows as dicts of ``fields``.  ``initial``
-    (columns: ``keys`` then ``fields``) seeds a key's accumulator, which is how
-    a stream continues a key across micro-batches.
+    (columns: ``_k0, ...`` then ``fields``) seeds a key's accumulator, which is
+    how a stream continues a key across micro-batches.
+
+    ``combine(a, b)`` merges the accumulators of two stretches of a key's rows,
+    ``b`` following ``a``, and must give what folding all their rows gives.
+    With it, keys of more than ``rows_per_bucket`` rows are spread over tasks;
+    ``order`` must then be a whole number.
+    """
+    keys, fields = list(keys), list(fields)
+    hot = hot_keys(df, keys, order, rows_per_bucket) if combine else []
+    if not hot:
+        return fold_with_keys(df, fold, keys, order, fields, initial, num_partitions).select(order, *fields)
+    cut = assign_buckets(df, keys, [order], order, hot).withColumn("_part", F.col("_bucket.b")).drop("_bucket")
+    seeds = _carried(cut.where("_hot"), fold, combine, keys, order, fields, initial)
+    return fold_with_keys(cut, fold, [*keys, "_part"], order, fields, seeds, num_partitions).select(order, *fields)
+
+
+def _carried(hot_rows: DataFrame, fold: Fold, combine: Fold, keys, order, fields, initial) -> DataFrame:
+    """The accumulator with which each part of a key starts: that of all parts before it.
+
+    Every part is folded by itself; only its last accumulator, one row a part,
+    goes through the scan with ``combine``.
     """
-    folded = fold_with_keys(df, fold, keys, order, fields, initial, num_partitions)
-    return folded.select(order, *fields)
+    names, part = [f"_k{i}" for i in range(len(keys))], f"_k{len(keys)}"
+    ends = last_accumulators(fold_with_keys(hot_rows, fold, [*keys, "_part"], order, fields), [*keys, "_part"], order, fields)
+    # The key's own columns may be among the fields, so the scan runs under names of its own.
+    held = ends.select(*[F.col(n).alias(f"_s{n}") for n in names], F.col(part).alias("_through"), *fields)
+    through = fold_with_keys(held, combine, [f"_s{n}" for n in names], "_through", fields, initial)
+    seeds = through.select(*names, (F.col("_through") + 1).alias(part), *fields)
+    if initial is None:
+        return seeds
+    return seeds.unionByName(initial.select(*names, F.lit(0).cast("bigint").alias(part), *fields))
 
 
 def last_accumulators(

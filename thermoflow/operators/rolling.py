@@ -163,13 +163,16 @@ def _cuts_below(value: Column, cuts: Column, most: int) -> Column:
     )
 
 
-def _assign_buckets(df: DataFrame, keys: list[str], order: list[str], cut: str, hot: DataFrame, hot_rows: list) -> DataFrame:
+def assign_buckets(df: DataFrame, keys: list[str], order: list[str], cut: str, hot_rows: list) -> DataFrame:
     """Add ``_bucket``, a struct that sorts like the order, and ``_hot``.
 
     Ordinary keys get one bucket; a hot key is cut by ranges of the column
     ``cut`` (within each value of the order columns before it), so its
     buckets are contiguous stretches of its rows in order.
     """
+    key_fields = [df.schema[k] for k in keys]
+    hot_schema = StructType([*key_fields, StructField("_buckets", IntegerType()), StructField("_cuts", ArrayType(LongType()))])
+    hot = df.sparkSession.createDataFrame(hot_rows, hot_schema)
     prefix = order[: order.index(cut)]
     names = [f"_hk{i}" for i in range(len(keys))]
     renamed = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, names)], "_cuts")
@@ -239,11 +242,8 @@ def running_accumulate(
     # Sizes known on the driver: one row per hot key and, with no order column
     # before the cut one, at most ``_buckets`` carry rows per hot key.  Leading
     # columns multiply the buckets by their values, so the count is unknown.
-    key_fields = [df.schema[k] for k in keys]
-    hot_schema = StructType([*key_fields, StructField("_buckets", IntegerType()), StructField("_cuts", ArrayType(LongType()))])
-    hot = df.sparkSession.createDataFrame(hot_rows, hot_schema)
     bucket_count = None if prefix else sum(r["_buckets"] for r in hot_rows)
-    bucketed = _assign_buckets(units, keys, order, cut, hot, hot_rows)
+    bucketed = assign_buckets(units, keys, order, cut, hot_rows)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     local = bucketed.select(
         *base_cols,
@@ -257,7 +257,7 @@ def running_accumulate(
         scan_filter = _hot_filter(hot_rows, keys)
         narrowed = units.where(scan_filter) if scan_filter is not None else units
         # The bucket join keeps only hot keys' rows here (its right side is the hot table).
-        summary_src = _assign_buckets(narrowed, keys, order, cut, hot, hot_rows).where(F.col("_hot"))
+        summary_src = assign_buckets(narrowed, keys, order, cut, hot_rows).where(F.col("_hot"))
     summary = summary_src.groupBy(*keys, "_bucket").agg(
         *[_agg(a.kind, F.col(f"_u_{a.name}")).alias(f"_s_{a.name}") for a in accumulators]
     )

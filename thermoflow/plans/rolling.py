@@ -91,7 +91,8 @@ FROM sensor_readings
 
 def rolling_reduce_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user fold (the lowest temperature, the newest timestamp) emitted after every reading."""
-    return fold.rolling_reduce(readings(spark, tables_dir), fold.lowest_temperature)
+    lowest = fold.lowest_temperature  # merges two stretches as it merges two readings
+    return fold.rolling_reduce(readings(spark, tables_dir), lowest, combine=lowest)
 
 
 ROLLING_REDUCE_SQL = f"""
