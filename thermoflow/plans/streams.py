@@ -16,12 +16,17 @@ from thermoflow.functions.status import DEFAULT_THRESHOLD, alert_status, high_lo
 from thermoflow.operators import fold, routing
 from thermoflow.session import read_table, table_path
 from thermoflow.sources.custom import order_bounds, stream_seq_range
-from thermoflow.streaming.keyed_fold import rocksdb_state, stream_fold
+from thermoflow.streaming.keyed_fold import (
+    rocksdb_state,
+    stream_fold,
+    stream_rolling_max,
+    stream_rolling_max_by,
+    stream_rolling_max_latest,
+)
 from thermoflow.streaming.microbatch import MicroBatchJob, run_append, run_job, start_batches
 from thermoflow.streaming.operators import (
     late_rows_step,
     printed_readings_step,
-    rolling_step,
     running_level_step,
     state_upsert_step,
     status_changes_step,
@@ -145,39 +150,36 @@ def stream_custom_source_query(spark: SparkSession, tables_dir: str) -> DataFram
     return run_append(spark, _readings_stream(spark, tables_dir), "stream_custom_source", restarts=1)
 
 
-def _rolling_stream(spark, tables_dir, kind, name, restarts=0):
-    job = run_job(spark, _readings_stream(spark, tables_dir), rolling_step(kind), name, restarts=restarts)
-    return job.read_output(spark, "rows")
+def _run_keyed(spark: SparkSession, stream: DataFrame, name: str, restarts: int = 0) -> DataFrame:
+    with rocksdb_state(spark):
+        return run_append(spark, stream, name, restarts=restarts)
 
 
 def stream_rolling_max_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running maximum with own timestamp over a reading stream."""
-    out = _rolling_stream(spark, tables_dir, "max_latest", "stream_rolling_max_latest")
-    return out.select(*READING_COLS)
+    return _run_keyed(spark, stream_rolling_max_latest(_readings_stream(spark, tables_dir)), "stream_rolling_max_latest")
 
 
 def stream_rolling_max_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running maximum with the sensor's first-reading fields over a reading stream."""
-    return _rolling_stream(spark, tables_dir, "max", "stream_rolling_max").select(*READING_COLS)
+    return _run_keyed(spark, stream_rolling_max(_readings_stream(spark, tables_dir)), "stream_rolling_max")
 
 
 def stream_rolling_max_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest reading holding the running maximum, over a reading stream."""
-    out = _rolling_stream(spark, tables_dir, "max_by", "stream_rolling_max_by")
-    return out.select(*READING_COLS, "max_seq")
+    return _run_keyed(spark, stream_rolling_max_by(_readings_stream(spark, tables_dir)), "stream_rolling_max_by")
 
 
 def stream_rolling_restart_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running maximum with own timestamp, stopped twice midway and resumed from its checkpoint."""
-    out = _rolling_stream(spark, tables_dir, "max_latest", "stream_rolling_restart", restarts=2)
-    return out.select(*READING_COLS)
+    latest = stream_rolling_max_latest(_readings_stream(spark, tables_dir))
+    return _run_keyed(spark, latest, "stream_rolling_restart", restarts=2)
 
 
 def stream_rolling_reduce_query(spark: SparkSession, tables_dir: str, restarts: int = 0) -> DataFrame:
     """A user fold per sensor over a reading stream, emitted after every record; sensors' state is kept by Spark."""
     folded = stream_fold(_readings_stream(spark, tables_dir), fold.lowest_temperature)
-    with rocksdb_state(spark):
-        return run_append(spark, folded, "stream_rolling_reduce", restarts=restarts).select(*READING_COLS)
+    return _run_keyed(spark, folded, "stream_rolling_reduce", restarts)
 
 
 def stream_late_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:

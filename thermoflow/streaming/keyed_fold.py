@@ -12,10 +12,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructField, StructType
 
-from thermoflow.operators.fold import Fold
+from thermoflow.operators.fold import Fold, highest_temperature_first, highest_temperature_latest, hottest_reading
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,9 +44,8 @@ class _FoldRows(StatefulProcessor):
         self.accumulator = handle.getValueState("accumulator", self.schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        acc = None
-        if self.accumulator.exists():
-            acc = dict(zip(self.fields, self.accumulator.get(), strict=True))
+        held = self.accumulator.get()
+        acc = None if held is None else dict(zip(self.fields, held, strict=True))
         for row in sorted(rows, key=lambda r: r[self.order]):
             reading = {f: row[f] for f in self.fields}
             acc = reading if acc is None else self.fold(acc, reading)
@@ -77,3 +77,29 @@ def stream_fold(
     output = StructType([stream.schema[order], *(StructField(f, stream.schema[f].dataType) for f in fields)])
     processor = _FoldRows(fold, order, fields, state)
     return stream.groupBy(*keys).transformWithState(processor, output, "append", "none")
+
+
+def stream_rolling_max(readings: DataFrame) -> DataFrame:
+    """Running maximum per sensor with the other fields of its first reading, like ``operators.rolling.rolling_max``."""
+    return stream_fold(readings, highest_temperature_first)
+
+
+def stream_rolling_max_latest(readings: DataFrame) -> DataFrame:
+    """Running maximum per sensor with each reading's own time, like ``operators.rolling.rolling_max_latest``."""
+    return stream_fold(readings, highest_temperature_latest)
+
+
+def stream_rolling_max_by(readings: DataFrame) -> DataFrame:
+    """The reading that holds each sensor's running maximum, like ``operators.rolling.rolling_max_by``.
+
+    ``max_seq`` is the holder's ``seq``; all but ``seq`` and ``sensor_id`` are null until a temperature was seen.
+    """
+    measured = F.col("temperature").isNotNull()
+    holders = readings.select(
+        "seq",
+        "sensor_id",
+        F.when(measured, F.col("ts_ms")).alias("ts_ms"),
+        "temperature",
+        F.when(measured, F.col("seq")).alias("max_seq"),
+    )
+    return stream_fold(holders, hottest_reading, fields=["sensor_id", "ts_ms", "temperature", "max_seq"])
