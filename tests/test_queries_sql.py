@@ -44,6 +44,7 @@ PAIRS = {
     "high_episodes_job": (reports.high_episodes_job_query, reports.HIGH_EPISODES_SQL),
     "manual_check_job": (reports.manual_check_job_query, reports.MANUAL_CHECK_SQL),
     "word_count_job": (reports.word_count_job_query, reports.WORD_COUNT_SQL),
+    "note_search_job": (reports.note_search_job_query, reports.NOTE_SEARCH_SQL),
     "hot_together_job": (fleet.hot_together_job_query, fleet.HOT_TOGETHER_SQL),
     "sensor_inventory_job": (fleet.sensor_inventory_job_query, fleet.SENSOR_INVENTORY_SQL),
 }

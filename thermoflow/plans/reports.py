@@ -6,12 +6,15 @@ place of the one before (:func:`thermoflow.snapshots.latest_snapshot`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.status import DEFAULT_THRESHOLD, above
 from thermoflow.functions.text import space_tokens
 from thermoflow.operators.events import episodes, latest_at
+from thermoflow.operators.search import search_index, write_index
 from thermoflow.session import read_table, run_dir
 from thermoflow.snapshots import write_snapshot
 from thermoflow.sources.collections import readings_from_table
@@ -174,3 +177,41 @@ SELECT word, count(*) AS occurrences, count(DISTINCT n) AS lines
 FROM (SELECT n, unnest(string_split(line, ' ')) AS word FROM (SELECT row_number() OVER () AS n, line FROM word_lines))
 WHERE word <> '' GROUP BY word
 """
+
+
+NOTE_SEARCHES = ("ka lo mi", "ops_note su", "温度计")
+
+
+def note_search_job(lines: DataFrame, index_path: str, searches: Sequence[str], best: int = 10) -> DataFrame:
+    """Index all notes in a new folder, then answer ``searches`` from it.
+
+    Later searches need :func:`thermoflow.operators.search.search_index` alone.
+    """
+    write_index(lines, index_path)
+    return search_index(lines.sparkSession, index_path, searches, best)
+
+
+def note_search_job_query(spark: SparkSession, tables_dir: str, searches: Sequence[str] = NOTE_SEARCHES) -> DataFrame:
+    """The ten notes that match each search text best."""
+    return note_search_job(read_table(spark, tables_dir, "word_lines"), run_dir(spark, "note_index"), searches)
+
+
+NOTE_SEARCH_SQL = """
+WITH lines AS (
+  SELECT file_name, line_no, line, list_filter(string_split(line, ' '), lambda w: w <> '') AS words FROM word_lines
+), held AS (SELECT *, len(words) AS l FROM lines WHERE len(words) > 0
+), totals AS (SELECT count(*) AS n_lines, avg(l) AS a FROM held
+), found AS (
+  SELECT file_name, line_no, line, l, word, count(*) AS f FROM (SELECT *, unnest(words) AS word FROM held) GROUP BY ALL
+), rare AS (
+  SELECT word, ln(1 + (n_lines - n + 0.5) / (n + 0.5)) AS idf FROM (SELECT word, count(*) AS n FROM found GROUP BY word), totals
+), asked AS (
+  SELECT DISTINCT search, unnest(string_split(search, ' ')) AS word
+  FROM (VALUES ('ka lo mi'), ('ops_note su'), ('温度计')) AS s(search)
+), scored AS (
+  SELECT search, file_name, line_no, line, sum(idf * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * l / a)) ORDER BY word) AS score
+  FROM asked JOIN found USING (word) JOIN rare USING (word), totals GROUP BY ALL
+)
+SELECT search, row_number() OVER (PARTITION BY search ORDER BY round(score, 10) DESC, file_name, line_no)::INT AS rank,
+  file_name, line_no, line, score FROM scored QUALIFY rank <= 10
+"""
