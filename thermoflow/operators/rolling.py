@@ -47,6 +47,21 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
+# Rows that one task sorts or groups in memory, about half a kilobyte each.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread(rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to enough tasks, so that a task's memory doesn't grow with the input.
+
+    There is a task for every ``ROWS_PER_TASK`` rows of ``source`` (by default ``rows``), and
+    otherwise as many as Spark chooses.
+    """
+    needed = -(-(rows if source is None else source).count() // ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(needed, *keys) if needed > cores else rows.repartition(*keys)
+
+
 @dataclass(frozen=True)
 class Accumulator:
     """A running aggregate: ``kind`` is ``'max'``, ``'min'`` or ``'sum'``."""
@@ -199,6 +214,7 @@ def running_accumulate(
     initial: DataFrame | None = None,
     cut: str | None = None,
     before: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per accumulator: its running value through this row.
 
@@ -207,7 +223,10 @@ def running_accumulate(
     the last), an integer column; rows equal in it and all columns before it
     stay together.  With ``before``, a row's own unit is left out of its value.  ``initial``,
     when given, holds one row per key with the accumulators' values before
-    ``df`` (columns: the keys and the accumulator names).
+    ``df`` (columns: the keys and the accumulator names).  ``source``, when
+    given, holds the rows from which ``df`` was made, with the keys and the
+    column ``cut``: hot keys and the number of tasks are then found from it, so
+    ``df`` isn't computed once more for them.
 
     The hot-key statistics run first (a small job).  With no hot key the
     result is one running window (a single shuffle), plus a join of the
@@ -218,10 +237,12 @@ def running_accumulate(
     units = df.select(*base_cols, *[a.unit.alias(f"_u_{a.name}") for a in accumulators])
     cut = cut or order[-1]
     prefix = order[: order.index(cut)]
-    hot_rows = hot_keys(units, keys, cut, rows_per_bucket)
+    hot_rows = hot_keys(units if source is None else source, keys, cut, rows_per_bucket)
     last = -1 if before else Window.currentRow
 
     if not hot_rows:
+        if source is not None:
+            units = spread(units, keys, source)
         running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
         local = units.select(
             *base_cols, *[_agg(a.kind, F.col(f"_u_{a.name}")).over(running).alias(f"_l_{a.name}") for a in accumulators]
@@ -244,8 +265,9 @@ def running_accumulate(
     # columns multiply the buckets by their values, so the count is unknown.
     bucket_count = None if prefix else sum(r["_buckets"] for r in hot_rows)
     bucketed = assign_buckets(units, keys, order, cut, hot_rows)
+    dealt = bucketed if source is None else spread(bucketed, [*keys, "_bucket"], source)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-    local = bucketed.select(
+    local = dealt.select(
         *base_cols,
         "_bucket",
         *[_agg(a.kind, F.col(f"_u_{a.name}")).over(within).alias(f"_l_{a.name}") for a in accumulators],

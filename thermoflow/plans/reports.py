@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from thermoflow.functions.status import DEFAULT_THRESHOLD, above
 from thermoflow.functions.text import space_tokens
 from thermoflow.operators.events import episodes, latest_at
+from thermoflow.operators.rolling import spread
 from thermoflow.operators.search import search_index, write_index
 from thermoflow.session import read_table, run_dir
 from thermoflow.snapshots import write_snapshot
@@ -30,10 +31,12 @@ def hourly_summary(readings: DataFrame) -> DataFrame:
     the lowest, highest and mean temperature are theirs.
     """
     known = readings.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull())
-    once = known.select("sensor_id", "ts_ms", "temperature").distinct()
     hour = F.col("ts_ms") - F.pmod("ts_ms", F.lit(HOUR_MS))
+    rows = known.select("sensor_id", hour.alias("hour_ms"), "ts_ms", "temperature")
+    # An hour's copies meet in one task; looking for them before the shuffle would hold nearly every row in memory.
+    once = spread(rows, ["sensor_id", "hour_ms"]).distinct()
     measured = F.when(~F.isnan("temperature"), F.col("temperature"))
-    return once.groupBy("sensor_id", hour.alias("hour_ms")).agg(
+    return once.groupBy("sensor_id", "hour_ms").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(measured).alias("measured"),
         F.min(measured).alias("min_temperature"),
