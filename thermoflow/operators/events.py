@@ -47,6 +47,7 @@ def episodes(
     order: str = "seq",
     value: str = "temperature",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """One row per longest run of a key's rows, by ``time`` then ``order``, for which ``inside`` holds.
 
@@ -56,12 +57,13 @@ def episodes(
 
     A row outside closes the run since the row outside before it.  So all rows
     are grouped by the latest earlier row outside, which needs no order within
-    a group: a run as long as the input is aggregated in parts.
+    a group: a run as long as the input is aggregated in parts.  ``source`` is
+    that of :func:`~thermoflow.operators.rolling.running_accumulate`.
     """
     at = F.struct(F.col(time).alias("time"), F.col(order).alias("order"))
     marked = rows.withColumn("_in", F.coalesce(inside, F.lit(False)))
     outside = [Accumulator("_since", F.when(~F.col("_in"), at), "max")]
-    placed = running_accumulate(marked, keys, [time, order], outside, rows_per_bucket, cut=time, before=True)
+    placed = running_accumulate(marked, keys, [time, order], outside, rows_per_bucket, cut=time, before=True, source=source)
     runs = placed.groupBy(*keys, "_since").agg(
         F.min(F.when(F.col("_in"), at)).alias("_first"),
         F.count_if("_in").alias("rows"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, Accumulator, running_accumulate
+from thermoflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, Accumulator, running_accumulate, spread
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
@@ -28,7 +28,8 @@ def one_per_moment(readings: DataFrame) -> DataFrame:
     Readings that lack one of the three are left out first.
     """
     whole = readings.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull())
-    return whole.groupBy("sensor_id", "ts_ms").agg(F.max_by("temperature", "seq").alias("temperature"))
+    # Nearly every row is a group of its own, so grouping before the shuffle would only fill memory.
+    return spread(whole, ["sensor_id", "ts_ms"]).groupBy("sensor_id", "ts_ms").agg(F.max_by("temperature", "seq").alias("temperature"))
 
 
 def hourly_grid(
@@ -45,7 +46,8 @@ def hourly_grid(
     value forward in time serves both neighbours of an hour.
     """
     finite = ~F.isnan("temperature") & (F.abs("temperature") < float("inf"))
-    moments = one_per_moment(readings.where(finite))
+    measured = readings.where(finite)
+    moments = one_per_moment(measured)
     latest = Accumulator("_before", F.struct("ts_ms", "temperature"), "max")
     pairs = running_accumulate(moments, ["sensor_id"], "ts_ms", [latest], rows_per_bucket, before=True)
     before_ms, after_ms = F.col("_before.ts_ms"), F.col("ts_ms")

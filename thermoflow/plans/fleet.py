@@ -80,11 +80,10 @@ def hot_together_job(readings: DataFrame, table_path: str, threshold: float = DE
     A sensor is as hot as its latest reading by event time, however old; readings with nulls are left out.
     """
     shared_dir(readings.sparkSession)  # names the folder that checkpoints go to
-    moments = one_per_moment(readings)
-    by_time = moments.withColumn("seq", F.lit(0).cast("bigint"))
-    # Several branches of the timeline read the spans, which are far fewer than the readings.
-    spans = episodes(by_time, above("temperature", threshold)).select("sensor_id", "start", "cleared").checkpoint()
     whole = readings.where(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull() & F.col("ts_ms").isNotNull())
+    by_time = one_per_moment(readings).withColumn("seq", F.lit(0).cast("bigint"))
+    # Several branches of the timeline read the spans, which are far fewer than the readings.
+    spans = episodes(by_time, above("temperature", threshold), source=whole).select("sensor_id", "start", "cleared").checkpoint()
     hours = whole.select(start_of("ts_ms", HOUR_MS).alias("hour_ms")).distinct()
     return write_snapshot(hot_together(spans, hours), table_path)
 
