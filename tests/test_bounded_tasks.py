@@ -4,10 +4,10 @@ import pytest
 
 from thermoflow.operators import rolling
 from thermoflow.operators.timeline import one_per_moment
-from thermoflow.plans.reports import hourly_summary
+from thermoflow.plans.reports import high_episodes, hourly_summary
 
 
-@pytest.mark.parametrize("report", [hourly_summary, one_per_moment])
+@pytest.mark.parametrize("report", [hourly_summary, one_per_moment, high_episodes])
 def test_more_readings_take_more_tasks(spark, monkeypatch, report):
     """Made-up readings of 50 sensors."""
     rows = spark.range(3000).selectExpr(

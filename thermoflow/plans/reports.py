@@ -71,7 +71,7 @@ def high_episodes(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     """Every episode above ``threshold`` per sensor, in event time; readings with nulls are left out."""
     whole = readings.select("seq", "sensor_id", "ts_ms", "temperature").dropna(subset=["sensor_id", "ts_ms"])
     whole = whole.where(F.col("temperature").isNotNull())  # dropna would drop NaN too, which ends an episode
-    return episodes(whole, above("temperature", threshold)).select(
+    return episodes(whole, above("temperature", threshold), source=whole).select(
         "sensor_id",
         F.col("first").alias("first_seq"),
         F.col("start").alias("start_ms"),
