@@ -49,7 +49,7 @@ def hourly_grid(
     measured = readings.where(finite)
     moments = one_per_moment(measured)
     latest = Accumulator("_before", F.struct("ts_ms", "temperature"), "max")
-    pairs = running_accumulate(moments, ["sensor_id"], "ts_ms", [latest], rows_per_bucket, before=True)
+    pairs = running_accumulate(moments, ["sensor_id"], "ts_ms", [latest], rows_per_bucket, before=True, source=measured)
     before_ms, after_ms = F.col("_before.ts_ms"), F.col("ts_ms")
     this_hour = start_of(after_ms, HOUR_MS)
     near = after_ms - before_ms <= longest_gap_ms
