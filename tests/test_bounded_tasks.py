@@ -2,8 +2,10 @@
 
 import pytest
 
+from compare import data_dir
 from thermoflow.operators import rolling
 from thermoflow.operators.timeline import one_per_moment
+from thermoflow.plans import streams
 from thermoflow.plans.reports import high_episodes, hourly_summary
 
 
@@ -18,3 +20,10 @@ def test_more_readings_take_more_tasks(spark, monkeypatch, report):
     spread = report(rows)
     assert spread.rdd.getNumPartitions() == 30
     assert sorted(spread.collect()) == expected
+
+
+def test_busy_sensors_are_looked_for_in_every_micro_batch(spark, monkeypatch):
+    asked, found = [], rolling.hot_keys
+    monkeypatch.setattr(rolling, "hot_keys", lambda *args: asked.append(args) or found(*args))
+    streams.stream_rolling_max_latest_query(spark, data_dir("sf0.001"))
+    assert len(asked) >= streams.MICRO_BATCHES

@@ -27,6 +27,7 @@ from thermoflow.streaming.microbatch import MicroBatchJob, run_append, run_job,
 from thermoflow.streaming.operators import (
     late_rows_step,
     printed_readings_step,
+    rolling_step,
     running_level_step,
     state_upsert_step,
     status_changes_step,
@@ -155,9 +156,14 @@ def _run_keyed(spark: SparkSession, stream: DataFrame, name: str, restarts: int
         return run_append(spark, stream, name, restarts=restarts)
 
 
+def _rolling_stream(spark: SparkSession, tables_dir: str, kind: str, name: str, restarts: int = 0) -> DataFrame:
+    job = run_job(spark, _readings_stream(spark, tables_dir), rolling_step(kind), name, restarts=restarts)
+    return job.read_output(spark, "rows")
+
+
 def stream_rolling_max_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running maximum with own timestamp over a reading stream."""
-    return _run_keyed(spark, stream_rolling_max_latest(_readings_stream(spark, tables_dir)), "stream_rolling_max_latest")
+    return _rolling_stream(spark, tables_dir, "max_latest", "stream_rolling_max_latest").select(*READING_COLS)
 
 
 def stream_rolling_max_query(spark: SparkSession, tables_dir: str) -> DataFrame:
