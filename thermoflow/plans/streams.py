@@ -173,7 +173,7 @@ def stream_rolling_max_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_rolling_max_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest reading holding the running maximum, over a reading stream."""
-    return _run_keyed(spark, stream_rolling_max_by(_readings_stream(spark, tables_dir)), "stream_rolling_max_by")
+    return _rolling_stream(spark, tables_dir, "max_by", "stream_rolling_max_by").select(*READING_COLS, "max_seq")
 
 
 def stream_rolling_restart_query(spark: SparkSession, tables_dir: str) -> DataFrame:
