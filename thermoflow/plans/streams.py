@@ -178,8 +178,7 @@ def stream_rolling_max_by_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_rolling_restart_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running maximum with own timestamp, stopped twice midway and resumed from its checkpoint."""
-    latest = stream_rolling_max_latest(_readings_stream(spark, tables_dir))
-    return _run_keyed(spark, latest, "stream_rolling_restart", restarts=2)
+    return _rolling_stream(spark, tables_dir, "max_latest", "stream_rolling_restart", restarts=2).select(*READING_COLS)
 
 
 def stream_rolling_reduce_query(spark: SparkSession, tables_dir: str, restarts: int = 0) -> DataFrame:
