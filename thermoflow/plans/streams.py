@@ -16,17 +16,11 @@ from thermoflow.functions.status import DEFAULT_THRESHOLD, alert_status, high_lo
 from thermoflow.operators import fold, routing
 from thermoflow.session import read_table, table_path
 from thermoflow.sources.custom import order_bounds, stream_seq_range
-from thermoflow.streaming.keyed_fold import (
-    rocksdb_state,
-    stream_fold,
-    stream_rolling_max,
-    stream_rolling_max_by,
-    stream_rolling_max_latest,
-)
 from thermoflow.streaming.microbatch import MicroBatchJob, run_append, run_job, start_batches
 from thermoflow.streaming.operators import (
     late_rows_step,
     printed_readings_step,
+    reduce_step,
     rolling_step,
     running_level_step,
     state_upsert_step,
@@ -151,11 +145,6 @@ def stream_custom_source_query(spark: SparkSession, tables_dir: str) -> DataFram
     return run_append(spark, _readings_stream(spark, tables_dir), "stream_custom_source", restarts=1)
 
 
-def _run_keyed(spark: SparkSession, stream: DataFrame, name: str, restarts: int = 0) -> DataFrame:
-    with rocksdb_state(spark):
-        return run_append(spark, stream, name, restarts=restarts)
-
-
 def _rolling_stream(spark: SparkSession, tables_dir: str, kind: str, name: str, restarts: int = 0) -> DataFrame:
     job = run_job(spark, _readings_stream(spark, tables_dir), rolling_step(kind), name, restarts=restarts)
     return job.read_output(spark, "rows")
@@ -182,9 +171,10 @@ def stream_rolling_restart_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_rolling_reduce_query(spark: SparkSession, tables_dir: str, restarts: int = 0) -> DataFrame:
-    """A user fold per sensor over a reading stream, emitted after every record; sensors' state is kept by Spark."""
-    folded = stream_fold(_readings_stream(spark, tables_dir), fold.lowest_temperature)
-    return _run_keyed(spark, folded, "stream_rolling_reduce", restarts)
+    """A user fold per sensor over a reading stream, emitted after every record."""
+    step = reduce_step(fold.lowest_temperature)
+    job = run_job(spark, _readings_stream(spark, tables_dir), step, "stream_rolling_reduce", restarts=restarts)
+    return job.read_output(spark, "folded").select(*READING_COLS)
 
 
 def stream_late_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:

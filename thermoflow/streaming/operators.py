@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.status import DEFAULT_THRESHOLD, alert_status
-from thermoflow.operators import events, rolling
+from thermoflow.operators import events, fold, rolling
 from thermoflow.operators.logs import POSITION
 from thermoflow.operators.readings import reading_text, split_readings
 from thermoflow.operators.state import merge_latest_state
@@ -120,6 +120,39 @@ def running_level_step(baselines: DataFrame, key: str = "sensor_id", order: str
     return step
 
 
+def reduce_step(
+    user_fold: fold.Fold,
+    keys=("sensor_id",),
+    order: str = "seq",
+    fields=("sensor_id", "ts_ms", "temperature"),
+):
+    """Micro-batch function for a rolling reduce with any user fold.
+
+    The accumulator after each key's last row is the carried state; keys
+    absent from a micro-batch keep their accumulator from earlier ones.
+    """
+    key_names = [f"_k{i}" for i in range(len(keys))]
+
+    def step(batch, states):
+        prev = states["carry"]
+        folded = fold.fold_with_keys(batch, user_fold, keys, order, fields, initial=prev)
+
+        def new_state(written):
+            last = fold.last_accumulators(written["folded"], keys, order, fields)
+            if prev is None:
+                return last
+            same = [prev[k].eqNullSafe(last[k]) for k in key_names]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            kept = prev.join(last, cond, "left_anti")
+            return kept.unionByName(last)
+
+        return {"folded": folded}, {"carry": new_state}
+
+    return step
+
+
 def state_upsert_step(key: str = "sensor_id", order: str = "seq"):
     """Micro-batch function merging readings into the per-sensor state table."""
 
