@@ -5,10 +5,13 @@ import os
 from collections import Counter
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import sentencepiece
 import tokenizers
 
+from thermoflow.llm import token_alignment
 from thermoflow.llm.token_alignment import align_tokens, token_alignment_query
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -80,3 +83,12 @@ def test_documents(spark, odd):
         assert r.n_best == sum(counts[link] == highest[link[1]] for link in links)
         assert r.count_sum == sum(counts[link] for link in links)
         assert r.groups_sha256 == (hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+
+
+def test_links_are_handled_a_few_texts_at_a_time():
+    sizes = np.array([0, 200_000, 0, 299_999, 2, 600_000, 0, *[1_000] * 1_200])
+    links = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.arange(sizes.sum())))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sizes))), links], names=["key", "links"])
+    parts = list(token_alignment._parts(iter([batch, batch.slice(0, 0), batch.slice(3, 4)]), 1))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch, batch.slice(3, 4)]))
+    assert all(p.num_rows == 1 or len(p.column(1).flatten()) <= 500_000 for p in parts)

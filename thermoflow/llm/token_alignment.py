@@ -35,6 +35,8 @@ _SLICE_BYTES = 500_000
 _ROWS = 256
 _TOGETHER = 500
 """Stretches encoded as one text."""
+_LINKS = 500_000
+"""Links counted or looked up at once."""
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _SEVERAL_SPACES = re.compile(r"\s[ \n]|\0")
 
@@ -224,6 +226,18 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "do
     return rows.mapInArrow(align, schema).withColumnRenamed("key", key)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole texts with at most ``_LINKS`` links in a list column, or a single text with more."""
+    for batch in batches:
+        ends = np.cumsum(batch.column(column).value_lengths().to_numpy())
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + _LINKS, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _pairs(batch: pa.RecordBatch, a: int, b: int) -> np.ndarray:
     """The linked pairs of a batch as single numbers that sort by the second vocabulary's id."""
     high, low = (batch.column(i).flatten().to_numpy().astype(np.int64) for i in (b, a))
@@ -241,7 +255,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _parts(batches, 0):
             found, times = np.unique(_pairs(batch, 0, 1), return_counts=True)
             pairs, place = np.unique(np.concatenate((pairs, found)), return_inverse=True)
             counts = np.bincount(place, np.concatenate((counts, times)), len(pairs)).astype(np.int64)
@@ -268,10 +282,10 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     highest = np.repeat(np.maximum.reduceat(times, firsts), np.diff(np.append(firsts, len(of)))) if len(of) else times
     best = times == highest
     columns = [c for c in aligned.columns if c not in ("link_a", "link_b")]
+    a, b = aligned.columns.index("link_a"), aligned.columns.index("link_b")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = batch.schema.get_field_index("link_a"), batch.schema.get_field_index("link_b")
+        for batch in _parts(batches, a):
             place = np.searchsorted(pairs, _pairs(batch, a, b))
             ends = np.concatenate(([0], np.cumsum(batch.column(a).value_lengths().to_numpy())))
             sums = [np.concatenate(([0], np.cumsum(x[place]))) for x in (best.astype(np.int64), times)]
