@@ -92,3 +92,15 @@ def test_links_are_handled_a_few_texts_at_a_time():
     parts = list(token_alignment._parts(iter([batch, batch.slice(0, 0), batch.slice(3, 4)]), 1))
     assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch, batch.slice(3, 4)]))
     assert all(p.num_rows == 1 or len(p.column(1).flatten()) <= 500_000 for p in parts)
+
+
+def test_links_are_stored_in_small_row_groups(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    words = np.array(["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(2_000)])
+    texts = [" ".join(rng.choice(words, 3_000)) for _ in range(600)]
+    pq.write_table(pa.table({"doc_id": range(600), "text": texts}), tmp_path / "documents.parquet")
+    rows = token_alignment_query(spark, str(tmp_path))
+    stored = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in rows.inputFiles()]
+    groups = [m.row_group(i) for m in stored for i in range(m.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == rows.count() == 600
+    assert max(g.total_byte_size for g in groups) < 4_000_000

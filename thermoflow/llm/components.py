@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from thermoflow.session import run_dir
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the cluster's shared folder and read it back, so that no later step computes it again."""
+def staged(df: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
+    """Write a table once to the cluster's shared folder and read it back, so that no later step computes it again.
+
+    Tasks hold rows of one row group at a time; ``group_bytes`` makes these smaller for tables of very long rows.
+    """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write if group_bytes is None else df.write.option("parquet.block.size", str(group_bytes))
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

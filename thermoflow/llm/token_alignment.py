@@ -29,7 +29,7 @@ from thermoflow.llm.arrays import slices
 from thermoflow.llm.components import staged
 from thermoflow.session import read_table
 
-KNOWN_SIZE = 5_000_000
+KNOWN_SIZE = 15_000_000
 """Characters of stretches, and 16 more for each, whose alignment a task keeps; the store starts anew beyond it."""
 _SLICE_BYTES = 500_000
 _ROWS = 256
@@ -37,6 +37,8 @@ _TOGETHER = 500
 """Stretches encoded as one text."""
 _LINKS = 500_000
 """Links counted or looked up at once."""
+_GROUP_BYTES = 2_000_000
+"""Bytes in a row group of staged links, so that a reader holds the links of some hundred texts, not of thousands."""
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _SEVERAL_SPACES = re.compile(r"\s[ \n]|\0")
 
@@ -315,5 +317,6 @@ def token_alignment_query(spark: SparkSession, tables_dir: str, folder: str | No
             "doc_id", "n_a", "n_b", groups.alias("n_groups"), groups.alias("n_links"), digest.alias("groups_sha256"), "link_a", "link_b"
         ),
         "token-alignment",
+        _GROUP_BYTES,
     )
     return score_links(rows, link_counts(rows))
