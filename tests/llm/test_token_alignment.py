@@ -104,3 +104,26 @@ def test_links_are_stored_in_small_row_groups(spark, tmp_path):
     groups = [m.row_group(i) for m in stored for i in range(m.num_row_groups)]
     assert sum(g.num_rows for g in groups) == rows.count() == 600
     assert max(g.total_byte_size for g in groups) < 4_000_000
+
+
+def test_common_words_stay_known_in_later_tasks(monkeypatch):
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as b:
+        vocabularies = a.read(), b.read()
+    monkeypatch.setattr(token_alignment, "KNOWN_SIZE", 20_000)
+    token_alignment._alignments.cache_clear()
+    aligned = Counter()
+    add = token_alignment._Alignments._add
+    monkeypatch.setattr(token_alignment._Alignments, "_add", lambda self, new: (aligned.update(new), add(self, new))[1])
+    for task in range(20):
+        known = token_alignment._alignments(*vocabularies)
+        for part in range(5):
+            # Made-up texts: the same words in all, with a hundred others that never come again.
+            text = "common words é漢 " + " ".join(f"x{task}y{part}z{i}" for i in range(100))
+            n_a, n_b, groups, n_links, links = known.align([text, None])
+            a_ids, b_ids, expected, pairs = _plain(text)
+            assert (n_a.tolist(), n_b.tolist(), groups, n_links.tolist()) == ([len(a_ids), 0], [len(b_ids), 0], [expected, ""], [len(pairs), 0])
+            assert list(map(tuple, links.tolist())) == pairs
+            assert known.size < 25_000
+    token_alignment._alignments.cache_clear()
+    assert [aligned[s] for s in (" common", " words", " é漢")] == [1, 1, 1]
+    assert len(known.place) < 10_000

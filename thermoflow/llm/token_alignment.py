@@ -9,16 +9,19 @@ both vocabularies end cut a text into groups, and the two tokens that end there
 are linked.
 
 Neither vocabulary joins a visible character to a space after it, so a text is
-cut there and each distinct stretch is aligned once per task, many at a time.
+cut there and distinct stretches are aligned once, many at a time.  A Python
+worker keeps their alignments for its later tasks, and when these grow too many,
+those of stretches that it has met again.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from functools import lru_cache
+from itertools import chain, pairwise, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ from thermoflow.llm.components import staged
 from thermoflow.session import read_table
 
 KNOWN_SIZE = 15_000_000
-"""Characters of stretches, and 16 more for each, whose alignment a task keeps; the store starts anew beyond it."""
+"""Characters of stretches, and 16 more for each, whose alignment a worker keeps; beyond it, rare ones are forgotten."""
 _SLICE_BYTES = 500_000
 _ROWS = 256
 _TOGETHER = 500
@@ -40,26 +43,37 @@ _LINKS = 500_000
 _GROUP_BYTES = 2_000_000
 """Bytes in a row group of staged links, so that a reader holds the links of some hundred texts, not of thousands."""
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
-_SEVERAL_SPACES = re.compile(r"\s[ \n]|\0")
+_last_character = itemgetter(-1)
 
 
 def _stretches(text: str) -> list[str]:
     """Cut a text, with a space before it, wherever a space or line end follows a visible character."""
     text = " " + text
-    if _SEVERAL_SPACES.search(text):
-        return _CUT.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
+    parts = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
+    if "\0" in text or any(map(str.isspace, map(_last_character, parts))):
+        return _CUT.split(text)  # white space before a space or line end belongs to the same stretch
+    return parts
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions in runs that start and extend as given, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
 class _Vocabulary:
     """What each token id stands for: its bytes, their number, and its id as text before each separator."""
 
     def __init__(self, tokens: list[bytes], last: str):
-        self.tokens = tokens
         self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.inner = np.array([f"{i}," for i in range(len(tokens))], object)
         self.last = np.array([f"{i}{last}" for i in range(len(tokens))], object)
 
+    def gives_back(self, ids: np.ndarray, raw: np.ndarray) -> bool:
+        """Whether these tokens' bytes are those of a text."""
+        return np.array_equal(self.bytes[_runs(self.starts[ids], self.sizes[ids])], raw)
+
 
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as characters from 256 on."""
@@ -100,8 +114,16 @@ def _byte_ends(ids: np.ndarray, spans: np.ndarray, byte_at: np.ndarray, sizes: n
     return known + total
 
 
+def _with(values: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """Put more rows after the used ones, in an array that doubles when it is full."""
+    if used + len(more) > len(values):
+        values = np.concatenate((values[:used], np.zeros((used + 2 * len(more), *values.shape[1:]), values.dtype)))
+    values[used : used + len(more)] = more
+    return values
+
+
 class _Alignments:
-    """The alignment of every distinct stretch met so far.
+    """The alignments of distinct stretches met so far.
 
     A stretch starts with white space and ends before the next white space.
     """
@@ -113,9 +135,25 @@ class _Alignments:
     def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.groups: list[str] = []
-        self.n_a, self.n_b, self.n_groups, self.links = (array("i") for _ in range(4))
+        self.numbers = np.zeros((0, 4), np.int32)
+        """Each stretch's tokens of both vocabularies, its links, and where these start."""
+        self.links = np.zeros((0, 2), np.int32)
+        self.n_links = 0
+        self.again = np.zeros(0, bool)
+        """Whether a stretch was met again in later texts."""
         self.size = 0
 
+    def forget_rare(self) -> None:
+        """Keep the stretches that were met again since the last time, or none if they take more than half the room."""
+        kept = np.flatnonzero(self.again[: len(self.groups)])
+        stretches, groups = list(self.place), self.groups
+        stretches, groups = ([own[i] for i in kept.tolist()] for own in (stretches, groups))
+        numbers = self.numbers[kept]
+        links = self.links[_runs(numbers[:, 3], numbers[:, 2])]
+        self.forget()
+        if sum(map(len, stretches)) + 16 * len(stretches) <= KNOWN_SIZE // 2:
+            self._keep(stretches, groups, *numbers[:, :3].T, links)
+
     def _add(self, stretches: list[str]) -> None:
         """Align stretches as one text; all but a single one must end in a visible character, so that no token changes.
 
@@ -124,22 +162,19 @@ class _Alignments:
         stretches = [" a", *stretches]  # SentencePiece puts the first space there itself
         text = "".join(stretches)
         encoded = self.a.encode_batch([text], add_special_tokens=False)[0]
-        mapped = self.b.encode([text[1:]], return_type="offset_mapping", num_threads=1)[0]
-        raw = text.encode()
-        if any(
-            b"".join(map(v.tokens.__getitem__, ids)) != raw
-            for v, ids in ((self.a_known, encoded.ids), (self.b_known, mapped["ids"]))
-        ):
+        mapped = self.b.encode(text[1:], return_type="offset_mapping")
+        a_ids, b_ids = np.array(encoded.ids, np.int64), np.array(mapped["ids"], np.int64)
+        raw = np.frombuffer(text.encode(), np.uint8)
+        if not (self.a_known.gives_back(a_ids, raw) and self.b_known.gives_back(b_ids, raw)):
             if len(stretches) > 2:
                 for stretch in stretches[1:]:
                     self._add([stretch])
             else:
-                self._keep(stretches[1:], [""], [-1], [0], [0], b"")
+                self._keep(stretches[1:], [""], *np.array([[-1], [0], [0]]), np.zeros((0, 2), np.int32))
             return
         code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         widths = 1 + (code_points > 0x7F) + (code_points > 0x7FF) + (code_points > 0xFFFF)
         byte_at = np.concatenate(([0], np.cumsum(widths)))
-        a_ids, b_ids = np.array(encoded.ids), np.array(mapped["ids"])
         a_ends = _byte_ends(a_ids, _spans(encoded.offsets), byte_at, self.a_known.sizes)
         b_ends = _byte_ends(b_ids, _spans(mapped["offsets"]) + 1, byte_at, self.b_known.sizes)
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
@@ -153,46 +188,59 @@ class _Alignments:
         named[b_at] = np.where(b_last, self.b_known.last[b_ids], self.b_known.inner[b_ids])
         ends = byte_at[np.cumsum([len(s) for s in stretches])]
         a_edge, b_edge, edge = (np.searchsorted(x, ends, side="right") for x in (a_ends, b_ends, cuts))
-        links = np.stack((a_ids[a_last], b_ids[b_last]), axis=1)[edge[0] :].astype(np.int32)
+        links = np.stack((a_ids[a_last], b_ids[b_last]), axis=1)[edge[0] :]
         named, edges = named.tolist(), (a_edge + b_edge).tolist()
         groups = ["".join(named[i:j]) for i, j in pairwise(edges)]
-        self._keep(stretches[1:], groups, *(np.diff(x).tolist() for x in (a_edge, b_edge, edge)), links.tobytes())
-
-    def _keep(self, stretches, groups, n_a, n_b, n_groups, links) -> None:
-        self.place.update(zip(stretches, range(len(self.groups), len(self.groups) + len(stretches)), strict=True))
+        self._keep(stretches[1:], groups, *(np.diff(x) for x in (a_edge, b_edge, edge)), links)
+
+    def _keep(self, stretches, groups, n_a, n_b, n_links, links) -> None:
+        used = len(self.groups)
+        numbers = np.stack((n_a, n_b, n_links, self.n_links + np.cumsum(n_links) - n_links), axis=1)
+        self.numbers = _with(self.numbers, used, numbers)
+        self.again = _with(self.again, used, np.zeros(len(stretches), bool))
+        self.links = _with(self.links, self.n_links, links)
+        self.n_links += len(links)
+        self.place.update(zip(stretches, range(used, used + len(stretches)), strict=True))
         self.groups += groups
         self.size += sum(map(len, stretches)) + 16 * len(stretches)
-        for own, more in ((self.n_a, n_a), (self.n_b, n_b), (self.n_groups, n_groups)):
-            own.extend(more)
-        self.links.frombytes(links)
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
         """Each text's numbers of tokens, groups as text and number of links, and all links."""
         split = [_stretches(t) if t else [] for t in texts]
         flat = list(chain.from_iterable(split))
-        new = set(flat).difference(self.place)
+        places = np.fromiter(map(self.place.get, flat, repeat(-1)), np.int64, len(flat))
+        unknown = places < 0
+        self.again[places[~unknown]] = True
+        missing = [flat[i] for i in np.flatnonzero(unknown).tolist()]
+        new = dict.fromkeys(missing)
         together = [s for s in new if not s[-1].isspace()]
         for first in range(0, len(together), _TOGETHER):
             self._add(together[first : first + _TOGETHER])
         for stretch in new:
             if stretch[-1].isspace():
                 self._add([stretch])
-        places = np.fromiter(map(self.place.__getitem__, flat), np.int64, len(flat))
-        ends = np.concatenate(([0], np.cumsum([len(s) for s in split])))
+        places[unknown] = np.fromiter(map(self.place.__getitem__, missing), np.int64, len(missing))
+        ends = np.concatenate(([0], np.cumsum([len(s) for s in split], dtype=np.int64)))
 
         def each(values: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[ends])
 
-        n_a, n_b, size = (np.array(x, np.int64) for x in (self.n_a, self.n_b, self.n_groups))
-        whole = each(n_a[places] < 0) == 0
+        whole = each(self.numbers[places, 0] < 0) == 0
         places = places[np.repeat(whole, np.diff(ends))]
         ends = np.concatenate(([0], np.cumsum(np.where(whole, np.diff(ends), 0))))
         named = list(map(self.groups.__getitem__, places.tolist()))
         groups = ["".join(named[i:j])[:-1] for i, j in pairwise(ends.tolist())]
-        own = size[places]
-        start = (np.cumsum(size) - size)[places]
-        at = np.arange(own.sum()) + np.repeat(start - (np.cumsum(own) - own), own)
-        return each(n_a[places]), each(n_b[places]), groups, each(own), np.array(self.links, np.int32).reshape(-1, 2)[at]
+        n_a, n_b, n_links, start = self.numbers[places].T
+        links = self.links[_runs(start, n_links)]
+        if self.size > KNOWN_SIZE:
+            self.forget_rare()
+        return each(n_a), each(n_b), groups, each(n_links), links
+
+
+@lru_cache(maxsize=1)
+def _alignments(byte_level: str, pieces: bytes) -> _Alignments:
+    """The alignments that all tasks of a Python worker share."""
+    return _Alignments(byte_level, pieces)
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -208,7 +256,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "do
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Alignments(byte_level, pieces)
+        known = _alignments(byte_level, pieces)
         for batch in batches:
             for part in (batch.slice(at, _ROWS) for at in range(0, batch.num_rows, _ROWS)):
                 for first, _, offsets in slices(part.column(1), _SLICE_BYTES):
@@ -219,8 +267,6 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "do
                     numbers = [pa.array(n) for n in (n_a, n_b)]
                     arrays = [part.column(0).slice(first, len(texts)), *numbers, pa.array(groups, pa.string()), *linked]
                     yield pa.RecordBatch.from_arrays(arrays, names=["key", "n_a", "n_b", "groups", "link_a", "link_b"])
-                    if known.size > KNOWN_SIZE:
-                        known.forget()
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
