@@ -29,12 +29,52 @@ def test_grid_and_unusual_days(spark, sf):
     assert_near(fleet.unusual_days_job_query(spark, tables), fleet.UNUSUAL_DAYS_SQL, tables, 2, 1e-6)
 
 
+def watched(df):
+    """``df``, and an accumulator of how many of its rows were read so far."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(pass_on, df.schema), seen
+
+
+def test_grid_reads_the_readings_twice(spark, tmp_path):
+    """Once to count them and once for the grid."""
+    df = read_table(spark, data_dir("sf0.001"), "sensor_readings")
+    readings, seen = watched(df)
+    fleet.temperature_grid_job(readings, str(tmp_path / "grid"))
+    assert seen.value == 2 * df.count()
+
+
 def test_grid_of_a_hot_sensor_is_the_same_in_parts(spark):
     df = read_table(spark, data_dir("sf0.001"), "sensor_readings")
     whole, parts = (normalize(map(tuple, hourly_grid(df, rows_per_bucket=n).collect())) for n in (10**6, 50))
     assert whole == parts
 
 
+def test_grid_shuffles_and_sorts_once(spark):
+    df = read_table(spark, data_dir("sf0.001"), "sensor_readings")
+    plan = hourly_grid(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+def test_grid_of_odd_readings(spark):
+    """Made-up readings: nulls, NaN, infinite values, repeated times and a sensor with one reading; then none at all."""
+    hour = 3_600_000
+    rows = [(1, "a", 0, 10.0), (2, "a", 2 * hour, 30.0), (3, "a", 2 * hour, 20.0), (4, "a", hour, None), (5, "a", hour, math.nan)]
+    rows += [(6, "a", None, 5.0), (7, None, 0, 5.0), (8, None, hour, 6.0), (9, "b", hour + 1, 7.0), (10, "a", hour, math.inf)]
+    rows += [(None, "c", 0, 8.0), (None, "d", 0, 8.0), (11, "d", 0, 9.0)]
+    df = spark.createDataFrame(rows, "seq bigint, sensor_id string, ts_ms bigint, temperature double")
+    expected = [("a", 0, 10.0, 0, 0), ("a", hour, 15.0, 0, 2 * hour), ("a", 2 * hour, 20.0, 2 * hour, 2 * hour)]
+    expected += [("c", 0, None, 0, 0), ("d", 0, 9.0, 0, 0)]
+    for rows_per_bucket in (10**6, 1):
+        assert sorted(map(tuple, hourly_grid(df, rows_per_bucket=rows_per_bucket).collect())) == expected
+    assert hourly_grid(df.where("seq < 0")).count() == 0
+
+
 def test_nearest_curve_equals_all_pairs():
     rng = np.random.default_rng(1)
     for n in (1, 2, 3, 200):

@@ -39,6 +39,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,13 +52,13 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 ROWS_PER_TASK = 1_000_000
 
 
-def spread(rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], total: int | None = None) -> DataFrame:
     """``rows`` dealt out by ``keys`` to enough tasks, so that a task's memory doesn't grow with the input.
 
-    There is a task for every ``ROWS_PER_TASK`` rows of ``source`` (by default ``rows``), and
-    otherwise as many as Spark chooses.
+    There is a task for every ``ROWS_PER_TASK`` of ``total`` rows (by default ``rows`` are counted
+    for it), and otherwise as many as Spark chooses.
     """
-    needed = -(-(rows if source is None else source).count() // ROWS_PER_TASK)
+    needed = -(-(rows.count() if total is None else total) // ROWS_PER_TASK)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(needed, *keys) if needed > cores else rows.repartition(*keys)
 
@@ -107,7 +108,27 @@ def _order_list(order) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 
 
-def hot_keys(df: DataFrame, keys: list[str], cut: str, rows_per_bucket: int) -> list:
+class RowCounts(NamedTuple):
+    """The number of rows in ``total``, and ``large``: the keys that need more than one bucket, each with its ``_buckets``."""
+
+    total: int
+    large: list
+
+
+def _buckets_per_key(df: DataFrame, keys: Sequence[str], rows_per_bucket: int) -> DataFrame:
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.select(*keys, "_n", F.ceil(F.col("_n") / rows_per_bucket).cast("int").alias("_buckets"))
+
+
+def count_rows(df: DataFrame, keys: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> RowCounts:
+    """Count ``df`` in all and find its large keys, reading it once."""
+    large = F.when(F.col("_buckets") > 1, F.struct(*keys, "_buckets"))
+    counts = _buckets_per_key(df, keys, rows_per_bucket).agg(F.sum("_n").alias("total"), F.collect_list(large).alias("large"))
+    found = counts.first()
+    return RowCounts(found["total"] or 0, found["large"])
+
+
+def hot_keys(df: DataFrame, keys: list[str], cut: str, rows_per_bucket: int, counts: RowCounts | None = None) -> list:
     """Keys holding more than ``rows_per_bucket`` rows, with where to cut them.
 
     Each row has the keys, ``_buckets`` (how many buckets the key needs) and
@@ -115,16 +136,16 @@ def hot_keys(df: DataFrame, keys: list[str], cut: str, rows_per_bucket: int) ->
     numbers of rows between them.  Counts are partially aggregated before
     their shuffle and percentiles are sketches of the hot keys' rows alone.
     All cuts together number at most ``rows / rows_per_bucket``, which makes
-    them safe to hold on the driver.
+    them safe to hold on the driver.  ``counts`` are those of ``df``, if it was
+    counted before.
     """
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket)
-    counts = counted.select(*keys, F.ceil(F.col("_n") / rows_per_bucket).cast("int").alias("_buckets"))
-    found = counts.collect()
+    large = _buckets_per_key(df, keys, rows_per_bucket).where(F.col("_buckets") > 1).drop("_n")
+    found = large.collect() if counts is None else counts.large
     if not found:
         return []
     most = max(r["_buckets"] for r in found)
     shares = [i / most for i in range(1, most)]
-    hot = df.sparkSession.createDataFrame(found, counts.schema)
+    hot = df.sparkSession.createDataFrame(found, large.schema)
     named = hot.select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], "_buckets")
     scan_filter = _hot_filter(found, keys)
     rows = df if scan_filter is None else df.where(scan_filter)
@@ -215,6 +236,7 @@ def running_accumulate(
     cut: str | None = None,
     before: bool = False,
     source: DataFrame | None = None,
+    counts: RowCounts | None = None,
 ) -> DataFrame:
     """Add one column per accumulator: its running value through this row.
 
@@ -226,7 +248,9 @@ def running_accumulate(
     ``df`` (columns: the keys and the accumulator names).  ``source``, when
     given, holds the rows from which ``df`` was made, with the keys and the
     column ``cut``: hot keys and the number of tasks are then found from it, so
-    ``df`` isn't computed once more for them.
+    ``df`` isn't computed once more for them.  ``counts``, when given, are those
+    of ``source`` by the keys; ``df`` must then be dealt out by the keys, unless
+    there are large ones, and isn't dealt out again.
 
     The hot-key statistics run first (a small job).  With no hot key the
     result is one running window (a single shuffle), plus a join of the
@@ -237,12 +261,17 @@ def running_accumulate(
     units = df.select(*base_cols, *[a.unit.alias(f"_u_{a.name}") for a in accumulators])
     cut = cut or order[-1]
     prefix = order[: order.index(cut)]
-    hot_rows = hot_keys(units if source is None else source, keys, cut, rows_per_bucket)
+    dealt_by_keys = counts is not None
+    if source is None:
+        hot_rows = hot_keys(units, keys, cut, rows_per_bucket)
+    else:
+        counts = counts or count_rows(source, keys, rows_per_bucket)
+        hot_rows = hot_keys(source, keys, cut, rows_per_bucket, counts)
     last = -1 if before else Window.currentRow
 
     if not hot_rows:
-        if source is not None:
-            units = spread(units, keys, source)
+        if source is not None and not dealt_by_keys:
+            units = spread(units, keys, counts.total)
         running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
         local = units.select(
             *base_cols, *[_agg(a.kind, F.col(f"_u_{a.name}")).over(running).alias(f"_l_{a.name}") for a in accumulators]
@@ -265,7 +294,7 @@ def running_accumulate(
     # columns multiply the buckets by their values, so the count is unknown.
     bucket_count = None if prefix else sum(r["_buckets"] for r in hot_rows)
     bucketed = assign_buckets(units, keys, order, cut, hot_rows)
-    dealt = bucketed if source is None else spread(bucketed, [*keys, "_bucket"], source)
+    dealt = bucketed if source is None else spread(bucketed, [*keys, "_bucket"], counts.total)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     local = dealt.select(
         *base_cols,

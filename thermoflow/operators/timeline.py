@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, Accumulator, running_accumulate, spread
+from thermoflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, Accumulator, RowCounts, count_rows, running_accumulate, spread
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
@@ -22,14 +22,21 @@ def start_of(ms, span_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(span_ms))
 
 
-def one_per_moment(readings: DataFrame) -> DataFrame:
+def one_per_moment(readings: DataFrame, counts: RowCounts | None = None) -> DataFrame:
     """``sensor_id, ts_ms, temperature``: of a sensor's readings at one time, the one that arrived last.
 
-    Readings that lack one of the three are left out first.
+    Readings that lack one of the three are left out first.  ``counts`` are
+    those of the readings by sensor, if they were counted before.  With no
+    large sensor among them, a sensor's moments then come in one task and in
+    order of time, so that a running value over them needs no other shuffle or sort.
     """
     whole = readings.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull())
+    whole_sensors = counts is not None and not counts.large
     # Nearly every row is a group of its own, so grouping before the shuffle would only fill memory.
-    return spread(whole, ["sensor_id", "ts_ms"]).groupBy("sensor_id", "ts_ms").agg(F.max_by("temperature", "seq").alias("temperature"))
+    dealt = spread(whole, ["sensor_id"] if whole_sensors else ["sensor_id", "ts_ms"], counts and counts.total)
+    # The maximum of a struct is found in sorted rows, one group at a time, and not in a hash table of all groups.
+    last = F.max(F.when(F.col("seq").isNotNull(), F.struct("seq", "temperature")))
+    return dealt.groupBy("sensor_id", "ts_ms").agg(last["temperature"].alias("temperature"))
 
 
 def hourly_grid(
@@ -47,9 +54,12 @@ def hourly_grid(
     """
     finite = ~F.isnan("temperature") & (F.abs("temperature") < float("inf"))
     measured = readings.where(finite)
-    moments = one_per_moment(measured)
+    counts = count_rows(measured, ["sensor_id"], rows_per_bucket)
+    moments = one_per_moment(measured, counts)
     latest = Accumulator("_before", F.struct("ts_ms", "temperature"), "max")
-    pairs = running_accumulate(moments, ["sensor_id"], "ts_ms", [latest], rows_per_bucket, before=True, source=measured)
+    pairs = running_accumulate(
+        moments, ["sensor_id"], "ts_ms", [latest], rows_per_bucket, before=True, source=measured, counts=counts
+    )
     before_ms, after_ms = F.col("_before.ts_ms"), F.col("ts_ms")
     this_hour = start_of(after_ms, HOUR_MS)
     near = after_ms - before_ms <= longest_gap_ms
