@@ -55,6 +55,25 @@ def test_grid_of_a_hot_sensor_is_the_same_in_parts(spark):
     assert whole == parts
 
 
+def test_hot_together_reads_the_readings_three_times(spark, tmp_path):
+    """Once to count them, once for the hot spans and once for the hours."""
+    df = read_table(spark, data_dir("sf0.001"), "sensor_readings")
+    readings, seen = watched(df)
+    fleet.hot_together_job(readings, str(tmp_path / "report"))
+    assert seen.value == 3 * df.count()
+
+
+def test_hot_together_of_odd_readings(spark, tmp_path):
+    """Made-up readings: nulls, NaN, a repeated time, a sensor that stays hot and none at all."""
+    hour = 3_600_000
+    rows = [(1, "a", 5, 31.0), (2, "a", 9, 50.0), (3, "a", 9, 30.0), (4, "b", 7, 40.0), (5, "b", 2 * hour, math.nan)]
+    rows += [(6, "c", hour + 1, 99.0), (7, None, 6, 99.0), (8, "d", None, 99.0), (9, "d", 5 * hour, None)]
+    df = spark.createDataFrame(rows, "seq bigint, sensor_id string, ts_ms bigint, temperature double")
+    report = fleet.hot_together_job(df, str(tmp_path / "report"))
+    assert sorted(map(tuple, report.collect())) == [(0, 2, 2, 7), (hour, 2, 2, hour + 1), (2 * hour, 1, 1, 2 * hour)]
+    assert fleet.hot_together_job(df.where("seq < 0"), str(tmp_path / "empty")).count() == 0
+
+
 def test_grid_shuffles_and_sorts_once(spark):
     df = read_table(spark, data_dir("sf0.001"), "sensor_readings")
     plan = hourly_grid(df)._jdf.queryExecution().executedPlan().toString()

hot_together_job: read readings three times instead of six

Symptom: The hourly report of sensors hot at the same time read all readings six times and shuffled them twice. It also computed its timeline of changes twice, each time with a pass over the readings to find the hours.
Evidence: Over 5 million readings, 30.0 million rows were read and 199 MB shuffled. Three of the six passes only counted rows.
Fix: One pass counts the readings for all later steps, and one shuffle by sensor serves both keeping one reading a moment and finding the hot spans. The timeline is stored once computed, so counting its rows does not compute it again. With a sensor above 2 million readings there are still two shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 735 s, shuffle 3.16 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.88 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4465 -> 3199 s, shuffle 20.15 -> 19.84 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 11.27 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 954 -> 894 s, shuffle 3.39 -> 3.28 GB, spill 0.03 -> 0.04 GB, read 3.15 -> 1.85 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 1107 -> 1107 MB.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, Accumulator, running_accumulate
+from thermoflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, Accumulator, RowCounts, running_accumulate
 
 
 def last_status(order: str = "seq", status: str = "status") -> list[Accumulator]:
@@ -48,6 +48,7 @@ def episodes(
     value: str = "temperature",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     source: DataFrame | None = None,
+    counts: RowCounts | None = None,
 ) -> DataFrame:
     """One row per longest run of a key's rows, by ``time`` then ``order``, for which ``inside`` holds.
 
@@ -57,13 +58,17 @@ def episodes(
 
     A row outside closes the run since the row outside before it.  So all rows
     are grouped by the latest earlier row outside, which needs no order within
-    a group: a run as long as the input is aggregated in parts.  ``source`` is
-    that of :func:`~thermoflow.operators.rolling.running_accumulate`.
+    a group: a run as long as the input is aggregated in parts.  ``source`` and
+    ``counts`` are those of :func:`~thermoflow.operators.rolling.running_accumulate`.
+    For rows with no two at one time, ``order`` may be ``time`` itself.
     """
     at = F.struct(F.col(time).alias("time"), F.col(order).alias("order"))
     marked = rows.withColumn("_in", F.coalesce(inside, F.lit(False)))
     outside = [Accumulator("_since", F.when(~F.col("_in"), at), "max")]
-    placed = running_accumulate(marked, keys, [time, order], outside, rows_per_bucket, cut=time, before=True, source=source)
+    in_order = [time] if order == time else [time, order]
+    placed = running_accumulate(
+        marked, keys, in_order, outside, rows_per_bucket, cut=time, before=True, source=source, counts=counts
+    )
     runs = placed.groupBy(*keys, "_since").agg(
         F.min(F.when(F.col("_in"), at)).alias("_first"),
         F.count_if("_in").alias("rows"),

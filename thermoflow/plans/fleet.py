@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.status import DEFAULT_THRESHOLD, above
 from thermoflow.operators.events import episodes
-from thermoflow.operators.rolling import Accumulator, running_accumulate
+from thermoflow.operators.rolling import Accumulator, count_rows, running_accumulate
 from thermoflow.operators.timeline import (
     DAY_MS,
     HOUR_MS,
@@ -63,6 +63,8 @@ def hot_together(spans: DataFrame, hours: DataFrame) -> DataFrame:
         entry(hours, F.col("hour_ms"), asked=1),
     ]
     timeline = reduce(DataFrame.unionByName, entries).groupBy("ms").agg(*[F.sum(c).alias(c) for c in ("hot", "carried", "fresh", "asked")])
+    shared_dir(spans.sparkSession)  # names the folder that checkpoints go to
+    timeline = timeline.checkpoint()  # read once to count its rows and again for the levels
     levels = [Accumulator("hot_now", F.col("hot"), "sum"), Accumulator("carried_now", F.col("carried"), "sum")]
     running = running_accumulate(timeline.withColumn("all", F.lit(0)), ["all"], "ms", levels)
     most = F.max(F.struct(F.col("hot_now").cast("bigint").alias("hot"), (-F.col("ms")).alias("earliest")))
@@ -81,9 +83,10 @@ def hot_together_job(readings: DataFrame, table_path: str, threshold: float = DE
     """
     shared_dir(readings.sparkSession)  # names the folder that checkpoints go to
     whole = readings.where(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull() & F.col("ts_ms").isNotNull())
-    by_time = one_per_moment(readings).withColumn("seq", F.lit(0).cast("bigint"))
+    counts = count_rows(whole, ["sensor_id"])
+    hot = episodes(one_per_moment(readings, counts), above("temperature", threshold), order="ts_ms", source=whole, counts=counts)
     # Several branches of the timeline read the spans, which are far fewer than the readings.
-    spans = episodes(by_time, above("temperature", threshold), source=whole).select("sensor_id", "start", "cleared").checkpoint()
+    spans = hot.select("sensor_id", "start", "cleared").checkpoint()
     hours = whole.select(start_of("ts_ms", HOUR_MS).alias("hour_ms")).distinct()
     return write_snapshot(hot_together(spans, hours), table_path)
 
