@@ -1,5 +1,6 @@
 """Streaming queries equal their batch results, across micro-batches and restarts."""
 
+import functools
 import math
 import os
 
@@ -8,8 +9,10 @@ import pytest
 from compare import assert_same, data_dir, normalize
 from thermoflow.plans import ingest, rolling, routing, streams
 from thermoflow.sources.custom import SeqSlice, read_slice
-from thermoflow.sources.text_files import read_lines
+from thermoflow.sources.text_files import lines_reader, read_lines, with_file_columns
 from thermoflow.sources.user_function import stream_function
+from thermoflow.streaming.microbatch import MicroBatchJob
+from thermoflow.streaming.operators import file_readings_rolling_step
 
 PAIRS = {
     "stream_split_tags": (streams.stream_split_tags_query, routing.SPLIT_TAGS_SQL),
@@ -154,3 +157,44 @@ def test_source_filter_leaves_out_rows_but_keeps_nan(spark, tmp_path):
     assert [s for batch in kept for s in batch["seq"].to_pylist()] == [2, 3]
     everything = read_slice((tmp_path / "t").as_uri(), "seq", names, SeqSlice(1, 5))
     assert sum(batch.num_rows for batch in everything) == 5
+
+
+def test_landed_lines_are_parsed_once_for_all_outputs(spark, tmp_path):
+    """Made-up lines: bad ones, an empty one, a carriage return, a sensor without a name and an empty file."""
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"s\t5\t-0.0\nbad\n\n\t6\t7.5\ns\t6\t0.0\r\ns\t7\t-3\textra\n")
+    (folder / "b.txt").write_bytes(b"s\t8\t-1\ns\tx\t1\ns\t9\thot\ns\t9\tNaN\ns\t9\t50")
+    (folder / "c.txt").write_bytes(b"")
+    rolling_step, plans = file_readings_rolling_step(), []
+
+    @functools.wraps(rolling_step)
+    def step(batch, states):
+        outputs, kept = rolling_step(batch, states)
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (*outputs.values(), *kept.values()))
+        return outputs, kept
+
+    job = MicroBatchJob(str(tmp_path / "out"), step, ("carry",))
+    for batch_id, names in enumerate((["a.txt"], ["b.txt", "c.txt"])):
+        lines = with_file_columns(lines_reader(spark).load([str(folder / name) for name in names]), str(folder))
+        job(lines, batch_id)
+    columns = ["file_name", "line_no", "sensor_id", "ts_ms", "temperature"]
+    readings = sorted((*r[:4], str(r[4])) for r in job.read_output(spark, "readings").select(columns).collect())
+    assert readings == [
+        ("a.txt", 1, "s", 5, "-0.0"),
+        ("a.txt", 4, "", 6, "7.5"),
+        ("a.txt", 5, "s", 6, "0.0"),
+        ("a.txt", 6, "s", 7, "0.0"),
+        ("b.txt", 1, "s", 8, "0.0"),
+        ("b.txt", 4, "s", 9, "nan"),
+        ("b.txt", 5, "s", 9, "nan"),
+    ]
+    bad = job.read_output(spark, "quarantine").select("file_name", "line_no", "line", "reason")
+    assert sorted(map(tuple, bad.collect())) == [
+        ("a.txt", 2, "bad", "too_few_fields"),
+        ("a.txt", 3, "", "too_few_fields"),
+        ("b.txt", 2, "s\tx\t1", "bad_timestamp"),
+        ("b.txt", 3, "s\t9\thot", "bad_temperature"),
+    ]
+    # What stands before the stored micro-batch in a plan runs for each output.
+    assert len(plans) == 6 and all("RLIKE" not in plan.split("InMemoryRelation")[0] for plan in plans)

stream_file_rolling_max_latest: parse each micro-batch of lines once

Symptom: The stream of landed reading files parsed every line four times a micro-batch: for the readings, the quarantine, the carried state and the search for busy sensors. Each time it also counted the lines of every file split again.
Evidence: Over 1.3 million lines, the plans held 32 scans of stored micro-batches and 47 exchanges; the parsing stages took most of the CPU time.
Fix: A micro-batch is parsed before it is stored, so all outputs read typed columns, and only bad lines keep their text. Its file splits are counted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 741 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 2.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3888 -> 2288 s, shuffle 4.67 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 27.06 -> 17.15 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1220 -> 680 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.82 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -67,6 +67,15 @@ def with_reading(df: DataFrame, line_col: str = "line", delimiter: str = "tab")
     )
 
 
+def parsed_lines(lines: DataFrame, line_col: str = "line", delimiter: str = "tab") -> DataFrame:
+    """Lines parsed ahead for :func:`split_readings`, to be stored and read several times.
+
+    Only bad lines keep their text.
+    """
+    parsed = with_reading(lines, line_col, delimiter)
+    return parsed.withColumn(line_col, F.when(F.col("_status") != OK, F.col(line_col)))
+
+
 class ParsedReadings(NamedTuple):
     """Good readings and the quarantined bad lines with their reason."""
 
@@ -85,11 +94,11 @@ def split_readings(
 
     ``good`` has the position columns, any ``keep`` columns, then
     ``sensor_id, ts_ms, temperature``; ``bad`` has the position columns, the
-    line and ``reason``.
+    line and ``reason``.  Lines from :func:`parsed_lines` aren't parsed again.
     """
     position = list(position)
     keep = [k for k in keep if k not in position]
-    parsed = with_reading(lines, line_col, delimiter)
+    parsed = lines if "_status" in lines.columns else with_reading(lines, line_col, delimiter)
     good = parsed.where(F.col("_status") == OK).select(
         *position,
         *keep,

@@ -45,14 +45,16 @@ def with_file_columns(raw: DataFrame, root: str) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to lines straight from a text scan.
+def number_lines(lines: DataFrame, stored: bool = False) -> DataFrame:
+    """Add ``line_no`` to lines straight from a text scan; columns computed from the line are kept.
 
     ``lines`` must come directly from the scan (columns ``line``,
     ``file_name``, ``_path``, ``_block``) so that the row id assigned here
     follows the order of lines within each split.  Nothing is shuffled but the
     per-split counts, whose table has one row per input split and is therefore
-    bounded by what the driver already plans for the scan.
+    bounded by what the driver already plans for the scan.  With ``stored``
+    lines, which are read several times, splits are counted at once and not
+    anew each time.
     """
     raw = lines.withColumn("_rid", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
@@ -65,11 +67,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
     )
+    if stored:
+        starts = lines.sparkSession.createDataFrame(starts.collect(), starts.schema)
+    computed = [c for c in lines.columns if c not in ("line", "file_name", "_path", "_block")]
     numbered = raw.join(F.broadcast(starts), ["_path", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_start") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
         "line",
+        *computed,
     )
 
 

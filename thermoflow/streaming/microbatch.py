@@ -52,6 +52,10 @@ class MicroBatchJob:
     also be a function of the written outputs (read back from storage), for
     state derived from expensive outputs.  Outputs are Parquet unless
     ``formats`` names another format for them.
+
+    Every output and state reads the micro-batch, which is stored meanwhile.
+    Work that they share belongs in a function ``step.prepare``: if a step has
+    it, the micro-batch goes through it before it is stored.
     """
 
     def __init__(self, root: str, step: Step, state_names=(), formats: Mapping[str, str] | None = None):
@@ -106,7 +110,8 @@ class MicroBatchJob:
         spark = batch.sparkSession
         # A letter first: partition discovery must never read an id as a number.
         attempt = f"a{uuid.uuid4().hex}"
-        batch = batch.persist()
+        prepare = getattr(self.step, "prepare", None)
+        batch = (prepare(batch) if prepare else batch).persist()
         try:
             outputs, states = self.step(batch, self._previous(spark, batch_id))
             written = {}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from thermoflow.functions.status import DEFAULT_THRESHOLD, alert_status
 from thermoflow.operators import events, fold, rolling
 from thermoflow.operators.logs import POSITION
-from thermoflow.operators.readings import reading_text, split_readings
+from thermoflow.operators.readings import parsed_lines, reading_text, split_readings
 from thermoflow.operators.state import merge_latest_state
 from thermoflow.sinks import show_labelled
 from thermoflow.sources.kafka import utf8_text
@@ -209,10 +209,11 @@ def file_readings_rolling_step(kind: str = "max_latest"):
     """
 
     def step(batch, states):
-        lines = number_lines(batch)
+        lines = number_lines(batch, stored=True)
         parsed = split_readings(lines)
         order = ["file_name", "line_no"]
         out, carry = continue_rolling(kind, parsed.good, states["carry"], ["sensor_id"], order)
         return {"readings": out, "quarantine": parsed.bad}, {"carry": carry}
 
+    step.prepare = parsed_lines
     return step
